@@ -335,7 +335,7 @@ def approx_resource_counts(lines: DataFrame, lg_config_k: int = 14) -> DataFrame
 AZURE_DISK_SIZES_GB = {"P4": 32, "P10": 128, "P15": 256, "P20": 512, "P30": 1024, "E10": 128}
 
 
-def infer_disk_capacity(aws_l: DataFrame, azure_l: DataFrame, storage: DataFrame, spark: SparkSession) -> DataFrame:
+def infer_disk_capacity(aws_l: DataFrame, azure_l: DataFrame | None, storage: DataFrame, spark: SparkSession) -> DataFrame:
     """Size in GB of each cloud disk backing a cluster volume, per month.
 
     AWS: round(max cost ÷ (max rate ÷ hours in month)), kept if > 0. Azure: from the
@@ -350,6 +350,8 @@ def infer_disk_capacity(aws_l: DataFrame, azure_l: DataFrame, storage: DataFrame
            .select(F.lit("AWS").alias("provider"), "resource_id", "month",
                    F.round(F.try_divide(F.col("_c"), F.col("_r") / F.col("_h"))).cast("double").alias("capacity_gb"))
            .filter(F.col("capacity_gb") > 0))
+    if azure_l is None:
+        return aws
     sizes = spark.createDataFrame([(k, float(v)) for k, v in AZURE_DISK_SIZES_GB.items()], "meter string, gb double")
     lower_handles = handles.select(F.lower("h").alias("lh")).distinct()
     az = (azure_l.join(lower_handles, F.lower(azure_l["ResourceId"]) == F.col("lh"), "left_semi")
