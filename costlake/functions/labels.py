@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_MAP = F.create_map().cast("map<string,string>")
+def empty_map() -> Column:
+    return F.create_map().cast("map<string,string>")
 
 
 def _last_wins(entries: Column) -> Column:
@@ -43,7 +44,7 @@ def parse_cluster_labels(text: Column) -> Column:
             F.substring_index(p, ":", -1).alias("value"),
         ),
     )
-    return F.coalesce(_last_wins(entries), EMPTY_MAP)
+    return F.coalesce(_last_wins(entries), empty_map())
 
 
 def bad_label_pieces(text: Column) -> Column:
@@ -53,9 +54,9 @@ def bad_label_pieces(text: Column) -> Column:
 
 def overlay(*maps: Column) -> Column:
     """Merge maps left to right; on a shared key the right-most non-NULL map wins."""
-    out = F.coalesce(maps[0], EMPTY_MAP)
+    out = F.coalesce(maps[0], empty_map())
     for m in maps[1:]:
-        out = F.map_zip_with(out, F.coalesce(m, EMPTY_MAP),
+        out = F.map_zip_with(out, F.coalesce(m, empty_map()),
                              lambda k, left, right: F.coalesce(right, left))
     return out
 
@@ -67,7 +68,7 @@ def columns_to_map(df_columns: list[str], prefix: str) -> Column:
     """
     cols = sorted(c for c in df_columns if c.startswith(prefix))
     if not cols:
-        return EMPTY_MAP
+        return empty_map()
     pairs = []
     for c in cols:
         pairs += [F.lit(c[len(prefix):]), F.col(c)]
@@ -88,13 +89,13 @@ def azure_tags(text: Column) -> Column:
     """Azure ``Tags``: a JSON object, or brace-less ``"k": "v","k2": "v2"``; else empty."""
     t = F.trim(F.coalesce(text, F.lit("")))
     wrapped = F.when(t == "", F.lit("{}")).when(t.startswith("{"), t).otherwise(F.concat(F.lit("{"), t, F.lit("}")))
-    return F.coalesce(F.from_json(wrapped, "map<string,string>"), EMPTY_MAP)
+    return F.coalesce(F.from_json(wrapped, "map<string,string>"), empty_map())
 
 
 def kv_array_to_map(text: Column) -> Column:
     """GCP ``[{"key": k, "value": v}, ...]`` JSON text -> map; bad text gives an empty map."""
     arr = F.from_json(text, "array<struct<key:string,value:string>>")
-    return F.coalesce(_last_wins(arr), EMPTY_MAP)
+    return F.coalesce(_last_wins(arr), empty_map())
 
 
 def map_to_sorted_text(m: Column) -> Column:

@@ -441,3 +441,93 @@ def approx_resource_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def infer_disk_capacity_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return infer_disk_capacity(aws_lines(t.aws_bill, t.manifests), azure_lines(t.azure_bill), t.storage_usage, spark)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+# AWS lines once per identity_line_item_id: the copy of the latest delivery.
+AWS_LATEST_LINES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT a.*, CAST(timezone('UTC', a.line_item_usage_start_date) AS DATE) AS usage_date,
+         CASE WHEN a.line_item_line_item_type IN ('SavingsPlanCoveredUsage','SavingsPlanRecurringFee','SavingsPlanNegation')
+              THEN a.savings_plan_savings_plan_effective_cost ELSE a.line_item_unblended_cost END AS amortized_cost,
+         row_number() OVER (PARTITION BY a.identity_line_item_id
+                            ORDER BY m.manifest_creation_datetime DESC NULLS LAST, a.manifest_id DESC) AS rn
+  FROM aws_bill a LEFT JOIN manifests m USING (manifest_id)) WHERE rn = 1
+"""
+
+
+# Azure rows once (manifest_id ignored), with the parsed usage day.
+AZURE_DISTINCT_ROWS_SQL = """
+SELECT *, coalesce(try_strptime("Date", '%Y-%m-%d'), try_strptime("Date", '%m/%d/%Y'))::DATE AS usage_date
+FROM (SELECT DISTINCT * EXCLUDE (manifest_id) FROM azure_bill)
+"""
+
+# GCP rows once, with the first credit amount (JSON or Python-style text; junk counts 0).
+GCP_DISTINCT_ROWS_SQL = """
+SELECT *, CAST(timezone('UTC', usage_start_time) AS DATE) AS usage_date,
+  coalesce(CASE WHEN json_valid(fixed) THEN TRY_CAST(json_extract_string(fixed, '$[0].amount') AS DOUBLE) END, 0) AS credit_amount
+FROM (SELECT DISTINCT *, regexp_replace(regexp_replace(regexp_replace(regexp_replace(credits, '''', '"', 'g'),
+        '\\bNone\\b', 'null', 'g'), '\\bTrue\\b', 'true', 'g'), '\\bFalse\\b', 'false', 'g') AS fixed FROM gcp_bill)
+"""
+
+COST_ROLLUP_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+g AS (SELECT usage_date, line_item_usage_account_id AS account, line_item_product_code AS service, product_region AS region,
+             line_item_unblended_cost AS u, line_item_blended_cost AS b, amortized_cost AS a FROM l)
+SELECT usage_date, 'total' AS level, NULL::VARCHAR AS dimension, sum(u) AS unblended_cost, sum(b) AS blended_cost, sum(a) AS amortized_cost FROM g GROUP BY 1
+UNION ALL SELECT usage_date, 'account', account, sum(u), sum(b), sum(a) FROM g GROUP BY 1, 3
+UNION ALL SELECT usage_date, 'service', service, sum(u), sum(b), sum(a) FROM g GROUP BY 1, 3
+UNION ALL SELECT usage_date, 'region', region, sum(u), sum(b), sum(a) FROM g GROUP BY 1, 3
+"""
+
+COMPUTE_ROLLUP_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL})
+SELECT usage_date, line_item_usage_account_id AS account_id, product_instance_type AS instance_type,
+  sum(CASE WHEN line_item_line_item_type = 'SavingsPlanNegation' THEN 0 ELSE line_item_usage_amount END) AS usage_hours,
+  sum(line_item_unblended_cost) AS unblended_cost,
+  list_sort(coalesce(list(DISTINCT line_item_resource_id) FILTER (WHERE line_item_resource_id <> ''), [])) AS resource_ids,
+  CAST(count(DISTINCT line_item_resource_id) FILTER (WHERE line_item_resource_id <> '') AS INTEGER) AS resource_count
+FROM l WHERE product_instance_type IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+MULTICLOUD_COSTS_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}), z AS ({AZURE_DISTINCT_ROWS_SQL}), g AS ({GCP_DISTINCT_ROWS_SQL}),
+u AS (
+  SELECT 'AWS' AS source_type, usage_date, line_item_usage_account_id AS account, line_item_product_code AS service,
+         product_region AS region, line_item_currency_code AS currency, amortized_cost AS cost FROM l
+  UNION ALL SELECT 'Azure', usage_date, SubscriptionId, MeterCategory, lower(ResourceLocation), BillingCurrencyCode,
+         CostInBillingCurrency FROM z
+  UNION ALL SELECT 'GCP', usage_date, project_id, service_description, location_region, currency, cost + credit_amount FROM g)
+SELECT source_type, usage_date, account, service, region, currency, sum(cost) AS cost FROM u GROUP BY ALL
+"""
+
+SERVICE_FAMILY_ROLLUP_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}), z AS ({AZURE_DISTINCT_ROWS_SQL}), g AS ({GCP_DISTINCT_ROWS_SQL}),
+u AS (
+  SELECT 'AWS' AS provider, 'storage' AS family, usage_date, line_item_usage_amount AS usage_amount, line_item_unblended_cost AS cost
+    FROM l WHERE product_product_family LIKE '%Storage%' OR pricing_unit = 'GB-Mo'
+  UNION ALL SELECT 'AWS', 'database', usage_date, line_item_usage_amount, line_item_unblended_cost FROM l WHERE line_item_product_code = 'AmazonRDS'
+  UNION ALL SELECT 'AWS', 'network', usage_date, line_item_usage_amount, line_item_unblended_cost FROM l WHERE product_product_family = 'Data Transfer'
+  UNION ALL SELECT 'Azure', 'storage', usage_date, Quantity, CostInBillingCurrency FROM z WHERE MeterCategory = 'Storage'
+  UNION ALL SELECT 'Azure', 'database', usage_date, Quantity, CostInBillingCurrency FROM z WHERE MeterCategory = 'SQL Database'
+  UNION ALL SELECT 'Azure', 'network', usage_date, Quantity, CostInBillingCurrency FROM z WHERE MeterCategory = 'Bandwidth'
+  UNION ALL SELECT 'GCP', 'storage', usage_date, usage_amount_in_pricing_units, cost FROM g WHERE service_description LIKE '%Storage%'
+  UNION ALL SELECT 'GCP', 'database', usage_date, usage_amount_in_pricing_units, cost FROM g WHERE service_description = 'BigQuery'
+  UNION ALL SELECT 'GCP', 'network', usage_date, usage_amount_in_pricing_units, cost FROM g WHERE service_description = 'Networking')
+SELECT provider, family, usage_date, sum(usage_amount) AS usage_amount, sum(cost) AS cost FROM u GROUP BY ALL
+"""
+
+GCP_INVOICE_MONTH_BOUNDS_SQL = """
+SELECT source, invoice_month, min(usage_start_time) AS min_usage_start, max(usage_start_time) AS max_usage_start,
+       count(*) AS rows, count(*) FILTER (WHERE strftime(timezone('UTC', usage_start_time), '%Y%m') <> invoice_month) AS shifted_rows
+FROM gcp_bill GROUP BY ALL
+"""
+
+GCP_TOPOLOGY_SQL = """
+SELECT billing_account_id AS account_id, project_id, project_name, service_id, service_description AS service_alias,
+       location_region AS region, min(CAST(timezone('UTC', usage_start_time) AS DATE)) AS first_date,
+       max(CAST(timezone('UTC', usage_start_time) AS DATE)) AS last_date
+FROM gcp_bill GROUP BY ALL
+"""
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.functions.labels import EMPTY_MAP, bad_label_pieces, overlay, parse_cluster_labels
+from costlake.functions.labels import empty_map, bad_label_pieces, overlay, parse_cluster_labels
 from costlake.functions.times import cluster_date, days_in_month
 from costlake.operators.deliveries import (
     POD_MEASURES, clean_pods, clean_report, clean_storage, delivery_stats, with_usage_date,
@@ -335,3 +335,88 @@ def latest_cluster_delivery_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     reports = {n: getattr(t, n) for n in ("pod_usage", "storage_usage", "node_labels", "namespace_labels", "gpu_usage")}
     return latest_cluster_delivery(reports, t.manifests)
+
+
+def volume_usage_rollup(storage_summary: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Daily volume usage, request and capacity per cluster and project in GB-months.
+
+    A volume mounted on several nodes has one ledger row per node, each carrying the full
+    capacity; capacity is therefore taken once per volume-day (its maximum) before summing."""
+    clusters = source_clusters(manifests)
+    s = storage_summary.join(clusters, "source", "left")
+    keys = ["cluster_id", "usage_date", "namespace"]
+    use = s.groupBy(*keys).agg(F.sum("usage_gb_months").alias("usage_gb_months"),
+                               F.sum("request_gb_months").alias("request_gb_months"))
+    cap = (s.groupBy(*keys, "persistentvolume").agg(F.max("capacity_gb_months").alias("_c"))
+           .groupBy(*keys).agg(F.sum("_c").alias("capacity_gb_months")))
+    return use.join(cap, keys)
+
+
+def volume_usage_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return volume_usage_rollup(storage_daily_summary(t.storage_usage, t.pod_usage, t.manifests), t.manifests)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+# The kept delivery of each (source, day) of a cluster report: most distinct hours, then earliest created.
+def kept_delivery_sql(table: str) -> str:
+    return f"""
+SELECT source, usage_date, manifest_id, hours, rows, rn = 1 AS kept FROM (
+  SELECT d.*, row_number() OVER (PARTITION BY d.source, d.usage_date
+                                 ORDER BY d.hours DESC, m.manifest_creation_datetime ASC NULLS LAST, d.manifest_id) AS rn
+  FROM (SELECT source, CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, manifest_id,
+               count(DISTINCT interval_start) AS hours, count(*) AS rows
+        FROM {table} GROUP BY ALL) d LEFT JOIN manifests m USING (manifest_id))
+"""
+
+
+# Pod rows of the kept deliveries without copies, empty nodes or measures above 1e18.
+KEPT_PODS_SQL = f"""
+SELECT * FROM (
+  SELECT DISTINCT ON (pu.source, pu.manifest_id, pu.interval_start, pu.namespace, pu.pod) pu.*,
+         CAST(substr(pu.interval_start, 1, 10) AS DATE) AS usage_date
+  FROM pod_usage pu JOIN ({kept_delivery_sql('pod_usage')}) k
+    ON k.kept AND k.source = pu.source AND k.manifest_id = pu.manifest_id
+   AND k.usage_date = CAST(substr(pu.interval_start, 1, 10) AS DATE))
+WHERE node IS NOT NULL AND node <> ''
+  AND NOT coalesce(pod_usage_cpu_core_seconds > 1e18, false) AND NOT coalesce(pod_request_cpu_core_seconds > 1e18, false)
+  AND NOT coalesce(pod_limit_cpu_core_seconds > 1e18, false) AND NOT coalesce(pod_usage_memory_byte_seconds > 1e18, false)
+  AND NOT coalesce(pod_request_memory_byte_seconds > 1e18, false) AND NOT coalesce(pod_limit_memory_byte_seconds > 1e18, false)
+  AND NOT coalesce(node_capacity_cpu_cores > 1e18, false) AND NOT coalesce(node_capacity_cpu_core_seconds > 1e18, false)
+  AND NOT coalesce(node_capacity_memory_bytes > 1e18, false) AND NOT coalesce(node_capacity_memory_byte_seconds > 1e18, false)
+"""
+
+NODE_CAPACITY_DAILY_SQL = f"""
+WITH p AS ({KEPT_PODS_SQL}),
+h AS (SELECT source, usage_date, node, interval_start, max(node_capacity_cpu_core_seconds) AS c,
+             max(node_capacity_memory_byte_seconds) AS m, max(node_capacity_cpu_cores) AS cores FROM p GROUP BY ALL),
+d AS (SELECT source, usage_date, node, max(cores) AS node_cores, sum(c) / 3600 AS node_cpu_core_hours,
+             sum(m) / 3600 / 1073741824 AS node_memory_gb_hours FROM h GROUP BY ALL)
+SELECT *, sum(node_cpu_core_hours) OVER (PARTITION BY source, usage_date) AS cluster_cpu_core_hours,
+          sum(node_memory_gb_hours) OVER (PARTITION BY source, usage_date) AS cluster_memory_gb_hours
+FROM d
+"""
+
+DROP_ANOMALOUS_USAGE_SQL = """
+WITH r AS (SELECT source, CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date,
+  greatest(CASE WHEN pod_usage_cpu_core_seconds > 1e18 THEN pod_usage_cpu_core_seconds END,
+           CASE WHEN pod_request_cpu_core_seconds > 1e18 THEN pod_request_cpu_core_seconds END,
+           CASE WHEN pod_limit_cpu_core_seconds > 1e18 THEN pod_limit_cpu_core_seconds END,
+           CASE WHEN pod_usage_memory_byte_seconds > 1e18 THEN pod_usage_memory_byte_seconds END,
+           CASE WHEN pod_request_memory_byte_seconds > 1e18 THEN pod_request_memory_byte_seconds END,
+           CASE WHEN pod_limit_memory_byte_seconds > 1e18 THEN pod_limit_memory_byte_seconds END,
+           CASE WHEN node_capacity_cpu_cores > 1e18 THEN node_capacity_cpu_cores END,
+           CASE WHEN node_capacity_cpu_core_seconds > 1e18 THEN node_capacity_cpu_core_seconds END,
+           CASE WHEN node_capacity_memory_bytes > 1e18 THEN node_capacity_memory_bytes END,
+           CASE WHEN node_capacity_memory_byte_seconds > 1e18 THEN node_capacity_memory_byte_seconds END) AS bad
+  FROM pod_usage)
+SELECT source, usage_date, count(bad) AS removed_rows, count(*) - count(bad) AS kept_rows, max(bad) AS max_value
+FROM r GROUP BY ALL HAVING count(bad) > 0
+"""
+
+LATEST_CLUSTER_DELIVERY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS report, source, usage_date, manifest_id, CAST(hours AS INTEGER) AS hours, rows, kept "
+    f"FROM ({kept_delivery_sql(t)})"
+    for t in ("pod_usage", "storage_usage", "node_labels", "namespace_labels", "gpu_usage"))
+

@@ -10,7 +10,7 @@ from costlake.functions.cloud import azure_hours
 from costlake.functions.labels import aws_tags
 from costlake.functions.times import azure_date
 from costlake.operators.deliveries import distinct_azure
-from costlake.plans.cloud import aws_lines
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL, aws_lines
 from costlake.sources.tables import Tables
 
 # Licence re-pricing per vCPU-hour by instance size: up to 8 vCPU, up to 127 vCPU, larger.
@@ -99,3 +99,33 @@ def expand_to_hours_job(spark: SparkSession, root: str) -> DataFrame:
 def metering_records_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return metering_records(aws_lines(t.aws_bill, t.manifests))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+EXPAND_TO_HOURS_SQL = """
+WITH a AS (SELECT DISTINCT * EXCLUDE (manifest_id) FROM azure_bill WHERE MeterCategory = 'Virtual Machines'),
+h AS (SELECT lower(ResourceId) AS instance,
+             coalesce(try_strptime("Date", '%Y-%m-%d'), try_strptime("Date", '%m/%d/%Y'))::DATE AS usage_date,
+             ceil(CASE WHEN UnitOfMeasure = '10 Hours' THEN Quantity * 10 ELSE Quantity END) AS hours FROM a),
+t AS (SELECT instance, usage_date, CAST(sum(hours) AS INTEGER) AS total FROM h GROUP BY ALL),
+x AS (SELECT instance, usage_date, unnest(range(total)) AS i FROM t WHERE total > 0)
+SELECT instance, usage_date, CAST(i AS INTEGER) AS hour_index, CAST(usage_date AS TIMESTAMP) + to_hours(i) AS start_time FROM x
+"""
+
+VENDOR_SPEND_EXTRACT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+v AS (
+  SELECT usage_date, line_item_usage_account_id AS account, 'marketplace' AS kind, line_item_unblended_cost AS cost
+  FROM l WHERE bill_billing_entity = 'AWS Marketplace' AND contains(line_item_legal_entity, 'Northwind')
+  UNION ALL
+  SELECT usage_date, line_item_usage_account_id, 'licence',
+         line_item_usage_amount * TRY_CAST(product_vcpu AS INTEGER)
+         * CASE WHEN TRY_CAST(product_vcpu AS INTEGER) <= 8 THEN 0.0144
+                WHEN TRY_CAST(product_vcpu AS INTEGER) <= 127 THEN 0.0108 ELSE 0.0096 END
+  FROM l WHERE product_operating_system = 'Northwind Enterprise Linux'
+          AND line_item_line_item_type IN ('Usage', 'DiscountedUsage', 'SavingsPlanCoveredUsage'))
+SELECT usage_date, account, kind, sum(cost) AS cost,
+       DATE '2026-12-20' >= CAST(date_trunc('month', usage_date) + INTERVAL 1 MONTH + INTERVAL 14 DAY AS DATE) AS final
+FROM v GROUP BY ALL
+"""

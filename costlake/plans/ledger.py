@@ -488,3 +488,19 @@ def replace_source_days_job(spark: SparkSession, root: str) -> DataFrame:
     ledger = pod_ledger(clean_pods(t.pod_usage, t.manifests))
     scope = refresh_ranges(t.manifests).filter(F.col("pending_start").isNotNull())
     return replace_pending_days(ledger, ledger, scope)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+EFFECTIVE_PRICE_LIST_SQL = """
+WITH s AS (SELECT DISTINCT source FROM manifests WHERE provider_type = 'OCP'),
+mo AS (SELECT unnest([DATE '2026-10-01', DATE '2026-11-01', DATE '2026-12-01']) AS month),
+pl AS (SELECT price_list_id, cost_model_id, unnest(source_uuids) AS source, effective_start_date, effective_end_date,
+              priority, updated_timestamp FROM price_lists),
+j AS (SELECT s.source, mo.month, pl.price_list_id, pl.cost_model_id,
+             row_number() OVER (PARTITION BY s.source, mo.month ORDER BY pl.priority ASC NULLS LAST,
+                                pl.updated_timestamp DESC NULLS LAST, pl.price_list_id DESC NULLS LAST) AS rn
+      FROM s CROSS JOIN mo LEFT JOIN pl ON pl.source = s.source AND pl.effective_start_date <= mo.month
+                                        AND pl.effective_end_date >= mo.month)
+SELECT source, month, price_list_id, cost_model_id FROM j WHERE rn = 1
+"""

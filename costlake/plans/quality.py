@@ -195,3 +195,48 @@ def apply_retention_job(spark: SparkSession, root: str, as_of: str = "2026-12-20
 def audit_name_fields_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return audit_name_fields({n: getattr(t, n) for n in AUDITED_FIELDS})
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+REFRESH_RANGES_SQL = """
+WITH m AS (SELECT *, coalesce(num_processed_files = num_total_files AND manifest_completed_datetime IS NOT NULL, false) AS complete
+           FROM manifests),
+l AS (SELECT source, provider_type, manifest_id AS latest_manifest_id, complete AS latest_complete FROM (
+        SELECT *, row_number() OVER (PARTITION BY source ORDER BY manifest_creation_datetime DESC, manifest_id DESC) AS rn FROM m)
+      WHERE rn = 1),
+p AS (SELECT source, count(*) AS pending_count,
+             min(coalesce(CAST(timezone('UTC', report_start) AS DATE), billing_period_start)) AS pending_start,
+             max(coalesce(CAST(timezone('UTC', report_start) AS DATE), last_day(billing_period_start))) AS pending_end
+      FROM m WHERE NOT complete GROUP BY source)
+SELECT l.source, l.provider_type, l.latest_manifest_id, l.latest_complete, coalesce(p.pending_count, 0) AS pending_count,
+       p.pending_start, p.pending_end
+FROM l LEFT JOIN p USING (source)
+"""
+
+APPLY_RETENTION_SQL = """
+WITH r AS (
+  SELECT 'pod_usage' AS table_name, source, date_trunc('month', CAST(substr(interval_start, 1, 10) AS DATE))::DATE AS period_start FROM pod_usage
+  UNION ALL SELECT 'aws_bill', source, date_trunc('month', CAST(timezone('UTC', line_item_usage_start_date) AS DATE))::DATE FROM aws_bill
+  UNION ALL SELECT 'azure_bill', source, date_trunc('month', coalesce(try_strptime("Date", '%Y-%m-%d'), try_strptime("Date", '%m/%d/%Y'))::DATE)::DATE FROM azure_bill
+  UNION ALL SELECT 'gcp_bill', source, date_trunc('month', CAST(timezone('UTC', usage_start_time) AS DATE))::DATE FROM gcp_bill)
+SELECT table_name, source, period_start, count(*) AS rows FROM r WHERE period_start < DATE '2026-11-01' GROUP BY ALL
+"""
+
+AUDIT_NAME_FIELDS_SQL = """
+WITH v AS (
+  SELECT 'pod_usage' AS table_name, 'namespace' AS field, namespace AS value FROM pod_usage
+  UNION ALL SELECT 'pod_usage', 'pod', pod FROM pod_usage
+  UNION ALL SELECT 'pod_usage', 'node', node FROM pod_usage
+  UNION ALL SELECT 'pod_usage', 'resource_id', resource_id FROM pod_usage
+  UNION ALL SELECT 'storage_usage', 'persistentvolumeclaim', persistentvolumeclaim FROM storage_usage
+  UNION ALL SELECT 'storage_usage', 'persistentvolume', persistentvolume FROM storage_usage
+  UNION ALL SELECT 'storage_usage', 'storageclass', storageclass FROM storage_usage
+  UNION ALL SELECT 'node_labels', 'node', node FROM node_labels
+  UNION ALL SELECT 'namespace_labels', 'namespace', namespace FROM namespace_labels),
+r AS (SELECT *, CASE WHEN contains(value, '<') OR contains(value, '>') OR contains(value, chr(0)) OR contains(value, ';')
+                          OR contains(value, '`') OR contains(value, '$(') THEN 'pattern'
+                     WHEN length(value) > 253 THEN 'length' END AS reason
+      FROM v WHERE value IS NOT NULL AND value <> '')
+SELECT table_name, field, value, reason, count(*) AS occurrences FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from costlake.functions import gpu as G
 from costlake.functions.cloud import aws_amortized_cost
 from costlake.operators.deliveries import clean_pods, clean_report
-from costlake.plans.cloud import aws_lines
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL, aws_lines
 from costlake.plans.cluster import (
-    SYNTHETIC_NAMESPACES, node_capacity_daily, pod_ledger, source_clusters,
+    KEPT_PODS_SQL, SYNTHETIC_NAMESPACES, node_capacity_daily, pod_ledger, source_clusters,
 )
 from costlake.plans.rating import rate_usage, usage_quantities
 from costlake.sources.tables import Tables
@@ -581,3 +581,119 @@ def nested_report_export_job(spark: SparkSession, root: str) -> DataFrame:
              .groupBy("usage_date", F.col("line_item_product_code").alias("service"))
              .agg(F.sum("line_item_unblended_cost").alias("cost")))
     return nest_report(daily, "service", "cost", "USD", "2026-12-01", "2026-12-31")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+PAGED_GROUPS_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+t AS (SELECT line_item_usage_account_id AS account, sum(line_item_unblended_cost) AS unblended_cost
+      FROM l WHERE usage_date BETWEEN DATE '2026-11-01' AND DATE '2026-11-30' GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY unblended_cost DESC, account) AS rank, count(*) OVER () AS group_count FROM t)
+SELECT account, CAST(rank AS INTEGER) AS rank, unblended_cost, group_count FROM r WHERE rank > 3 AND rank <= 8
+"""
+
+PERIOD_OVER_PERIOD_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+c AS (SELECT line_item_product_code AS service, sum(line_item_unblended_cost) AS current_cost FROM l
+      WHERE usage_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-20' GROUP BY 1),
+p AS (SELECT line_item_product_code AS service, sum(line_item_unblended_cost) AS previous_cost FROM l
+      WHERE usage_date BETWEEN DATE '2026-11-01' AND DATE '2026-11-20' GROUP BY 1),
+j AS (SELECT coalesce(c.service, p.service) AS service, coalesce(current_cost, 0) AS current_cost,
+             coalesce(previous_cost, 0) AS previous_cost FROM c FULL JOIN p ON c.service IS NOT DISTINCT FROM p.service)
+SELECT service, current_cost, previous_cost, current_cost - previous_cost AS delta,
+       CASE WHEN round(previous_cost, 2) = 0 THEN NULL ELSE (current_cost - previous_cost) / previous_cost * 100 END AS percent
+FROM j
+"""
+
+TAG_GROUPED_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL})
+SELECT date_trunc('month', usage_date)::DATE AS month,
+       CASE WHEN resource_tags_user_environment IS NULL OR resource_tags_user_environment = '' THEN 'No-environment'
+            ELSE resource_tags_user_environment END AS tag_value,
+       sum(line_item_unblended_cost) AS unblended_cost, sum(amortized_cost) AS amortized_cost
+FROM l GROUP BY 1, 2
+"""
+
+AWS_COST_BASIS_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+b AS (SELECT date_trunc('month', usage_date)::DATE AS month, line_item_usage_account_id AS account, 'unblended' AS basis, line_item_unblended_cost AS raw FROM l
+      UNION ALL SELECT date_trunc('month', usage_date)::DATE, line_item_usage_account_id, 'blended', line_item_blended_cost FROM l
+      UNION ALL SELECT date_trunc('month', usage_date)::DATE, line_item_usage_account_id, 'savingsplan', savings_plan_savings_plan_effective_cost FROM l
+      UNION ALL SELECT date_trunc('month', usage_date)::DATE, line_item_usage_account_id, 'amortized', amortized_cost FROM l)
+SELECT month, account, basis, sum(raw) AS raw_cost, sum(raw) * 0.1 AS markup_cost, sum(raw) * 1.1 AS total_cost
+FROM b GROUP BY 1, 2, 3
+"""
+
+ORDERED_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+g AS (SELECT usage_date, line_item_availability_zone AS zone, sum(line_item_unblended_cost) AS unblended_cost
+      FROM l WHERE usage_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-20' GROUP BY 1, 2)
+SELECT *, CAST(row_number() OVER (ORDER BY usage_date, unblended_cost DESC, lower(zone) ASC NULLS LAST, zone ASC NULLS LAST) AS INTEGER) AS position
+FROM g
+"""
+
+AWS_ORG_UNIT_COSTS_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+d AS (SELECT usage_date, line_item_usage_account_id AS account_id, sum(line_item_unblended_cost) AS unblended_cost FROM l GROUP BY 1, 2),
+o AS (SELECT d.usage_date, d.account_id, u.account_alias, u.org_unit_id, u.org_unit_path,
+             row_number() OVER (PARTITION BY d.usage_date, d.account_id ORDER BY u.created_timestamp DESC) AS rn
+      FROM d JOIN org_units u ON u.account_id = d.account_id AND u.created_timestamp <= d.usage_date
+           AND (u.deleted_timestamp IS NULL OR u.deleted_timestamp > d.usage_date))
+SELECT d.usage_date, d.account_id, o.account_alias, o.org_unit_id, o.org_unit_path, d.unblended_cost
+FROM d LEFT JOIN (SELECT * FROM o WHERE rn = 1) o USING (usage_date, account_id)
+"""
+
+DIMENSION_VALUES_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'project' AS dimension, namespace AS value FROM pod_usage
+  UNION SELECT DISTINCT 'node', node FROM pod_usage
+  UNION SELECT DISTINCT 'region', product_region FROM aws_bill
+  UNION SELECT DISTINCT 'account', line_item_usage_account_id FROM aws_bill)
+SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) AS INTEGER) AS position
+FROM v WHERE value IS NOT NULL AND value <> '' AND contains(lower(value), 'a')
+"""
+
+CLASSIFY_PROJECTS_SQL = """
+WITH n AS (SELECT namespace FROM pod_usage UNION SELECT namespace FROM storage_usage
+           UNION SELECT unnest(['Platform unallocated','Worker unallocated','GPU unallocated','Storage unattributed','Network unattributed']))
+SELECT namespace,
+  CASE WHEN namespace IN ('Platform unallocated','Worker unallocated','GPU unallocated') THEN 'unallocated'
+       WHEN namespace IN ('Storage unattributed','Network unattributed') THEN 'unattributed'
+       WHEN namespace = 'openshift' OR namespace LIKE 'openshift-%' OR namespace LIKE 'kube-%' THEN 'category_Platform'
+       WHEN namespace = 'default' THEN 'default' ELSE 'project' END AS classification
+FROM n WHERE namespace IS NOT NULL
+"""
+
+USAGE_VS_CAPACITY_DELTA_SQL = f"""
+WITH p AS ({KEPT_PODS_SQL}),
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY source),
+g AS (SELECT c.cluster_id, usage_date, sum(pod_usage_cpu_core_seconds) / 3600 AS usage_core_hours,
+             sum(pod_request_cpu_core_seconds) / 3600 AS request_core_hours
+      FROM p LEFT JOIN c USING (source) GROUP BY 1, 2)
+SELECT *, usage_core_hours - request_core_hours AS delta_value,
+       CASE WHEN request_core_hours = 0 THEN NULL ELSE usage_core_hours / request_core_hours * 100 END AS delta_percent
+FROM g
+"""
+
+CAPACITY_REPORT_SQL = f"""
+WITH p AS ({KEPT_PODS_SQL}),
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY source),
+nh AS (SELECT source, usage_date, node, interval_start, max(node_capacity_cpu_core_seconds) AS cap_s,
+              max(node_capacity_cpu_cores) AS cores FROM p GROUP BY ALL),
+nd AS (SELECT source, usage_date, node, sum(cap_s) / 3600 AS capacity, max(cores) AS cores FROM nh GROUP BY ALL),
+u AS (SELECT source, usage_date, node, sum(pod_usage_cpu_core_seconds) / 3600 AS u,
+             sum(pod_request_cpu_core_seconds) / 3600 AS r FROM p GROUP BY ALL),
+j AS (SELECT c.cluster_id, date_trunc('month', nd.usage_date)::DATE AS month, nd.node, nd.capacity, nd.cores, u.u, u.r,
+             greatest(nd.capacity - greatest(u.u, u.r), 0) AS unused_cap, greatest(u.r - u.u, 0) AS unused_req
+      FROM nd JOIN u USING (source, usage_date, node) LEFT JOIN c USING (source)),
+k AS (SELECT cluster_id, month, node, max(cores) AS cores FROM j GROUP BY ALL),
+kc AS (SELECT cluster_id, month, count(*) AS node_count, sum(cores) AS cores FROM k GROUP BY ALL),
+g AS (SELECT cluster_id, month, sum(capacity) AS capacity_core_hours, sum(u) AS usage_core_hours, sum(r) AS request_core_hours,
+             sum(unused_cap) AS unused_capacity_core_hours, sum(unused_req) AS unused_request_core_hours FROM j GROUP BY ALL)
+SELECT g.cluster_id, g.month, kc.node_count, kc.cores, capacity_core_hours, usage_core_hours, request_core_hours,
+       unused_capacity_core_hours, unused_request_core_hours,
+       unused_capacity_core_hours / (CASE WHEN capacity_core_hours <= 0 THEN 1 ELSE capacity_core_hours END) * 100 AS unused_capacity_percent,
+       unused_request_core_hours / (CASE WHEN capacity_core_hours <= 0 THEN 1 ELSE capacity_core_hours END) * 100 AS unused_request_percent
+FROM g JOIN kc USING (cluster_id, month)
+"""
