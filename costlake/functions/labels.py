@@ -24,11 +24,25 @@ def _last_wins(entries: Column) -> Column:
     return F.map_from_entries(deduped)
 
 
+def _map_last_wins(keys: Column, values: Column) -> Column:
+    """Map from parallel key and value arrays; a repeated key keeps its last value.
+
+    Keys are almost always unique, so that case builds the map directly (code-generated);
+    only rows with a repeated key take the slower element-wise path."""
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(unique, F.map_from_arrays(keys, values)).otherwise(_last_wins(F.arrays_zip(
+        keys.alias("key"), values.alias("value"))))
+
+
 def label_pieces(text: Column) -> Column:
     """Array of the ``|``-separated pieces of a cluster label text."""
     return F.split(F.coalesce(text, F.lit("")), r"\|", -1)
 
 
+# One well-formed piece: exactly one ':' between '|' delimiters; one leading 'label_' is not part of the key.
+_PIECE = r"(?:^|\|)(?:label_)?([^|:]*):([^|:]*)(?=\||\z)"
+
+
 def parse_cluster_labels(text: Column) -> Column:
     """``label_a:x|label_b:y`` -> ``{a: x, b: y}``.
 
@@ -36,20 +50,16 @@ def parse_cluster_labels(text: Column) -> Column:
     from the key, a repeated key keeps its last value and NULL or empty text gives
     an empty map.
     """
-    good = F.filter(label_pieces(text), lambda p: F.size(F.split(p, ":", -1)) == 2)
-    entries = F.transform(
-        good,
-        lambda p: F.struct(
-            F.regexp_replace(F.substring_index(p, ":", 1), "^label_", "").alias("key"),
-            F.substring_index(p, ":", -1).alias("value"),
-        ),
-    )
-    return F.coalesce(_last_wins(entries), empty_map())
+    t = F.coalesce(text, F.lit(""))
+    keys = F.regexp_extract_all(t, F.lit(_PIECE), 1)
+    values = F.regexp_extract_all(t, F.lit(_PIECE), 2)
+    return F.coalesce(_map_last_wins(keys, values), empty_map())
 
 
 def bad_label_pieces(text: Column) -> Column:
     """Number of pieces of a label text that do not have exactly one ``:``."""
-    return F.size(F.filter(label_pieces(text), lambda p: F.size(F.split(p, ":", -1)) != 2))
+    t = F.coalesce(text, F.lit(""))
+    return F.size(label_pieces(t)) - F.size(F.regexp_extract_all(t, F.lit(_PIECE), 1))
 
 
 def overlay(*maps: Column) -> Column:
@@ -95,7 +105,7 @@ def azure_tags(text: Column) -> Column:
 def kv_array_to_map(text: Column) -> Column:
     """GCP ``[{"key": k, "value": v}, ...]`` JSON text -> map; bad text gives an empty map."""
     arr = F.from_json(text, "array<struct<key:string,value:string>>")
-    return F.coalesce(_last_wins(arr), empty_map())
+    return F.coalesce(_map_last_wins(arr["key"], arr["value"]), empty_map())
 
 
 def map_to_sorted_text(m: Column) -> Column:

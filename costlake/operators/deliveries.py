@@ -79,9 +79,14 @@ def not_anomalous(columns: list[str]) -> F.Column:
     return cond
 
 
-def clean_pods(pods: DataFrame, manifests: DataFrame, drop_empty_node: bool = True) -> DataFrame:
-    """Pod rows of the kept delivery, without copies, empty nodes or impossible measures."""
-    p = keep_delivery(pods, manifests).dropDuplicates(ROW_KEYS["pod_usage"])
+def clean_pods(pods: DataFrame, manifests: DataFrame, drop_empty_node: bool = True, dedupe: bool = True) -> DataFrame:
+    """Pod rows of the kept delivery, without copies, empty nodes or impossible measures.
+
+    ``dedupe=False`` keeps exact copies; that is enough, and saves a full shuffle, for
+    consumers that only take maxima (node capacity per node-hour)."""
+    p = keep_delivery(pods, manifests)
+    if dedupe:
+        p = p.dropDuplicates(ROW_KEYS["pod_usage"])
     if drop_empty_node:
         p = p.filter(F.col("node").isNotNull() & (F.col("node") != ""))
     return p.filter(not_anomalous(POD_MEASURES))

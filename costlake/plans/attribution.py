@@ -219,7 +219,7 @@ def match_cloud_tags(aws: DataFrame, pods: DataFrame, manifests: DataFrame, keys
     a = aws.select(utc_date(F.col("line_item_usage_start_date")).alias("usage_date"),
                    F.explode(aws_tags(aws.columns)).alias("key", "value"))
     a = a.select("usage_date", F.lower("key").alias("key"), F.lower("value").alias("value"))
-    p = (with_usage_date(pods.select("interval_start", "pod_labels"))
+    p = (with_usage_date(pods.select("interval_start", "pod_labels")).select("usage_date", "pod_labels").distinct()
          .select("usage_date", F.explode(parse_cluster_labels(F.col("pod_labels"))).alias("key", "value"))
          .select("usage_date", F.lower("key").alias("key"), F.lower("value").alias("value")))
     ordinary = (a.filter(F.col("key").isin(keys)).distinct()

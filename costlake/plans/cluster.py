@@ -72,11 +72,16 @@ def pod_ledger(pods: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return pod_quantities(pods).groupBy(*keys).agg(*[F.sum(q).alias(q) for q in QUANTITIES])
 
 
+def hourly_label_texts(report: DataFrame, key: str, text_col: str) -> DataFrame:
+    """(source, interval_start, key) -> label text; the highest manifest wins on conflict."""
+    return (report.groupBy("source", "interval_start", key)
+            .agg(F.max_by(text_col, "manifest_id").alias(f"{key}_text")))
+
+
 def hourly_label_maps(report: DataFrame, key: str, text_col: str) -> DataFrame:
     """(source, interval_start, key) -> parsed labels; the highest manifest wins on conflict."""
-    return (report.groupBy("source", "interval_start", key)
-            .agg(F.max_by(text_col, "manifest_id").alias("_text"))
-            .select("source", "interval_start", key, parse_cluster_labels(F.col("_text")).alias(f"{key}_map")))
+    return hourly_label_texts(report, key, text_col).select(
+        "source", "interval_start", key, parse_cluster_labels(F.col(f"{key}_text")).alias(f"{key}_map"))
 
 
 def pod_daily_summary(pods: DataFrame, node_labels: DataFrame, namespace_labels: DataFrame,
@@ -84,19 +89,24 @@ def pod_daily_summary(pods: DataFrame, node_labels: DataFrame, namespace_labels:
     """Daily pod ledger per (source, usage_date, namespace, node, merged labels).
 
     Labels are node labels overlaid by namespace labels overlaid by pod labels of the
-    same source and hour. Node and cluster capacity come from per-node-hour maxima.
+    same source and hour. Quantities are first summed per distinct combination of the
+    three label texts, so labels are parsed and merged once per combination and day
+    instead of once per pod-hour. Node and cluster capacity come from per-node-hour maxima.
     """
     p = clean_pods(pods, manifests)
-    nl = hourly_label_maps(clean_report(node_labels, manifests, "node_labels"), "node", "node_labels")
-    nsl = hourly_label_maps(clean_report(namespace_labels, manifests, "namespace_labels"), "namespace", "namespace_labels")
-    hourly = (pod_quantities(p)
-              .join(nl, ["source", "interval_start", "node"], "left")
-              .join(nsl, ["source", "interval_start", "namespace"], "left")
-              .withColumn("labels", overlay(F.col("node_map"), F.col("namespace_map"),
-                                            parse_cluster_labels(F.col("pod_labels")))))
-    daily = (hourly.groupBy("source", "usage_date", "namespace", "node", "labels")
+    nl = hourly_label_texts(clean_report(node_labels, manifests, "node_labels"), "node", "node_labels")
+    nsl = hourly_label_texts(clean_report(namespace_labels, manifests, "namespace_labels"), "namespace", "namespace_labels")
+    by_text = (pod_quantities(p)
+               .join(nl, ["source", "interval_start", "node"], "left")
+               .join(nsl, ["source", "interval_start", "namespace"], "left")
+               .groupBy("source", "usage_date", "namespace", "node", "node_text", "namespace_text", "pod_labels")
+               .agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
+    merged = by_text.withColumn("labels", overlay(parse_cluster_labels(F.col("node_text")),
+                                                  parse_cluster_labels(F.col("namespace_text")),
+                                                  parse_cluster_labels(F.col("pod_labels"))))
+    daily = (merged.groupBy("source", "usage_date", "namespace", "node", "labels")
              .agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
-    cap = node_capacity_daily(p).select(
+    cap = node_capacity_daily(clean_pods(pods, manifests, dedupe=False)).select(
         "source", "usage_date", "node", F.col("node_cpu_core_hours").alias("node_capacity_cpu_core_hours"),
         F.col("cluster_cpu_core_hours").alias("cluster_capacity_cpu_core_hours"))
     return daily.join(cap, ["source", "usage_date", "node"], "left").select(
@@ -303,7 +313,7 @@ def storage_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def node_capacity_daily_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return node_capacity_daily(clean_pods(t.pod_usage, t.manifests)).select(
+    return node_capacity_daily(clean_pods(t.pod_usage, t.manifests, dedupe=False)).select(
         "source", "usage_date", "node", "node_cores", "node_cpu_core_hours", "node_memory_gb_hours",
         "cluster_cpu_core_hours", "cluster_memory_gb_hours")
 

@@ -26,6 +26,7 @@ from costlake.plans.cluster import (
 )
 from costlake.plans.distribution import distribute_platform, distribute_unattributed, distribute_worker, workload
 from costlake.plans.quality import refresh_ranges
+from costlake.session import materialize
 from costlake.sources.tables import Tables
 
 # Cost categories of the example settings: (id, name, namespace LIKE patterns).
@@ -89,8 +90,10 @@ def _layer(df: DataFrame, layer: str, cost: Column, monthly: Column | None = Non
 def apply_cost_model(pods: DataFrame, storage: DataFrame, node_labels: DataFrame, namespace_labels: DataFrame,
                      gpu: DataFrame, manifests: DataFrame, price_lists: DataFrame) -> DataFrame:
     """Every rating layer of every cluster, in one shape: usage, core-hour, cluster-hour,
-    monthly node and cluster, claim, tag, project, VM, GPU and idle-GPU rows."""
-    p = clean_pods(pods, manifests)
+    monthly node and cluster, claim, tag, project, VM, GPU and idle-GPU rows.
+
+    The cleaned pod rows feed most layers, so they are materialised once."""
+    p = materialize(clean_pods(pods, manifests))
     q = R.usage_quantities(p, storage_daily_summary(storage, pods, manifests))
     usage = R.rate_usage(q, price_lists)
     layers = [

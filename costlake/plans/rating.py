@@ -184,8 +184,8 @@ USAGE_TAG_QUANTITY = {
 
 def rate_usage_by_tag(pods: DataFrame, price_lists: DataFrame) -> DataFrame:
     """CPU and memory quantities priced by exact pod label value, default rate for unlisted values."""
-    ledger = (pod_quantities(pods).withColumn("labels", parse_cluster_labels(F.col("pod_labels")))
-              .groupBy(*LEDGER_KEYS, "labels").agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
+    ledger = (pod_quantities(pods).groupBy(*LEDGER_KEYS, "pod_labels").agg(*[F.sum(q).alias(q) for q in QUANTITIES])
+              .withColumn("labels", parse_cluster_labels(F.col("pod_labels"))).drop("pod_labels"))
     rates = grouped_tag_rates(price_lists, list(USAGE_TAG_QUANTITY))
     j = with_price_list(ledger, price_lists).join(F.broadcast(rates), "price_list_id")
     value = F.try_element_at(F.col("labels"), F.col("tag_key"))

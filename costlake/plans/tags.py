@@ -33,9 +33,11 @@ def discover_tag_keys(aws: DataFrame, azure: DataFrame, gcp: DataFrame, pods: Da
             .unionByName(_keys(aws, "AWS_category", aws_cost_category(aws.columns)))
             .unionByName(_keys(azure, "Azure", azure_tags(F.col("Tags"))))
             .unionByName(_keys(gcp, "GCP", kv_array_to_map(F.col("labels"))))
-            .unionByName(_keys(pods, "OCP", parse_cluster_labels(F.col("pod_labels"))))
-            .unionByName(_keys(storage, "OCP", parse_cluster_labels(F.col("persistentvolume_labels"))))
-            .unionByName(_keys(storage, "OCP", parse_cluster_labels(F.col("persistentvolumeclaim_labels"))))
+            .unionByName(_keys(pods.select("pod_labels").distinct(), "OCP", parse_cluster_labels(F.col("pod_labels"))))
+            .unionByName(_keys(storage.select("persistentvolume_labels").distinct(), "OCP",
+                               parse_cluster_labels(F.col("persistentvolume_labels"))))
+            .unionByName(_keys(storage.select("persistentvolumeclaim_labels").distinct(), "OCP",
+                               parse_cluster_labels(F.col("persistentvolumeclaim_labels"))))
             .distinct())
     if known is None:
         known = keys.sparkSession.createDataFrame([], "provider string, key string, enabled boolean")
@@ -54,8 +56,8 @@ def tag_catalog(lines: DataFrame, pods: DataFrame) -> DataFrame:
     a = (lines.select(F.lit("AWS").alias("scope"), F.trunc("usage_date", "month").alias("month"),
                       F.col("line_item_usage_account_id").alias("owner"), F.explode("tags").alias("key", "value")))
     o = (pods.select(F.lit("OCP").alias("scope"), F.trunc(cluster_date(F.col("interval_start")), "month").alias("month"),
-                     F.col("namespace").alias("owner"),
-                     F.explode(parse_cluster_labels(F.col("pod_labels"))).alias("key", "value")))
+                     F.col("namespace").alias("owner"), "pod_labels").distinct()
+         .select("scope", "month", "owner", F.explode(parse_cluster_labels(F.col("pod_labels"))).alias("key", "value")))
     return (a.unionByName(o).groupBy("scope", "month", "key", "value")
             .agg(F.array_sort(F.collect_set("owner")).alias("owners")))
 
@@ -71,7 +73,7 @@ def tag_values_listing(pods: DataFrame, start: str, end: str, mapping: dict[str,
     """Each label key (children folded into parents) with its sorted distinct values in a period."""
     d = cluster_date(F.col("interval_start"))
     p = pods.filter(d.between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-    kv = p.select(F.explode(parse_cluster_labels(F.col("pod_labels"))).alias("key", "value"))
+    kv = p.select("pod_labels").distinct().select(F.explode(parse_cluster_labels(F.col("pod_labels"))).alias("key", "value"))
     kv = kv.withColumn("key", _rename(F.col("key"), mapping))
     if search:
         kv = kv.filter(F.lower("key").contains(search.lower()))
