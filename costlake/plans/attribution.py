@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from costlake.functions.cloud import azure_vm_name
 from costlake.operators.deliveries import clean_pods, with_usage_date
 from costlake.operators.matching import containment_pairs
-from costlake.plans.cloud import aws_lines, azure_lines, gcp_lines, infer_disk_capacity
-from costlake.plans.cluster import GIB, node_capacity_daily, node_roles, pod_ledger, source_clusters
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL, aws_lines, azure_lines, gcp_lines, infer_disk_capacity
+from costlake.plans.cluster import (
+    GIB, KEPT_PODS_SQL, UNALLOCATED_CAPACITY_SQL, node_capacity_daily, node_roles, pod_ledger, source_clusters,
+)
 from costlake.plans.rating import with_price_list
 from costlake.sources.tables import Tables
 
@@ -302,3 +304,61 @@ def match_cloud_tags_job(spark: SparkSession, root: str) -> DataFrame:
 def apply_markup_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return apply_markup(aws_lines(t.aws_bill, t.manifests), t.pod_usage, t.price_lists).drop("amortized_markup")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+# Nodes present in the usage reports per day.
+_NODE_DAYS = """
+nd AS (SELECT DISTINCT CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, source, node, resource_id
+       FROM pod_usage WHERE node IS NOT NULL AND node <> '' AND resource_id IS NOT NULL AND resource_id <> '')
+"""
+
+NETWORK_UNATTRIBUTED_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}), {_NODE_DAYS}
+SELECT l.identity_line_item_id, l.usage_date, nd.node, 'Network unattributed' AS namespace,
+       CASE WHEN contains(line_item_usage_type, 'In-Bytes') THEN 'IN' WHEN contains(line_item_usage_type, 'Out-Bytes') THEN 'OUT' END AS direction,
+       line_item_usage_amount AS data_transfer_gb, line_item_unblended_cost AS unblended_cost
+FROM l JOIN nd ON nd.usage_date = l.usage_date AND l.line_item_resource_id <> '' AND contains(l.line_item_resource_id, nd.resource_id)
+WHERE l.product_product_family = 'Data Transfer'
+"""
+
+MATCH_INFRASTRUCTURE_SQL = """
+WITH n AS (SELECT DISTINCT source, node, resource_id FROM pod_usage
+           WHERE node IS NOT NULL AND node <> '' AND resource_id IS NOT NULL AND resource_id <> ''),
+a AS (SELECT DISTINCT n.source AS cluster_source, b.source AS cloud_source, n.node, 'AWS' AS provider
+      FROM n JOIN (SELECT DISTINCT source, line_item_resource_id FROM aws_bill WHERE line_item_resource_id <> '') b
+        ON contains(b.line_item_resource_id, n.resource_id)),
+z AS (SELECT DISTINCT n.source, b.source, n.node, 'Azure'
+      FROM n JOIN (SELECT DISTINCT source, lower(split_part(ResourceId, '/', 9)) AS vm FROM azure_bill) b
+        ON b.vm <> '' AND b.vm = lower(n.node)),
+g AS (SELECT DISTINCT n.source, b.source, n.node, 'GCP'
+      FROM n JOIN (SELECT DISTINCT source, resource_name FROM gcp_bill WHERE resource_name <> '') b
+        ON contains(b.resource_name, n.node)),
+m AS (SELECT * FROM a UNION ALL SELECT * FROM z UNION ALL SELECT * FROM g),
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY 1)
+SELECT cluster_source, c.cluster_id, cloud_source, provider, count(DISTINCT node) AS matched_nodes
+FROM m LEFT JOIN c ON c.source = m.cluster_source GROUP BY cluster_source, c.cluster_id, cloud_source, provider
+"""
+
+ATTRIBUTE_NODE_COST_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+p AS ({KEPT_PODS_SQL}),
+nodes AS (SELECT DISTINCT source, usage_date, node, resource_id FROM p WHERE resource_id IS NOT NULL AND resource_id <> ''),
+billed AS (SELECT n.source, n.usage_date, n.node, sum(l.line_item_unblended_cost) AS unblended, sum(l.amortized_cost) AS amortized
+           FROM l JOIN nodes n ON n.usage_date = l.usage_date AND l.line_item_resource_id <> ''
+                              AND contains(l.line_item_resource_id, n.resource_id)
+           WHERE coalesce(l.product_product_family NOT IN ('Data Transfer', 'Storage'), true) GROUP BY ALL),
+nh AS (SELECT source, usage_date, node, interval_start, max(node_capacity_cpu_core_seconds) AS c FROM p GROUP BY ALL),
+cap AS (SELECT source, usage_date, node, sum(c) / 3600 AS capacity FROM nh GROUP BY ALL),
+eff AS (SELECT source, usage_date, node, namespace,
+               sum(greatest(pod_usage_cpu_core_seconds, pod_request_cpu_core_seconds)) / 3600 AS e FROM p GROUP BY ALL),
+sh AS (SELECT eff.source, eff.usage_date, eff.node, namespace, e / capacity AS share FROM eff JOIN cap USING (source, usage_date, node)),
+role AS ({UNALLOCATED_CAPACITY_SQL}),
+rest AS (SELECT sh.source, sh.usage_date, sh.node, any_value(role.namespace) AS namespace, 1 - sum(share) AS share
+         FROM sh JOIN role USING (source, usage_date, node) GROUP BY 1, 2, 3),
+a AS (SELECT * FROM sh UNION ALL SELECT * FROM rest)
+SELECT a.usage_date, a.source AS cluster_source, a.node, a.namespace, a.share, a.share * unblended AS unblended_cost,
+       a.share * amortized AS amortized_cost
+FROM a JOIN billed USING (source, usage_date, node)
+"""

@@ -430,3 +430,55 @@ LATEST_CLUSTER_DELIVERY_SQL = " UNION ALL ".join(
     f"FROM ({kept_delivery_sql(t)})"
     for t in ("pod_usage", "storage_usage", "node_labels", "namespace_labels", "gpu_usage"))
 
+
+STORAGE_DAILY_SUMMARY_SQL = f"""
+WITH k AS ({kept_delivery_sql('storage_usage')}),
+s AS (SELECT DISTINCT ON (su.source, su.manifest_id, su.interval_start, su.namespace, su.persistentvolumeclaim, su.pod)
+             su.*, CAST(substr(su.interval_start, 1, 10) AS DATE) AS usage_date
+      FROM storage_usage su JOIN k ON k.kept AND k.source = su.source AND k.manifest_id = su.manifest_id
+       AND k.usage_date = CAST(substr(su.interval_start, 1, 10) AS DATE)),
+pn AS (SELECT source, CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, namespace, pod, max(node) AS pod_node
+       FROM pod_usage WHERE node IS NOT NULL AND node <> '' GROUP BY ALL),
+r AS (SELECT s.* EXCLUDE (node), CASE WHEN s.node IS NOT NULL AND s.node <> '' THEN s.node ELSE pn.pod_node END AS node
+      FROM s LEFT JOIN pn USING (source, usage_date, namespace, pod)),
+c AS (SELECT * FROM r WHERE node IS NOT NULL),
+n AS (SELECT source, usage_date, persistentvolume, count(DISTINCT node) AS n FROM c GROUP BY ALL),
+g AS (SELECT source, usage_date, namespace, node, persistentvolumeclaim, persistentvolume, storageclass,
+             sum(volume_request_storage_byte_seconds) AS req, sum(persistentvolumeclaim_usage_byte_seconds) AS use,
+             sum(persistentvolumeclaim_capacity_byte_seconds) AS cap, max(persistentvolumeclaim_capacity_bytes) AS cap_b
+      FROM c GROUP BY ALL)
+SELECT g.source, g.usage_date, namespace, node, persistentvolumeclaim, g.persistentvolume, storageclass, 'Storage' AS data_source,
+       cap_b / 1073741824 AS capacity_gb,
+       cap / (86400.0 * dayofmonth(last_day(g.usage_date))) / 1073741824 AS capacity_gb_months,
+       req / n / (86400.0 * dayofmonth(last_day(g.usage_date))) / 1073741824 AS request_gb_months,
+       use / n / (86400.0 * dayofmonth(last_day(g.usage_date))) / 1073741824 AS usage_gb_months
+FROM g JOIN n USING (source, usage_date, persistentvolume)
+"""
+
+UNALLOCATED_CAPACITY_SQL = f"""
+WITH p AS ({KEPT_PODS_SQL}),
+h AS (SELECT source, usage_date, node, interval_start, max(node_capacity_cpu_core_seconds) AS c,
+             max(node_capacity_memory_byte_seconds) AS m FROM p GROUP BY ALL),
+cap AS (SELECT source, usage_date, node, sum(c) / 3600 AS cpu, sum(m) / 3600 / 1073741824 AS mem FROM h GROUP BY ALL),
+u AS (SELECT source, usage_date, node,
+             sum(pod_usage_cpu_core_seconds) / 3600 AS cu, sum(pod_request_cpu_core_seconds) / 3600 AS cr,
+             sum(greatest(pod_usage_cpu_core_seconds, pod_request_cpu_core_seconds)) / 3600 AS ce,
+             sum(pod_usage_memory_byte_seconds) / 3600 / 1073741824 AS mu,
+             sum(pod_request_memory_byte_seconds) / 3600 / 1073741824 AS mr,
+             sum(greatest(pod_usage_memory_byte_seconds, pod_request_memory_byte_seconds)) / 3600 / 1073741824 AS me,
+             max(node_role) AS reported, bool_or(namespace = 'openshift-kube-apiserver') AS api
+      FROM p GROUP BY ALL),
+l AS (SELECT source, CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, node,
+             bool_or(regexp_matches(node_labels, '(^|\\|)(label_)?node_role_kubernetes_io_master:[^|:]*(\\||$)')) AS lm,
+             bool_or(regexp_matches(node_labels, '(^|\\|)(label_)?node_role_kubernetes_io_infra:[^|:]*(\\||$)')) AS li
+      FROM node_labels GROUP BY ALL),
+j AS (SELECT cap.*, u.* EXCLUDE (source, usage_date, node),
+             coalesce(reported, CASE WHEN lm THEN 'master' WHEN li THEN 'infra' END, CASE WHEN api THEN 'master' END, 'worker') AS node_role
+      FROM cap JOIN u USING (source, usage_date, node) LEFT JOIN l USING (source, usage_date, node))
+SELECT source, usage_date, node, node_role,
+       CASE WHEN node_role IN ('master', 'infra') THEN 'Platform unallocated' ELSE 'Worker unallocated' END AS namespace,
+       cpu - cu AS unallocated_cpu_usage_core_hours, cpu - cr AS unallocated_cpu_request_core_hours,
+       cpu - ce AS unallocated_cpu_effective_core_hours, mem - mu AS unallocated_memory_usage_gb_hours,
+       mem - mr AS unallocated_memory_request_gb_hours, mem - me AS unallocated_memory_effective_gb_hours
+FROM j
+"""

@@ -117,3 +117,18 @@ def forecast_costs_job(spark: SparkSession, root: str, as_of: str = "2026-12-20"
     month_end = (date(d.year + (d.month == 12), d.month % 12 + 1, 1)).toordinal() - 1
     kept = drop_outliers(daily_account_costs(aws_lines(t.aws_bill, t.manifests), start, end)).filter("kept")
     return forecast(kept, start, as_of, date.fromordinal(month_end).isoformat())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+DROP_OUTLIERS_SQL = """
+WITH l AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT a.*, CAST(timezone('UTC', a.line_item_usage_start_date) AS DATE) AS usage_date,
+         row_number() OVER (PARTITION BY a.identity_line_item_id ORDER BY m.manifest_creation_datetime DESC, a.manifest_id DESC) AS rn
+  FROM aws_bill a LEFT JOIN manifests m USING (manifest_id)) WHERE rn = 1),
+d AS (SELECT line_item_usage_account_id AS account, usage_date, sum(line_item_unblended_cost) AS cost FROM l
+      WHERE usage_date BETWEEN DATE '2026-11-19' AND DATE '2026-12-19' GROUP BY 1, 2),
+q AS (SELECT account, quantile_cont(cost, 0.25) AS q1, quantile_cont(cost, 0.75) AS q3 FROM d GROUP BY 1)
+SELECT account, usage_date, cost, cost >= q1 - 1.5 * (q3 - q1) AND cost <= q3 + 1.5 * (q3 - q1) AS kept
+FROM d JOIN q USING (account)
+"""

@@ -18,7 +18,7 @@ from costlake.operators.pricing import (
     METRICS, effective_price_list, infrastructure_wins, tag_rates, tiered_rates,
 )
 from costlake.plans.cluster import (
-    QUANTITIES, is_platform, node_capacity_daily, pod_ledger, pod_quantities, storage_daily_summary,
+    KEPT_PODS_SQL, QUANTITIES, STORAGE_DAILY_SUMMARY_SQL, is_platform, kept_delivery_sql, node_capacity_daily, pod_ledger, pod_quantities, storage_daily_summary,
 )
 from costlake.sources.tables import Tables
 
@@ -393,3 +393,127 @@ def rate_gpus_job(spark: SparkSession, root: str) -> DataFrame:
 def rate_idle_gpus_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return rate_idle_gpus(t.gpu_usage, t.node_labels, t.manifests, t.price_lists)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+# Price list per (source, month) among the months present in a CTE named "sm", and first-tier rates.
+PRICE_LIST_CHOICE_SQL = """
+pl AS (SELECT price_list_id, unnest(source_uuids) AS source, effective_start_date, effective_end_date, priority,
+              updated_timestamp, distribution FROM price_lists),
+ch AS (SELECT * FROM (
+         SELECT sm.source, sm.month, pl.price_list_id, pl.distribution,
+                row_number() OVER (PARTITION BY sm.source, sm.month
+                                   ORDER BY pl.priority, pl.updated_timestamp DESC, pl.price_list_id DESC) AS rn
+         FROM sm JOIN pl ON pl.source = sm.source AND pl.effective_start_date <= sm.month AND pl.effective_end_date >= sm.month)
+       WHERE rn = 1),
+fr AS (SELECT price_list_id, r.metric.name AS metric, r.cost_type AS cost_type, sum(r.tiered_rates[1].value) AS rate
+       FROM (SELECT price_list_id, unnest(rates) AS r FROM price_lists) WHERE len(r.tiered_rates) > 0 GROUP BY ALL),
+rt AS (SELECT price_list_id, cost_type,
+         coalesce(sum(rate) FILTER (WHERE metric = 'cpu_core_usage_per_hour'), 0) AS cpu_u,
+         coalesce(sum(rate) FILTER (WHERE metric = 'cpu_core_request_per_hour'), 0) AS cpu_r,
+         coalesce(sum(rate) FILTER (WHERE metric = 'cpu_core_effective_usage_per_hour'), 0) AS cpu_e,
+         coalesce(sum(rate) FILTER (WHERE metric = 'memory_gb_usage_per_hour'), 0) AS mem_u,
+         coalesce(sum(rate) FILTER (WHERE metric = 'memory_gb_request_per_hour'), 0) AS mem_r,
+         coalesce(sum(rate) FILTER (WHERE metric = 'memory_gb_effective_usage_per_hour'), 0) AS mem_e,
+         coalesce(sum(rate) FILTER (WHERE metric = 'storage_gb_usage_per_month'), 0) AS st_u,
+         coalesce(sum(rate) FILTER (WHERE metric = 'storage_gb_request_per_month'), 0) AS st_r,
+         coalesce(sum(rate) FILTER (WHERE metric = 'node_core_cost_per_hour'), 0) AS node_core_h,
+         coalesce(sum(rate) FILTER (WHERE metric = 'cluster_core_cost_per_hour'), 0) AS cluster_core_h,
+         coalesce(sum(rate) FILTER (WHERE metric = 'cluster_cost_per_hour'), 0) AS cluster_h,
+         coalesce(sum(rate) FILTER (WHERE metric = 'node_cost_per_month'), 0) AS node_m,
+         coalesce(sum(rate) FILTER (WHERE metric = 'node_core_cost_per_month'), 0) AS node_core_m,
+         coalesce(sum(rate) FILTER (WHERE metric = 'cluster_cost_per_month'), 0) AS cluster_m,
+         coalesce(sum(rate) FILTER (WHERE metric = 'pvc_cost_per_month'), 0) AS pvc_m
+       FROM fr GROUP BY ALL)
+"""
+
+# Daily pod ledger per (source, usage_date, namespace, node) with node and cluster capacity.
+POD_NODE_LEDGER_SQL = """
+p AS ({kept}),
+pq AS (SELECT source, usage_date, namespace, node,
+              sum(pod_usage_cpu_core_seconds) / 3600 AS cu, sum(pod_request_cpu_core_seconds) / 3600 AS cr,
+              sum(greatest(pod_usage_cpu_core_seconds, pod_request_cpu_core_seconds)) / 3600 AS ce,
+              sum(pod_usage_memory_byte_seconds) / 3600 / 1073741824 AS mu,
+              sum(pod_request_memory_byte_seconds) / 3600 / 1073741824 AS mr,
+              sum(greatest(pod_usage_memory_byte_seconds, pod_request_memory_byte_seconds)) / 3600 / 1073741824 AS me
+       FROM p GROUP BY ALL),
+nh AS (SELECT source, usage_date, node, interval_start, max(node_capacity_cpu_core_seconds) AS c,
+              max(node_capacity_memory_byte_seconds) AS m, max(node_capacity_cpu_cores) AS cores FROM p GROUP BY ALL),
+nd AS (SELECT source, usage_date, node, sum(c) / 3600 AS node_cpu, sum(m) / 3600 / 1073741824 AS node_mem,
+              max(cores) AS node_cores, count(DISTINCT interval_start) AS hours_up FROM nh GROUP BY ALL),
+cd AS (SELECT source, usage_date, sum(node_cpu) AS cluster_cpu, sum(node_mem) AS cluster_mem FROM nd GROUP BY ALL),
+led AS (SELECT * FROM pq JOIN nd USING (source, usage_date, node) JOIN cd USING (source, usage_date)),
+sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM led)
+"""
+
+RATE_USAGE_SQL = f"""
+WITH {POD_NODE_LEDGER_SQL.format(kept=KEPT_PODS_SQL)},
+sd AS ({STORAGE_DAILY_SUMMARY_SQL}),
+sq AS (SELECT source, usage_date, namespace, node, sum(usage_gb_months) AS su, sum(request_gb_months) AS sr FROM sd GROUP BY ALL),
+q AS (SELECT coalesce(pq.source, sq.source) AS source, coalesce(pq.usage_date, sq.usage_date) AS usage_date,
+             coalesce(pq.namespace, sq.namespace) AS namespace, coalesce(pq.node, sq.node) AS node,
+             coalesce(cu, 0) AS cu, coalesce(cr, 0) AS cr, coalesce(ce, 0) AS ce, coalesce(mu, 0) AS mu,
+             coalesce(mr, 0) AS mr, coalesce(me, 0) AS me, coalesce(su, 0) AS su, coalesce(sr, 0) AS sr
+      FROM pq FULL JOIN sq ON pq.source = sq.source AND pq.usage_date = sq.usage_date
+                           AND pq.namespace = sq.namespace AND pq.node = sq.node),
+sm2 AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM q),
+{PRICE_LIST_CHOICE_SQL.replace('FROM sm JOIN', 'FROM sm2 AS sm JOIN')},
+o AS (SELECT q.source, q.usage_date, q.namespace, q.node, rt.cost_type,
+             cu * cpu_u + cr * cpu_r + ce * cpu_e AS cpu_cost, mu * mem_u + mr * mem_r + me * mem_e AS memory_cost,
+             su * st_u + sr * st_r AS volume_cost
+      FROM q JOIN ch ON ch.source = q.source AND ch.month = date_trunc('month', q.usage_date)::DATE
+             JOIN rt USING (price_list_id))
+SELECT * FROM o WHERE cpu_cost <> 0 OR memory_cost <> 0 OR volume_cost <> 0
+"""
+
+RATE_CORE_HOURS_SQL = f"""
+WITH {POD_NODE_LEDGER_SQL.format(kept=KEPT_PODS_SQL)},
+{PRICE_LIST_CHOICE_SQL},
+o AS (SELECT led.source, led.usage_date, led.namespace, led.node, rt.cost_type,
+             CASE WHEN ch.distribution = 'memory' THEN me / node_mem * node_cpu * (node_core_h + cluster_core_h)
+                  ELSE ce * (node_core_h + cluster_core_h) END AS cpu_cost
+      FROM led JOIN ch ON ch.source = led.source AND ch.month = date_trunc('month', led.usage_date)::DATE
+               JOIN rt USING (price_list_id))
+SELECT * FROM o WHERE cpu_cost <> 0
+"""
+
+RATE_MONTHLY_NODE_CLUSTER_SQL = f"""
+WITH {POD_NODE_LEDGER_SQL.format(kept=KEPT_PODS_SQL)},
+{PRICE_LIST_CHOICE_SQL},
+inf AS (SELECT price_list_id, max(node_m) AS i_node_m, max(node_core_m) AS i_node_core_m, max(cluster_m) AS i_cluster_m
+        FROM rt WHERE cost_type = 'Infrastructure' GROUP BY 1),
+rt2 AS (SELECT rt.price_list_id, rt.cost_type,
+               CASE WHEN rt.cost_type = 'Supplementary' AND coalesce(i_node_m, 0) <> 0 THEN 0 ELSE node_m END AS node_m,
+               CASE WHEN rt.cost_type = 'Supplementary' AND coalesce(i_node_core_m, 0) <> 0 THEN 0 ELSE node_core_m END AS node_core_m,
+               CASE WHEN rt.cost_type = 'Supplementary' AND coalesce(i_cluster_m, 0) <> 0 THEN 0 ELSE cluster_m END AS cluster_m
+        FROM rt LEFT JOIN inf USING (price_list_id)),
+b AS (SELECT led.*, rt2.cost_type, rt2.node_m, rt2.node_core_m, rt2.cluster_m, dayofmonth(last_day(led.usage_date)) AS dim,
+             CASE WHEN ch.distribution = 'memory' THEN me ELSE ce END AS eff,
+             CASE WHEN ch.distribution = 'memory' THEN node_mem ELSE node_cpu END AS ncap,
+             CASE WHEN ch.distribution = 'memory' THEN cluster_mem ELSE cluster_cpu END AS ccap
+      FROM led JOIN ch ON ch.source = led.source AND ch.month = date_trunc('month', led.usage_date)::DATE
+               JOIN rt2 USING (price_list_id)),
+o AS (SELECT source, usage_date, namespace, node, 'Node' AS monthly_cost_type, cost_type, node_m / dim * eff / ncap AS cost FROM b
+      UNION ALL SELECT source, usage_date, namespace, node, 'Node_Core_Month', cost_type, node_core_m / dim * node_cores * eff / ncap FROM b
+      UNION ALL SELECT source, usage_date, namespace, node, 'Cluster', cost_type, cluster_m / dim * eff / ccap FROM b)
+SELECT * FROM o WHERE cost <> 0
+"""
+
+RATE_CLAIMS_SQL = f"""
+WITH k AS ({kept_delivery_sql('storage_usage')}),
+c AS (SELECT DISTINCT su.source, CAST(substr(su.interval_start, 1, 10) AS DATE) AS usage_date, su.namespace, su.persistentvolumeclaim
+      FROM storage_usage su JOIN k ON k.kept AND k.source = su.source AND k.manifest_id = su.manifest_id
+       AND k.usage_date = CAST(substr(su.interval_start, 1, 10) AS DATE)),
+n AS (SELECT source, usage_date, namespace, count(*) AS n FROM c GROUP BY ALL),
+sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM c),
+{PRICE_LIST_CHOICE_SQL},
+inf AS (SELECT price_list_id, max(pvc_m) AS i FROM rt WHERE cost_type = 'Infrastructure' GROUP BY 1),
+o AS (SELECT c.source, c.usage_date, c.namespace, c.persistentvolumeclaim, 'PVC' AS monthly_cost_type, rt.cost_type,
+             CASE WHEN rt.cost_type = 'Supplementary' AND coalesce(inf.i, 0) <> 0 THEN 0 ELSE pvc_m END
+               / dayofmonth(last_day(c.usage_date)) / n.n AS cost
+      FROM c JOIN n USING (source, usage_date, namespace)
+             JOIN ch ON ch.source = c.source AND ch.month = date_trunc('month', c.usage_date)::DATE
+             JOIN rt USING (price_list_id) LEFT JOIN inf USING (price_list_id))
+SELECT * FROM o WHERE cost <> 0
+"""

@@ -116,12 +116,15 @@ def org_unit_report(lines: DataFrame, org_units: DataFrame, unit_id: str | None
 
 
 def org_tree_listing(org_units: DataFrame, start: str, end: str) -> DataFrame:
-    """Latest version of each unit alive in [start, end], with direct sub-units, accounts and aliases."""
+    """Latest version of each unit alive in [start, end], with direct sub-units, accounts and aliases.
+
+    Versions created the same day are ordered by path, then name, so the choice is stable."""
     alive = org_units.filter((F.col("created_timestamp") <= _d(end))
                              & (F.col("deleted_timestamp").isNull() | (F.col("deleted_timestamp") > _d(start))))
     units = alive.filter(F.col("account_id").isNull())
     latest = (units.groupBy("org_unit_id")
-              .agg(F.max_by(F.struct("org_unit_name", "org_unit_path", "level"), "created_timestamp").alias("_v"))
+              .agg(F.max_by(F.struct("org_unit_name", "org_unit_path", "level"),
+                            F.struct("created_timestamp", "org_unit_path", "org_unit_name")).alias("_v"))
               .select("org_unit_id", F.col("_v.org_unit_name").alias("org_unit_name"),
                       F.col("_v.org_unit_path").alias("org_unit_path"), F.col("_v.level").alias("level")))
     child_paths = units.select(F.col("org_unit_id").alias("_child"), F.col("org_unit_path").alias("_cpath")).distinct()
@@ -697,3 +700,105 @@ SELECT g.cluster_id, g.month, kc.node_count, kc.cores, capacity_core_hours, usag
        unused_request_core_hours / (CASE WHEN capacity_core_hours <= 0 THEN 1 ELSE capacity_core_hours END) * 100 AS unused_request_percent
 FROM g JOIN kc USING (cluster_id, month)
 """
+
+TOP_SERVICES_WITH_OTHERS_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+d AS (SELECT usage_date, line_item_product_code AS service, sum(line_item_unblended_cost) AS c FROM l
+      WHERE usage_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-20' GROUP BY 1, 2),
+r AS (SELECT service, row_number() OVER (ORDER BY sum(c) DESC, service) AS rank FROM d GROUP BY service),
+dates AS (SELECT DISTINCT usage_date FROM d),
+top AS (SELECT dates.usage_date, r.service, r.rank, coalesce(d.c, 0) AS unblended_cost
+        FROM dates CROSS JOIN r LEFT JOIN d ON d.usage_date = dates.usage_date AND d.service = r.service WHERE r.rank <= 2),
+m AS (SELECT count(*) AS merged FROM r WHERE rank > 2),
+rest AS (SELECT d.usage_date, CASE WHEN (SELECT merged FROM m) > 1 THEN 'Others' ELSE 'Other' END AS service, 3 AS rank,
+                sum(d.c) AS unblended_cost
+         FROM d JOIN r USING (service) WHERE r.rank > 2 GROUP BY 1)
+SELECT usage_date, service, CAST(rank AS INTEGER) AS rank, unblended_cost FROM top
+UNION ALL SELECT usage_date, service, CAST(rank AS INTEGER), unblended_cost FROM rest
+"""
+
+ORDER_BY_CHOSEN_DAY_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+d AS (SELECT usage_date, line_item_product_code AS service, sum(line_item_unblended_cost) AS unblended_cost FROM l
+      WHERE usage_date BETWEEN DATE '2026-11-01' AND DATE '2026-11-30' GROUP BY 1, 2),
+s AS (SELECT service, sum(unblended_cost) FILTER (WHERE usage_date = DATE '2026-11-15') AS day_cost,
+             count(*) FILTER (WHERE usage_date = DATE '2026-11-15') > 0 AS on_day, sum(unblended_cost) AS period FROM d GROUP BY 1),
+r AS (SELECT service, row_number() OVER (ORDER BY on_day DESC, day_cost DESC, period DESC, service) AS day_rank FROM s)
+SELECT usage_date, service, unblended_cost, CAST(day_rank AS INTEGER) AS day_rank FROM d JOIN r USING (service)
+"""
+
+FILTERED_COST_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+a AS (SELECT account_id, list(account_alias) AS aliases FROM org_units WHERE account_id IS NOT NULL AND account_alias IS NOT NULL GROUP BY 1)
+SELECT usage_date, line_item_usage_account_id AS account, line_item_product_code AS service,
+       sum(line_item_unblended_cost) AS unblended_cost
+FROM l LEFT JOIN a ON a.account_id = l.line_item_usage_account_id
+WHERE usage_date BETWEEN DATE '2026-11-01' AND DATE '2026-11-30'
+  AND (contains(lower(line_item_product_code), 'ec2') OR contains(lower(line_item_product_code), 'rds'))
+  AND (contains(lower(line_item_usage_account_id), '12')
+       OR coalesce(len(list_filter(aliases, lambda x: contains(lower(x), '12'))) > 0, false))
+  AND NOT coalesce(contains(lower(line_item_availability_zone), 'us-east-1c'), false)
+GROUP BY 1, 2, 3
+"""
+
+TAG_FILTERED_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL})
+SELECT date_trunc('month', usage_date)::DATE AS month, line_item_usage_account_id AS account,
+       sum(line_item_unblended_cost) AS unblended_cost, count(*) AS lines
+FROM l
+WHERE (coalesce(contains(lower(nullif(resource_tags_user_app, '')), 'web'), false)
+       OR coalesce(contains(lower(nullif(resource_tags_user_app, '')), 'api'), false)
+       OR coalesce(resource_tags_user_team, '') <> '')
+  AND NOT coalesce(contains(lower(nullif(resource_tags_user_environment, '')), 'dev'), false)
+GROUP BY 1, 2
+"""
+
+RESTRICTED_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+first_two AS (SELECT account_id FROM (SELECT DISTINCT account_id FROM org_units WHERE account_id IS NOT NULL) ORDER BY account_id LIMIT 2),
+fin AS (SELECT DISTINCT org_unit_id FROM org_units WHERE level = 1 AND org_unit_name = 'Finance' AND account_id IS NULL),
+alive AS (SELECT DISTINCT l.identity_line_item_id
+          FROM l JOIN org_units u ON u.account_id = l.line_item_usage_account_id AND u.created_timestamp <= l.usage_date
+                 AND (u.deleted_timestamp IS NULL OR u.deleted_timestamp > l.usage_date)
+          JOIN fin ON list_contains(string_split(u.org_unit_path, '&'), fin.org_unit_id))
+SELECT date_trunc('month', usage_date)::DATE AS month, line_item_usage_account_id AS account, sum(line_item_unblended_cost) AS unblended_cost
+FROM l
+WHERE line_item_usage_account_id IN (SELECT account_id FROM first_two)
+   OR identity_line_item_id IN (SELECT identity_line_item_id FROM alive)
+GROUP BY 1, 2
+"""
+
+ORG_UNIT_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+p AS (SELECT l.usage_date, l.line_item_usage_account_id AS account_id, l.line_item_unblended_cost AS cost, u.org_unit_path,
+             row_number() OVER (PARTITION BY l.identity_line_item_id ORDER BY u.created_timestamp DESC) AS rn
+      FROM l JOIN org_units u ON u.account_id = l.line_item_usage_account_id AND u.created_timestamp <= l.usage_date
+             AND (u.deleted_timestamp IS NULL OR u.deleted_timestamp > l.usage_date)),
+root AS (SELECT DISTINCT org_unit_path AS root_path FROM org_units WHERE level = 0),
+x AS (SELECT p.*, root_path FROM p, root WHERE rn = 1 AND (org_unit_path = root_path OR starts_with(org_unit_path, root_path || '&')))
+SELECT date_trunc('month', usage_date)::DATE AS month,
+       CASE WHEN org_unit_path = root_path THEN account_id
+            ELSE string_split(org_unit_path, '&')[len(string_split(root_path, '&')) + 1] END AS member,
+       CASE WHEN org_unit_path = root_path THEN 'account' ELSE 'org_unit' END AS kind,
+       sum(cost) AS unblended_cost
+FROM x GROUP BY 1, 2, 3
+"""
+
+ORG_TREE_LISTING_SQL = """
+WITH a AS (SELECT * FROM org_units WHERE created_timestamp <= DATE '2026-11-30'
+             AND (deleted_timestamp IS NULL OR deleted_timestamp > DATE '2026-11-01')),
+u AS (SELECT * FROM a WHERE account_id IS NULL),
+v AS (SELECT org_unit_id, org_unit_name, org_unit_path, level FROM (
+        SELECT *, row_number() OVER (PARTITION BY org_unit_id
+                                     ORDER BY created_timestamp DESC, org_unit_path DESC, org_unit_name DESC) AS rn FROM u)
+      WHERE rn = 1),
+s AS (SELECT p.org_unit_id, list_sort(list(DISTINCT c.org_unit_id)) AS sub_units
+      FROM v p JOIN u c ON starts_with(c.org_unit_path, p.org_unit_path || '&')
+                    AND NOT contains(substr(c.org_unit_path, length(p.org_unit_path) + 2), '&') GROUP BY 1),
+ac AS (SELECT org_unit_id, list_sort(list(DISTINCT account_id)) AS accounts,
+              list_sort(coalesce(list(DISTINCT account_alias) FILTER (WHERE account_alias IS NOT NULL), [])) AS aliases
+       FROM a WHERE account_id IS NOT NULL GROUP BY 1)
+SELECT v.org_unit_id, org_unit_name, org_unit_path, level, coalesce(sub_units, []) AS sub_units,
+       coalesce(accounts, []) AS accounts, coalesce(aliases, []) AS aliases
+FROM v LEFT JOIN s USING (org_unit_id) LEFT JOIN ac USING (org_unit_id)
+"""
