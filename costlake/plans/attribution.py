@@ -362,3 +362,60 @@ SELECT a.usage_date, a.source AS cluster_source, a.node, a.namespace, a.share, a
        a.share * amortized AS amortized_cost
 FROM a JOIN billed USING (source, usage_date, node)
 """
+
+NETWORK_ROLLUP_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}), {_NODE_DAYS},
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY 1),
+x AS (SELECT c.cluster_id, l.usage_date, nd.node,
+             CASE WHEN contains(line_item_usage_type, 'In-Bytes') THEN 'IN'
+                  WHEN contains(line_item_usage_type, 'Out-Bytes') THEN 'OUT' END AS direction,
+             line_item_usage_amount, line_item_unblended_cost
+      FROM l JOIN nd ON nd.usage_date = l.usage_date AND l.line_item_resource_id <> ''
+                    AND contains(l.line_item_resource_id, nd.resource_id)
+             LEFT JOIN c ON c.source = nd.source
+      WHERE l.product_product_family = 'Data Transfer')
+SELECT cluster_id, usage_date, node, direction, sum(line_item_usage_amount) AS data_transfer_gb,
+       sum(line_item_unblended_cost) AS cost
+FROM x WHERE direction IS NOT NULL GROUP BY ALL
+"""
+
+# AWS disk sizes per (resource_id, month) for disks backing cluster volumes.
+AWS_DISK_CAPACITY_SQL = f"""
+SELECT resource_id, month, capacity_gb FROM (
+  SELECT line_item_resource_id AS resource_id, date_trunc('month', usage_date)::DATE AS month,
+         round(max(line_item_unblended_cost) / (max(line_item_unblended_rate) / (dayofmonth(last_day(max(usage_date))) * 24))) AS capacity_gb
+  FROM ({AWS_LATEST_LINES_SQL}) l
+  WHERE line_item_resource_id IN (SELECT csi_volume_handle FROM storage_usage WHERE csi_volume_handle <> '')
+  GROUP BY 1, 2) WHERE capacity_gb > 0
+"""
+
+INFER_DISK_CAPACITY_SQL = f"""
+WITH z AS (SELECT DISTINCT * EXCLUDE (manifest_id) FROM azure_bill),
+sizes AS (SELECT * FROM (VALUES ('P4', 32.0), ('P10', 128.0), ('P15', 256.0), ('P20', 512.0), ('P30', 1024.0), ('E10', 128.0)) v(meter, gb))
+SELECT 'AWS' AS provider, resource_id, month, CAST(capacity_gb AS DOUBLE) AS capacity_gb FROM ({AWS_DISK_CAPACITY_SQL})
+UNION ALL
+SELECT 'Azure', ResourceId, date_trunc('month', coalesce(try_strptime("Date", '%Y-%m-%d'), try_strptime("Date", '%m/%d/%Y'))::DATE)::DATE,
+       max(sizes.gb)
+FROM z JOIN sizes ON sizes.meter = z.MeterName
+WHERE lower(ResourceId) IN (SELECT lower(csi_volume_handle) FROM storage_usage WHERE csi_volume_handle <> '')
+GROUP BY 1, 2, 3
+"""
+
+ATTRIBUTE_VOLUME_COST_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+h AS (SELECT CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, csi_volume_handle AS resource_id, source, namespace,
+             persistentvolumeclaim, max(persistentvolumeclaim_capacity_bytes) / 1073741824 AS claim_gb
+      FROM storage_usage WHERE csi_volume_handle IS NOT NULL AND csi_volume_handle <> '' GROUP BY ALL),
+dc AS (SELECT usage_date, line_item_resource_id AS resource_id, sum(line_item_unblended_cost) AS cost FROM l
+       WHERE line_item_resource_id IN (SELECT resource_id FROM h) GROUP BY ALL),
+cap AS ({AWS_DISK_CAPACITY_SQL}),
+d AS (SELECT dc.*, cap.capacity_gb FROM dc JOIN cap ON cap.resource_id = dc.resource_id
+                                           AND cap.month = date_trunc('month', dc.usage_date)::DATE),
+c AS (SELECT h.*, d.cost, d.capacity_gb FROM h JOIN d USING (usage_date, resource_id)),
+pd AS (SELECT usage_date, resource_id, sum(claim_gb) AS claimed, any_value(cost) AS cost, any_value(capacity_gb) AS cap,
+              count(DISTINCT source) AS n FROM c GROUP BY ALL)
+SELECT usage_date, resource_id, source, namespace, persistentvolumeclaim, cost * claim_gb / capacity_gb AS unblended_cost FROM c
+UNION ALL
+SELECT pd.usage_date, pd.resource_id, s.source, 'Storage unattributed', NULL, cost * (cap - claimed) / cap / n
+FROM pd JOIN (SELECT DISTINCT usage_date, resource_id, source FROM c) s USING (usage_date, resource_id)
+"""

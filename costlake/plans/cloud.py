@@ -531,3 +531,40 @@ SELECT billing_account_id AS account_id, project_id, project_name, service_id, s
 FROM gcp_bill GROUP BY ALL
 """
 
+
+EC2_INSTANCE_SUMMARY_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+e AS (SELECT * FROM l WHERE line_item_product_code = 'AmazonEC2' AND product_product_family = 'Compute Instance'
+        AND line_item_resource_id IS NOT NULL AND line_item_resource_id <> ''
+        AND date_trunc('month', usage_date)::DATE = DATE '2026-11-01'),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_item_resource_id
+                                  ORDER BY line_item_usage_start_date DESC, identity_line_item_id DESC) AS rn FROM e) WHERE rn = 1),
+s AS (SELECT line_item_resource_id AS resource_id,
+        sum(CASE WHEN line_item_line_item_type = 'SavingsPlanNegation' THEN 0 ELSE line_item_usage_amount END) AS usage_hours,
+        sum(CASE WHEN line_item_line_item_type = 'SavingsPlanCoveredUsage' THEN 0 ELSE line_item_unblended_cost END) AS unblended_cost,
+        sum(CASE WHEN line_item_line_item_type = 'SavingsPlanCoveredUsage' THEN 0 ELSE line_item_blended_cost END) AS blended_cost,
+        sum(CASE WHEN starts_with(line_item_line_item_type, 'SavingsPlan') THEN savings_plan_savings_plan_effective_cost
+                 ELSE line_item_unblended_cost END) AS amortized_cost
+      FROM e GROUP BY 1)
+SELECT s.resource_id, last.line_item_usage_account_id AS account_id, last.product_instance_type AS instance_type,
+       last.product_vcpu AS vcpu, last.product_memory AS memory,
+       map_from_entries(list_filter([
+         {{'key': 'app', 'value': last.resource_tags_user_app}}, {{'key': 'environment', 'value': last.resource_tags_user_environment}},
+         {{'key': 'openshift_cluster', 'value': last.resource_tags_user_openshift_cluster}},
+         {{'key': 'openshift_node', 'value': last.resource_tags_user_openshift_node}},
+         {{'key': 'openshift_project', 'value': last.resource_tags_user_openshift_project}},
+         {{'key': 'team', 'value': last.resource_tags_user_team}}], lambda e: e.value IS NOT NULL AND e.value <> '')) AS tags,
+       s.usage_hours, s.unblended_cost, s.blended_cost, s.amortized_cost
+FROM s JOIN last ON last.line_item_resource_id = s.resource_id
+"""
+
+CURRENCY_CONVERTED_REPORT_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}), z AS ({AZURE_DISTINCT_ROWS_SQL}), g AS ({GCP_DISTINCT_ROWS_SQL}),
+u AS (SELECT 'AWS' AS provider, usage_date, line_item_currency_code AS currency, amortized_cost AS cost FROM l
+      UNION ALL SELECT 'Azure', usage_date, BillingCurrencyCode, CostInBillingCurrency FROM z
+      UNION ALL SELECT 'GCP', usage_date, currency, cost + credit_amount FROM g),
+t AS (SELECT exchange_rate AS target FROM exchange_rates WHERE currency_type = 'EUR')
+SELECT provider, usage_date,
+       sum(cost * coalesce((SELECT target FROM t), 1) / coalesce(r.exchange_rate, 1)) AS cost
+FROM u LEFT JOIN exchange_rates r ON r.currency_type = u.currency GROUP BY 1, 2
+"""

@@ -482,3 +482,14 @@ SELECT source, usage_date, node, node_role,
        mem - mr AS unallocated_memory_request_gb_hours, mem - me AS unallocated_memory_effective_gb_hours
 FROM j
 """
+
+VOLUME_USAGE_ROLLUP_SQL = f"""
+WITH s AS ({STORAGE_DAILY_SUMMARY_SQL}),
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY 1),
+x AS (SELECT c.cluster_id, s.* FROM s LEFT JOIN c USING (source)),
+u AS (SELECT cluster_id, usage_date, namespace, sum(usage_gb_months) AS usage_gb_months,
+             sum(request_gb_months) AS request_gb_months FROM x GROUP BY ALL),
+v AS (SELECT cluster_id, usage_date, namespace, persistentvolume, max(capacity_gb_months) AS c FROM x GROUP BY ALL),
+k AS (SELECT cluster_id, usage_date, namespace, sum(c) AS capacity_gb_months FROM v GROUP BY ALL)
+SELECT * FROM u JOIN k USING (cluster_id, usage_date, namespace)
+"""

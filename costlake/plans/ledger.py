@@ -507,3 +507,28 @@ j AS (SELECT s.source, mo.month, pl.price_list_id, pl.cost_model_id,
                                         AND pl.effective_end_date >= mo.month)
 SELECT source, month, price_list_id, cost_model_id FROM j WHERE rn = 1
 """
+
+FLATTEN_RATE_CARDS_SQL = """
+WITH r AS (SELECT price_list_id, currency, unnest(rates) AS r FROM price_lists),
+t AS (SELECT price_list_id, r.metric.name AS metric, r.cost_type, NULL::VARCHAR AS tag_key, NULL::VARCHAR AS tag_value,
+             r.tiered_rates[1].value AS rate, NULL::BOOLEAN AS is_default, currency FROM r WHERE len(r.tiered_rates) > 0),
+g AS (SELECT price_list_id, r.metric.name AS metric, r.cost_type, r.tag_rates.tag_key AS tag_key,
+             unnest(r.tag_rates.tag_values) AS tv, currency FROM r WHERE r.tag_rates IS NOT NULL),
+u AS (SELECT * FROM t UNION ALL
+      SELECT price_list_id, metric, cost_type, tag_key, tv.tag_value, tv.value, tv."default", currency FROM g)
+SELECT price_list_id, metric, cost_type, tag_key, tag_value, sum(rate) AS rate, bool_or(is_default) AS is_default,
+       any_value(currency) AS currency
+FROM u GROUP BY price_list_id, metric, cost_type, tag_key, tag_value
+"""
+
+ASSIGN_COST_CATEGORY_SQL = """
+WITH n AS (SELECT namespace, manifest_id FROM pod_usage UNION ALL SELECT namespace, manifest_id FROM storage_usage),
+c AS (SELECT n.namespace, list_sort(coalesce(list(DISTINCT m.cluster_id) FILTER (WHERE m.cluster_id IS NOT NULL), [])) AS clusters
+      FROM n LEFT JOIN manifests m USING (manifest_id) WHERE n.namespace IS NOT NULL GROUP BY 1),
+p AS (SELECT * FROM (VALUES (1, 'Platform', 'openshift-%'), (1, 'Platform', 'kube-%'), (1, 'Platform', 'openshift'),
+                            (2, 'Batch', '%-batch'), (3, 'Data', 'data-%'), (3, 'Data', '%-lake')) v(category_id, category_name, pattern)),
+best AS (SELECT namespace, max(category_id) AS category_id FROM c JOIN p ON c.namespace LIKE p.pattern GROUP BY 1)
+SELECT c.namespace, CAST(best.category_id AS INTEGER) AS category_id,
+       (SELECT any_value(category_name) FROM p WHERE p.category_id = best.category_id) AS category_name, clusters
+FROM c LEFT JOIN best USING (namespace)
+"""

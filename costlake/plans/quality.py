@@ -240,3 +240,29 @@ r AS (SELECT *, CASE WHEN contains(value, '<') OR contains(value, '>') OR contai
       FROM v WHERE value IS NOT NULL AND value <> '')
 SELECT table_name, field, value, reason, count(*) AS occurrences FROM r WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+from costlake.plans.attribution import MATCH_INFRASTRUCTURE_SQL  # noqa: E402
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL  # noqa: E402
+
+SOURCE_HEALTH_SQL = f"""
+WITH o AS (SELECT source, max(manifest_creation_datetime) AS last_seen, max(cluster_id) AS cluster_id
+           FROM manifests WHERE provider_type = 'OCP' GROUP BY 1),
+inf AS ({MATCH_INFRASTRUCTURE_SQL}),
+pl AS (SELECT DISTINCT unnest(source_uuids) AS s FROM price_lists)
+SELECT source, cluster_id, 'stale' AS issue, last_seen FROM o
+WHERE last_seen < TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 3 DAY
+UNION ALL
+SELECT source, cluster_id, 'no_cost_model', last_seen FROM o
+WHERE source NOT IN (SELECT cluster_source FROM inf) AND source NOT IN (SELECT s FROM pl)
+"""
+
+RECONCILE_DAILY_TOTALS_SQL = f"""
+WITH r AS (SELECT source, CAST(timezone('UTC', line_item_usage_start_date) AS DATE) AS usage_date,
+                  sum(line_item_unblended_cost) AS raw_total FROM aws_bill GROUP BY ALL),
+l AS ({AWS_LATEST_LINES_SQL}),
+s AS (SELECT source, usage_date, sum(line_item_unblended_cost) AS summary_total FROM l GROUP BY ALL)
+SELECT r.source, r.usage_date, raw_total, summary_total,
+       CASE WHEN summary_total IS NULL THEN 'missing' ELSE 'mismatch' END AS status
+FROM r LEFT JOIN s USING (source, usage_date)
+WHERE summary_total IS NULL OR abs(raw_total - summary_total) > 1
+"""

@@ -517,3 +517,19 @@ o AS (SELECT c.source, c.usage_date, c.namespace, c.persistentvolumeclaim, 'PVC'
              JOIN rt USING (price_list_id) LEFT JOIN inf USING (price_list_id))
 SELECT * FROM o WHERE cost <> 0
 """
+
+RATE_CLUSTER_HOURS_SQL = f"""
+WITH {POD_NODE_LEDGER_SQL.format(kept=KEPT_PODS_SQL)},
+{PRICE_LIST_CHOICE_SQL},
+ne AS (SELECT source, usage_date, node, sum(ce) AS nce, sum(me) AS nme FROM led GROUP BY ALL),
+o AS (SELECT led.source, led.usage_date, led.namespace, led.node, rt.cost_type,
+             CASE WHEN ch.distribution = 'memory' THEN CASE WHEN cluster_mem = 0 THEN NULL ELSE node_mem / cluster_mem END
+                  ELSE CASE WHEN cluster_cpu = 0 THEN NULL ELSE node_cpu / cluster_cpu END END
+             * hours_up * cluster_h
+             * CASE WHEN ch.distribution = 'memory' THEN CASE WHEN nme = 0 THEN NULL ELSE me / nme END
+                    ELSE CASE WHEN nce = 0 THEN NULL ELSE ce / nce END END AS cost
+      FROM led JOIN ne USING (source, usage_date, node)
+               JOIN ch ON ch.source = led.source AND ch.month = date_trunc('month', led.usage_date)::DATE
+               JOIN rt USING (price_list_id))
+SELECT * FROM o WHERE cost <> 0
+"""

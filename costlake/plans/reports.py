@@ -17,9 +17,9 @@ from costlake.functions.cloud import aws_amortized_cost
 from costlake.operators.deliveries import clean_pods, clean_report
 from costlake.plans.cloud import AWS_LATEST_LINES_SQL, aws_lines
 from costlake.plans.cluster import (
-    KEPT_PODS_SQL, SYNTHETIC_NAMESPACES, node_capacity_daily, pod_ledger, source_clusters,
+    KEPT_PODS_SQL, SYNTHETIC_NAMESPACES, kept_delivery_sql, node_capacity_daily, pod_ledger, source_clusters,
 )
-from costlake.plans.rating import rate_usage, usage_quantities
+from costlake.plans.rating import POD_NODE_LEDGER_SQL, PRICE_LIST_CHOICE_SQL, rate_usage, usage_quantities
 from costlake.sources.tables import Tables
 
 
@@ -802,3 +802,75 @@ SELECT v.org_unit_id, org_unit_name, org_unit_path, level, coalesce(sub_units, [
        coalesce(accounts, []) AS accounts, coalesce(aliases, []) AS aliases
 FROM v LEFT JOIN s USING (org_unit_id) LEFT JOIN ac USING (org_unit_id)
 """
+
+# GPU rows of the kept delivery per source-day, without copies.
+KEPT_GPU_SQL = f"""
+SELECT DISTINCT ON (g.source, g.manifest_id, g.interval_start, g.namespace, g.pod) g.*,
+       CAST(substr(g.interval_start, 1, 10) AS DATE) AS usage_date
+FROM gpu_usage g JOIN ({kept_delivery_sql('gpu_usage')}) k ON k.kept AND k.source = g.source AND k.manifest_id = g.manifest_id
+ AND k.usage_date = CAST(substr(g.interval_start, 1, 10) AS DATE)
+"""
+
+GPU_ROLLUP_SQL = f"""
+WITH g AS ({KEPT_GPU_SQL})
+SELECT source, usage_date, namespace, node, gpu_uuid, mig_instance_id,
+       max(CASE WHEN gpu_vendor_name IN ('nvidia_com_gpu', 'nvidia.com/gpu') THEN 'nvidia' ELSE lower(gpu_vendor_name) END) AS vendor,
+       max(replace(replace(gpu_model_name, '-', ' '), '_', ' ')) AS model,
+       max(CASE WHEN mig_profile IS NOT NULL AND (contains(gpu_model_name, 'A100') OR contains(gpu_model_name, 'H100')
+                     OR contains(gpu_model_name, 'A30')) THEN 'MIG' ELSE 'dedicated' END) AS mode,
+       CASE WHEN max(CASE WHEN mig_profile IS NOT NULL AND (contains(gpu_model_name, 'A100') OR contains(gpu_model_name, 'H100')
+                     OR contains(gpu_model_name, 'A30')) THEN 'MIG' ELSE 'dedicated' END) = 'MIG'
+            THEN TRY_CAST(regexp_extract(max(mig_profile), '(\\d+)gb', 1) AS INTEGER) * 1024 * 0.001048576
+            ELSE max(gpu_memory_capacity_mib) * 0.001048576 END AS memory_gb,
+       TRY_CAST(regexp_extract(max(mig_profile), '(\\d+)g\\.', 1) AS INTEGER) AS slices,
+       sum(gpu_pod_uptime) / 3600 AS uptime_hours
+FROM g GROUP BY source, usage_date, namespace, node, gpu_uuid, mig_instance_id
+"""
+
+GPU_REPORT_SQL = f"""
+WITH g AS ({KEPT_GPU_SQL}),
+x AS (SELECT date_trunc('month', usage_date)::DATE AS month,
+             CASE WHEN gpu_vendor_name IN ('nvidia_com_gpu', 'nvidia.com/gpu') THEN 'nvidia' ELSE lower(gpu_vendor_name) END AS vendor,
+             replace(replace(gpu_model_name, '-', ' '), '_', ' ') AS model, node, mig_profile, gpu_uuid,
+             gpu_memory_capacity_mib, gpu_pod_uptime FROM g),
+pg AS (SELECT month, vendor, model, node, mig_profile, gpu_uuid, max(gpu_memory_capacity_mib) AS mem, sum(gpu_pod_uptime) AS up
+       FROM x GROUP BY ALL)
+SELECT month, vendor, model, node, mig_profile, count(*) AS gpu_count, sum(mem) AS memory_mib, sum(up) / 3600 AS uptime_hours,
+       TRY_CAST(regexp_extract(mig_profile, '(\\d+)g\\.', 1) AS INTEGER) AS profile_compute,
+       TRY_CAST(regexp_extract(mig_profile, '(\\d+)gb', 1) AS INTEGER) AS profile_memory_gb
+FROM pg GROUP BY month, vendor, model, node, mig_profile
+"""
+
+EFFICIENCY_SCORE_SQL = f"""
+WITH {POD_NODE_LEDGER_SQL.format(kept=KEPT_PODS_SQL)},
+{PRICE_LIST_CHOICE_SQL},
+cost AS (SELECT led.source, led.usage_date, led.namespace, sum(cu * cpu_u + cr * cpu_r + ce * cpu_e) AS cpu_cost
+         FROM led JOIN ch ON ch.source = led.source AND ch.month = date_trunc('month', led.usage_date)::DATE
+                  JOIN rt USING (price_list_id) GROUP BY ALL),
+q AS (SELECT source, usage_date, namespace, sum(cu) AS u, sum(cr) AS r FROM led GROUP BY ALL),
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY 1),
+g AS (SELECT c.cluster_id, date_trunc('month', q.usage_date)::DATE AS month, q.namespace, sum(u) AS usage_core_hours,
+             sum(r) AS request_core_hours, coalesce(sum(cost.cpu_cost), 0) AS cpu_cost
+      FROM q LEFT JOIN cost USING (source, usage_date, namespace) LEFT JOIN c USING (source) GROUP BY ALL)
+SELECT cluster_id, month, namespace, usage_core_hours, request_core_hours, cpu_cost,
+       CASE WHEN coalesce(request_core_hours, 0) = 0 THEN 0
+            ELSE CAST(round(usage_core_hours / request_core_hours * 100) AS INTEGER) END AS score,
+       CASE WHEN coalesce(request_core_hours, 0) = 0 THEN 0
+            ELSE greatest(cpu_cost * (1 - usage_core_hours / request_core_hours), 0) END AS wasted_cost
+FROM g
+"""
+
+PROJECT_COST_REPORT_SQL = f"""
+WITH {POD_NODE_LEDGER_SQL.format(kept=KEPT_PODS_SQL)},
+{PRICE_LIST_CHOICE_SQL},
+m AS (SELECT * FROM led WHERE usage_date BETWEEN DATE '2026-12-01' AND DATE '2026-12-20'),
+rated AS (SELECT m.usage_date, m.namespace,
+                 cu * cpu_u + cr * cpu_r + ce * cpu_e + mu * mem_u + mr * mem_r + me * mem_e AS cost
+          FROM m JOIN ch ON ch.source = m.source AND ch.month = date_trunc('month', m.usage_date)::DATE JOIN rt USING (price_list_id)),
+u AS (SELECT usage_date, namespace, cost, 0.0 AS cu, 0.0 AS cr FROM rated
+      UNION ALL SELECT usage_date, namespace, 0.0, cu, cr FROM m),
+n AS (SELECT usage_date, CASE WHEN namespace IS NULL OR namespace = '' THEN 'No-project' ELSE namespace END AS namespace,
+             sum(cost) AS cost, sum(cu) AS cpu_usage_core_hours, sum(cr) AS cpu_request_core_hours FROM u GROUP BY ALL)
+SELECT * FROM n
+UNION ALL SELECT usage_date, '__total__', sum(cost), sum(cpu_usage_core_hours), sum(cpu_request_core_hours) FROM n GROUP BY 1
+"""

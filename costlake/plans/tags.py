@@ -151,3 +151,22 @@ def remap_child_tags_job(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_gpu_mig_job(spark: SparkSession, root: str) -> DataFrame:
     return enrich_gpu_mig(Tables(spark, root).gpu_usage)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+ENRICH_GPU_MIG_SQL = """
+WITH d AS (SELECT DISTINCT gpu_vendor_name, gpu_model_name, mig_profile, mig_strategy FROM gpu_usage),
+x AS (SELECT *, CASE WHEN contains(gpu_model_name, 'A100') OR contains(gpu_model_name, 'H100') THEN 7
+                     WHEN contains(gpu_model_name, 'A30') THEN 4 END AS ms FROM d)
+SELECT gpu_vendor_name, gpu_model_name, mig_profile AS mig_profile_in, mig_strategy,
+       CASE WHEN gpu_vendor_name IN ('nvidia_com_gpu', 'nvidia.com/gpu') THEN 'nvidia' ELSE lower(gpu_vendor_name) END AS vendor,
+       replace(replace(gpu_model_name, '-', ' '), '_', ' ') AS model,
+       CASE WHEN mig_profile IS NOT NULL AND ms IS NOT NULL THEN mig_profile END AS mig_profile,
+       CAST(ms AS INTEGER) AS max_slices,
+       CASE WHEN mig_profile IS NOT NULL AND ms IS NOT NULL THEN TRY_CAST(regexp_extract(mig_profile, '(\\d+)g\\.', 1) AS INTEGER) END AS slice_count,
+       CASE WHEN mig_profile IS NOT NULL AND ms IS NOT NULL THEN TRY_CAST(regexp_extract(mig_profile, '(\\d+)gb', 1) AS BIGINT) * 1024 END AS mig_memory_mib,
+       CASE WHEN mig_profile IS NOT NULL AND ms IS NOT NULL AND TRY_CAST(regexp_extract(mig_profile, '(\\d+)g\\.', 1) AS INTEGER) IS NOT NULL
+            THEN TRY_CAST(regexp_extract(mig_profile, '(\\d+)g\\.', 1) AS DOUBLE) / ms ELSE 1.0 END AS slice_fraction
+FROM x
+"""
