@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from costlake.functions.cloud import azure_vm_name
 from costlake.operators.deliveries import clean_pods, with_usage_date
 from costlake.operators.matching import containment_pairs
-from costlake.plans.cloud import AWS_LATEST_LINES_SQL, aws_lines, azure_lines, gcp_lines, infer_disk_capacity
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL, AWS_TAGS_MAP_SQL, aws_lines, azure_lines, gcp_lines, infer_disk_capacity
 from costlake.plans.cluster import (
-    GIB, KEPT_PODS_SQL, UNALLOCATED_CAPACITY_SQL, node_capacity_daily, node_roles, pod_ledger, source_clusters,
+    GIB, KEPT_PODS_SQL, UNALLOCATED_CAPACITY_SQL, labels_sql, node_capacity_daily, node_roles, pod_ledger, source_clusters,
 )
 from costlake.plans.rating import with_price_list
 from costlake.sources.tables import Tables
@@ -419,3 +419,41 @@ UNION ALL
 SELECT pd.usage_date, pd.resource_id, s.source, 'Storage unattributed', NULL, cost * (cap - claimed) / cap / n
 FROM pd JOIN (SELECT DISTINCT usage_date, resource_id, source FROM c) s USING (usage_date, resource_id)
 """
+
+MATCH_CLOUD_TAGS_SQL = f"""
+WITH a AS (SELECT DISTINCT CAST(timezone('UTC', line_item_usage_start_date) AS DATE) AS usage_date, lower(e.key) AS key,
+                  lower(e.value) AS value
+           FROM (SELECT line_item_usage_start_date, unnest(map_entries({AWS_TAGS_MAP_SQL})) AS e FROM aws_bill)),
+p AS (SELECT DISTINCT CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, lower(e.key) AS key, lower(e.value) AS value
+      FROM (SELECT interval_start, unnest(map_entries({labels_sql('pod_labels')})) AS e FROM pod_usage)),
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY 1),
+present AS (SELECT DISTINCT CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, namespace, node, c.cluster_id
+            FROM pod_usage LEFT JOIN c USING (source)),
+known AS (SELECT usage_date, 'openshift_project' AS key, lower(namespace) AS value FROM present
+          UNION SELECT usage_date, 'openshift_node', lower(node) FROM present
+          UNION SELECT usage_date, 'openshift_cluster', lower(cluster_id) FROM present)
+SELECT usage_date, key, value, false AS special FROM a
+WHERE key IN ('app', 'environment', 'env', 'team') AND (usage_date, key, value) IN (SELECT usage_date, key, value FROM p)
+UNION ALL
+SELECT usage_date, key, value, true FROM a
+WHERE key IN ('openshift_cluster', 'openshift_node', 'openshift_project')
+  AND (usage_date, key, value) IN (SELECT usage_date, key, value FROM known WHERE value IS NOT NULL)
+"""
+
+ATTRIBUTE_TAGGED_COST_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+n AS (SELECT DISTINCT resource_id FROM pod_usage WHERE resource_id IS NOT NULL AND resource_id <> '' AND node IS NOT NULL AND node <> ''),
+h AS (SELECT DISTINCT csi_volume_handle AS h FROM storage_usage WHERE csi_volume_handle IS NOT NULL),
+free AS (SELECT * FROM l WHERE NOT EXISTS (SELECT 1 FROM n WHERE l.line_item_resource_id <> '' AND contains(l.line_item_resource_id, n.resource_id))
+                           AND NOT EXISTS (SELECT 1 FROM h WHERE h.h = l.line_item_resource_id)),
+c AS (SELECT source, max(cluster_id) AS cluster_id FROM manifests WHERE cluster_id IS NOT NULL GROUP BY 1),
+present AS (SELECT DISTINCT CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, c.cluster_id, namespace, node
+            FROM pod_usage LEFT JOIN c USING (source)),
+m AS (SELECT DISTINCT f.identity_line_item_id, f.line_item_unblended_cost AS cost, f.usage_date, p.cluster_id, p.namespace
+      FROM free f JOIN present p ON p.usage_date = f.usage_date
+       AND (lower(f.resource_tags_user_openshift_project) = lower(p.namespace)
+            OR lower(f.resource_tags_user_openshift_node) = lower(p.node)
+            OR lower(f.resource_tags_user_openshift_cluster) = lower(p.cluster_id))),
+k AS (SELECT *, count(*) OVER (PARTITION BY identity_line_item_id) AS n FROM m)
+SELECT usage_date, cluster_id, namespace, sum(cost / n) AS unblended_cost, count(*) AS lines FROM k GROUP BY ALL
+"""

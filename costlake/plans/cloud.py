@@ -568,3 +568,44 @@ SELECT provider, usage_date,
        sum(cost * coalesce((SELECT target FROM t), 1) / coalesce(r.exchange_rate, 1)) AS cost
 FROM u LEFT JOIN exchange_rates r ON r.currency_type = u.currency GROUP BY 1, 2
 """
+
+# Map of the non-empty AWS user-tag columns.
+AWS_TAGS_MAP_SQL = """map_from_entries(list_filter([
+  {'key': 'app', 'value': resource_tags_user_app}, {'key': 'environment', 'value': resource_tags_user_environment},
+  {'key': 'openshift_cluster', 'value': resource_tags_user_openshift_cluster},
+  {'key': 'openshift_node', 'value': resource_tags_user_openshift_node},
+  {'key': 'openshift_project', 'value': resource_tags_user_openshift_project},
+  {'key': 'team', 'value': resource_tags_user_team}], lambda e: e.value IS NOT NULL AND e.value <> ''))"""
+
+AWS_DAILY_SUMMARY_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL})
+SELECT usage_date, line_item_usage_account_id AS usage_account_id,
+       CASE WHEN bill_billing_entity = 'AWS Marketplace' THEN product_product_name ELSE line_item_product_code END AS service,
+       product_region AS region, product_instance_type AS instance_type, pricing_unit AS unit, {AWS_TAGS_MAP_SQL} AS tags,
+       sum(CASE WHEN line_item_line_item_type = 'SavingsPlanNegation' THEN 0 ELSE line_item_usage_amount END) AS usage_amount,
+       sum(line_item_unblended_cost) AS unblended_cost, sum(line_item_blended_cost) AS blended_cost,
+       sum(savings_plan_savings_plan_effective_cost) AS savingsplan_effective_cost,
+       sum(CASE WHEN line_item_line_item_type IN ('SavingsPlanCoveredUsage', 'SavingsPlanRecurringFee', 'SavingsPlanNegation',
+                                                  'SavingsPlanUpfrontFee')
+                THEN savings_plan_savings_plan_effective_cost ELSE line_item_unblended_cost END) AS amortized_cost,
+       sum(line_item_unblended_cost) * 0.1 AS markup_cost,
+       count(DISTINCT line_item_resource_id) FILTER (WHERE line_item_resource_id <> '') AS resource_count
+FROM l GROUP BY ALL
+"""
+
+
+def _kv_map_sql(expr: str) -> str:
+    """DuckDB: GCP key/value JSON array text -> map, last value of a repeated key, bad text -> empty."""
+    arr = f"CASE WHEN json_valid({expr}) THEN TRY_CAST(from_json({expr}, '[{{\"key\":\"VARCHAR\",\"value\":\"VARCHAR\"}}]') AS STRUCT(key VARCHAR, value VARCHAR)[]) END"
+    last = f"list_filter({arr}, lambda e, i: NOT list_contains(list_transform(list_slice({arr}, i + 1, len({arr})), lambda x: x.key), e.key))"
+    return f"coalesce(map_from_entries({last}), MAP {{}}::MAP(VARCHAR, VARCHAR))"
+
+
+GCP_DAILY_SUMMARY_SQL = f"""
+WITH g AS ({GCP_DISTINCT_ROWS_SQL})
+SELECT usage_date, billing_account_id AS account_id, project_id, service_id, sku_id, location_region AS region, invoice_month,
+       {_kv_map_sql('system_labels')}['compute.googleapis.com/machine_spec'] AS instance_type, usage_pricing_unit AS unit,
+       {_kv_map_sql('labels')} AS labels, sum(usage_amount_in_pricing_units) AS usage_amount, sum(cost) AS unblended_cost,
+       sum(credit_amount) AS credit_amount, sum(cost) * 0.1 AS markup_cost
+FROM g GROUP BY ALL
+"""

@@ -234,7 +234,12 @@ def cluster_topology(pods: DataFrame, node_labels: DataFrame, storage: DataFrame
     role = F.coalesce(F.col("_reported"),
                       F.when(F.col("_lr") == 2, F.lit("master")).when(F.col("_lr") == 1, F.lit("infra")),
                       F.when(F.col("_apiserver"), F.lit("master")), F.lit("worker"))
-    nodes = (all_nodes.join(facts, keys, "left").join(lab, keys, "left")
+    def null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
+        # A NULL cluster (rows of an unknown delivery) is a group of its own.
+        r = right.withColumnRenamed("cluster_id", "_c").withColumnRenamed("node", "_n")
+        cond = left["cluster_id"].eqNullSafe(r["_c"]) & (left["node"] == r["_n"])
+        return left.join(r, cond, "left").drop("_c", "_n")
+    nodes = (null_safe(null_safe(all_nodes, facts), lab)
              .select("cluster_id", F.lit("node").alias("kind"), F.col("node").alias("name"), role.alias("role"),
                      "cores", "arch"))
     nulls = [F.lit(None).cast("string").alias("role"), F.lit(None).cast("double").alias("cores"),
@@ -493,3 +498,89 @@ v AS (SELECT cluster_id, usage_date, namespace, persistentvolume, max(capacity_g
 k AS (SELECT cluster_id, usage_date, namespace, sum(c) AS capacity_gb_months FROM v GROUP BY ALL)
 SELECT * FROM u JOIN k USING (cluster_id, usage_date, namespace)
 """
+
+
+def labels_sql(expr: str) -> str:
+    """DuckDB expression parsing a cluster label text into a map: pieces with exactly one ':',
+    one leading 'label_' off the key, the last value of a repeated key, empty map for NULL or ''."""
+    pieces = f"list_filter(string_split(coalesce({expr}, ''), '|'), lambda p: len(string_split(p, ':')) = 2)"
+    entries = (f"list_transform({pieces}, lambda p: {{'key': regexp_replace(string_split(p, ':')[1], '^label_', ''), "
+               f"'value': string_split(p, ':')[2]}})")
+    last = (f"list_filter({entries}, lambda e, i: NOT list_contains(list_transform(list_slice({entries}, i + 1, "
+            f"len({entries})), lambda x: x.key), e.key))")
+    return f"coalesce(map_from_entries({last}), MAP {{}}::MAP(VARCHAR, VARCHAR))"
+
+
+PARSE_CLUSTER_LABELS_SQL = f"""
+SELECT pod_labels, {labels_sql('pod_labels')} AS labels, CAST(len(map_keys({labels_sql('pod_labels')})) AS INTEGER) AS entry_count,
+       CAST(len(string_split(pod_labels, '|')) - len(list_filter(string_split(pod_labels, '|'),
+            lambda p: len(string_split(p, ':')) = 2)) AS INTEGER) AS bad_pieces,
+       count(*) AS rows
+FROM pod_usage WHERE pod_labels IS NOT NULL AND pod_labels <> '' GROUP BY pod_labels
+"""
+
+
+def _kept_rows_sql(table: str, keys: str) -> str:
+    return f"""
+SELECT DISTINCT ON ({keys}) r.*, CAST(substr(r.interval_start, 1, 10) AS DATE) AS usage_date
+FROM {table} r JOIN ({kept_delivery_sql(table)}) k ON k.kept AND k.source = r.source AND k.manifest_id = r.manifest_id
+ AND k.usage_date = CAST(substr(r.interval_start, 1, 10) AS DATE)
+"""
+
+
+POD_DAILY_SUMMARY_SQL = f"""
+WITH p AS ({KEPT_PODS_SQL}),
+nl AS (SELECT source, interval_start, node, arg_max(node_labels, manifest_id) AS t
+       FROM ({_kept_rows_sql('node_labels', 'r.source, r.manifest_id, r.interval_start, r.node')}) GROUP BY ALL),
+ns AS (SELECT source, interval_start, namespace, arg_max(namespace_labels, manifest_id) AS t
+       FROM ({_kept_rows_sql('namespace_labels', 'r.source, r.manifest_id, r.interval_start, r.namespace')}) GROUP BY ALL),
+h AS (SELECT p.*, map_concat({labels_sql('nl.t')}, {labels_sql('ns.t')}, {labels_sql('p.pod_labels')}) AS labels
+      FROM p LEFT JOIN nl USING (source, interval_start, node) LEFT JOIN ns USING (source, interval_start, namespace)),
+d AS (SELECT source, usage_date, namespace, node, labels,
+             sum(pod_usage_cpu_core_seconds) / 3600 AS cpu_usage_core_hours,
+             sum(pod_request_cpu_core_seconds) / 3600 AS cpu_request_core_hours,
+             sum(greatest(pod_usage_cpu_core_seconds, pod_request_cpu_core_seconds)) / 3600 AS cpu_effective_core_hours,
+             sum(pod_usage_memory_byte_seconds) / 3600 / 1073741824 AS memory_usage_gb_hours,
+             sum(pod_request_memory_byte_seconds) / 3600 / 1073741824 AS memory_request_gb_hours,
+             sum(greatest(pod_usage_memory_byte_seconds, pod_request_memory_byte_seconds)) / 3600 / 1073741824 AS memory_effective_gb_hours
+      FROM h GROUP BY ALL),
+cap AS ({NODE_CAPACITY_DAILY_SQL})
+SELECT d.source, d.usage_date, d.namespace, d.node, d.labels, 'Pod' AS data_source, cpu_usage_core_hours, cpu_request_core_hours,
+       cpu_effective_core_hours, memory_usage_gb_hours, memory_request_gb_hours, memory_effective_gb_hours,
+       cap.node_cpu_core_hours AS node_capacity_cpu_core_hours, cap.cluster_cpu_core_hours AS cluster_capacity_cpu_core_hours
+FROM d LEFT JOIN cap USING (source, usage_date, node)
+"""
+
+INHERIT_LABELS_SQL = f"""
+WITH p AS (SELECT source, interval_start, namespace, pod, arg_max(node, manifest_id) AS node, arg_max(pod_labels, manifest_id) AS t
+           FROM pod_usage GROUP BY ALL),
+nl AS (SELECT source, interval_start, node, arg_max(node_labels, manifest_id) AS t FROM node_labels GROUP BY ALL),
+ns AS (SELECT source, interval_start, namespace, arg_max(namespace_labels, manifest_id) AS t FROM namespace_labels GROUP BY ALL)
+SELECT p.source, p.interval_start, p.namespace, p.pod,
+       map_concat({labels_sql('nl.t')}, {labels_sql('ns.t')}, {labels_sql('p.t')}) AS merged
+FROM p LEFT JOIN nl USING (source, interval_start, node) LEFT JOIN ns USING (source, interval_start, namespace)
+"""
+
+CLUSTER_TOPOLOGY_SQL = f"""
+WITH c AS (SELECT manifest_id, cluster_id FROM manifests),
+p AS (SELECT c.cluster_id, pu.* FROM pod_usage pu LEFT JOIN c USING (manifest_id)),
+l AS (SELECT c.cluster_id, nl.* FROM node_labels nl LEFT JOIN c USING (manifest_id)),
+s AS (SELECT c.cluster_id, su.* FROM storage_usage su LEFT JOIN c USING (manifest_id)),
+nodes AS (SELECT DISTINCT cluster_id, node FROM p WHERE node IS NOT NULL AND node <> ''
+          UNION SELECT DISTINCT cluster_id, node FROM l WHERE node IS NOT NULL AND node <> ''),
+pf AS (SELECT cluster_id, node, max(node_role) AS reported, bool_or(namespace = 'openshift-kube-apiserver') AS api,
+              max(node_capacity_cpu_cores) AS cores FROM p WHERE node <> '' GROUP BY ALL),
+lf AS (SELECT cluster_id, node,
+              bool_or(map_contains({labels_sql('node_labels')}, 'node_role_kubernetes_io_master')) AS lm,
+              bool_or(map_contains({labels_sql('node_labels')}, 'node_role_kubernetes_io_infra')) AS li,
+              max({labels_sql('node_labels')}['kubernetes_io_arch']) AS arch
+       FROM l WHERE node <> '' GROUP BY ALL)
+SELECT nodes.cluster_id, 'node' AS kind, nodes.node AS name,
+       coalesce(reported, CASE WHEN lm THEN 'master' WHEN li THEN 'infra' END, CASE WHEN api THEN 'master' END, 'worker') AS role,
+       cores, arch
+FROM nodes LEFT JOIN pf ON pf.cluster_id IS NOT DISTINCT FROM nodes.cluster_id AND pf.node = nodes.node
+           LEFT JOIN lf ON lf.cluster_id IS NOT DISTINCT FROM nodes.cluster_id AND lf.node = nodes.node
+UNION ALL SELECT DISTINCT cluster_id, 'volume', persistentvolume, NULL, NULL::DOUBLE, NULL FROM s WHERE persistentvolume IS NOT NULL
+UNION ALL SELECT DISTINCT cluster_id, 'project', namespace, NULL, NULL::DOUBLE, NULL FROM
+  (SELECT cluster_id, namespace FROM p UNION SELECT cluster_id, namespace FROM s) WHERE namespace IS NOT NULL
+"""

@@ -170,3 +170,52 @@ SELECT gpu_vendor_name, gpu_model_name, mig_profile AS mig_profile_in, mig_strat
             THEN TRY_CAST(regexp_extract(mig_profile, '(\\d+)g\\.', 1) AS DOUBLE) / ms ELSE 1.0 END AS slice_fraction
 FROM x
 """
+
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL, AWS_TAGS_MAP_SQL, _kv_map_sql  # noqa: E402
+from costlake.plans.cluster import labels_sql  # noqa: E402
+
+TAG_CATALOG_SQL = f"""
+WITH a AS (SELECT 'AWS' AS scope, date_trunc('month', CAST(timezone('UTC', line_item_usage_start_date) AS DATE))::DATE AS month,
+                  line_item_usage_account_id AS owner, unnest(map_entries({AWS_TAGS_MAP_SQL})) AS e FROM aws_bill),
+o AS (SELECT 'OCP' AS scope, date_trunc('month', CAST(substr(interval_start, 1, 10) AS DATE))::DATE AS month, namespace AS owner,
+             unnest(map_entries({labels_sql('pod_labels')})) AS e FROM pod_usage),
+u AS (SELECT * FROM a UNION ALL SELECT * FROM o)
+SELECT scope, month, e.key AS key, e.value AS value, list_sort(list(DISTINCT owner) FILTER (WHERE owner IS NOT NULL)) AS owners
+FROM u GROUP BY scope, month, e.key, e.value
+"""
+
+TAG_VALUES_LISTING_SQL = f"""
+WITH p AS (SELECT unnest(map_entries({labels_sql('pod_labels')})) AS e FROM pod_usage
+           WHERE CAST(substr(interval_start, 1, 10) AS DATE) BETWEEN DATE '2026-12-01' AND DATE '2026-12-20'),
+k AS (SELECT CASE WHEN e.key = 'team' THEN 'owner' ELSE e.key END AS key, e.value AS value FROM p)
+SELECT key, list_sort(list(DISTINCT value)) AS "values", CAST(count(DISTINCT value) AS INTEGER) AS count
+FROM k WHERE contains(lower(key), 'e') GROUP BY key
+"""
+
+REMAP_CHILD_TAGS_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL})
+SELECT usage_date, line_item_usage_account_id AS account_id, nullif(line_item_resource_id, '') AS resource_id,
+       map_from_entries(list_filter([
+         {{'key': 'app', 'value': resource_tags_user_app}}, {{'key': 'env', 'value': resource_tags_user_environment}},
+         {{'key': 'openshift_cluster', 'value': resource_tags_user_openshift_cluster}},
+         {{'key': 'openshift_node', 'value': resource_tags_user_openshift_node}},
+         {{'key': 'project', 'value': resource_tags_user_openshift_project}},
+         {{'key': 'owner', 'value': resource_tags_user_team}}], lambda e: e.value IS NOT NULL AND e.value <> '')) AS tags_out,
+       sum(line_item_unblended_cost) AS unblended_cost
+FROM l GROUP BY ALL
+"""
+
+DISCOVER_TAG_KEYS_SQL = f"""
+WITH a AS (SELECT DISTINCT 'AWS' AS provider, unnest(map_keys({AWS_TAGS_MAP_SQL})) AS key FROM aws_bill),
+ac AS (SELECT DISTINCT 'AWS_category', 'cost_center' FROM aws_bill WHERE cost_category_cost_center <> ''),
+zt AS (SELECT CASE WHEN trim(coalesce(Tags, '')) = '' THEN '{{}}' WHEN starts_with(trim(Tags), '{{') THEN trim(Tags)
+                   ELSE '{{' || trim(Tags) || '}}' END AS j FROM azure_bill),
+z AS (SELECT DISTINCT 'Azure', unnest(json_keys(j)) FROM zt WHERE json_valid(j) AND json_type(j) = 'OBJECT'),
+g AS (SELECT DISTINCT 'GCP', unnest(map_keys({_kv_map_sql('labels')})) FROM gcp_bill),
+o AS (SELECT DISTINCT 'OCP', unnest(map_keys({labels_sql('pod_labels')})) FROM pod_usage
+      UNION SELECT DISTINCT 'OCP', unnest(map_keys({labels_sql('persistentvolume_labels')})) FROM storage_usage
+      UNION SELECT DISTINCT 'OCP', unnest(map_keys({labels_sql('persistentvolumeclaim_labels')})) FROM storage_usage),
+k AS (SELECT * FROM a UNION SELECT * FROM ac UNION SELECT * FROM z UNION SELECT * FROM g UNION SELECT * FROM o),
+r AS (SELECT provider, key, row_number() OVER (ORDER BY provider, key) AS rn FROM k WHERE provider IN ('AWS', 'Azure'))
+SELECT k.provider, k.key, coalesce(r.rn <= 200, false) AS enabled FROM k LEFT JOIN r USING (provider, key)
+"""
