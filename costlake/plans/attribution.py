@@ -102,10 +102,13 @@ def network_rollup(net: DataFrame, manifests: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- compute
 
-def attribute_node_cost(lines: DataFrame, pods: DataFrame, node_labels: DataFrame, manifests: DataFrame) -> DataFrame:
+def attribute_node_cost(lines: DataFrame, pods: DataFrame, node_labels: DataFrame, manifests: DataFrame,
+                        clean: DataFrame | None = None) -> DataFrame:
     """Node compute cost split over namespaces by effective CPU ÷ node capacity; the idle
-    remainder goes to Platform unallocated (master, infra) or Worker unallocated."""
-    p = clean_pods(pods, manifests)
+    remainder goes to Platform unallocated (master, infra) or Worker unallocated.
+
+    ``clean`` may pass already cleaned pod rows shared with other steps."""
+    p = clean if clean is not None else clean_pods(pods, manifests)
     cap = node_capacity_daily(p)
     led = pod_ledger(p)
     compute = (lines.filter(~F.coalesce(F.col("product_product_family").isin("Data Transfer", "Storage"), F.lit(False)))

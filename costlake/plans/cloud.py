@@ -609,3 +609,56 @@ SELECT usage_date, billing_account_id AS account_id, project_id, service_id, sku
        sum(credit_amount) AS credit_amount, sum(cost) * 0.1 AS markup_cost
 FROM g GROUP BY ALL
 """
+
+
+def _azure_tags_sql(expr: str) -> str:
+    wrapped = (f"CASE WHEN trim(coalesce({expr}, '')) = '' THEN '{{}}' WHEN starts_with(trim({expr}), '{{') "
+               f"THEN trim({expr}) ELSE '{{' || trim({expr}) || '}}' END")
+    return f"coalesce(TRY_CAST(TRY_CAST({wrapped} AS JSON) AS MAP(VARCHAR, VARCHAR)), MAP {{}}::MAP(VARCHAR, VARCHAR))"
+
+
+_AZURE_SERVICE_TYPE = "CASE WHEN json_valid(AdditionalInfo) THEN json_extract_string(AdditionalInfo, '$.ServiceType') END"
+
+AZURE_DAILY_SUMMARY_SQL = f"""
+WITH z AS ({AZURE_DISTINCT_ROWS_SQL}),
+x AS (SELECT *, {_azure_tags_sql('Tags')} AS tag_map, {_AZURE_SERVICE_TYPE} AS instance_type,
+             CASE WHEN UnitOfMeasure = '10 Hours' THEN Quantity * 10
+                  WHEN UnitOfMeasure = '100 Hours' AND MeterCategory <> 'Virtual Machines' THEN Quantity * 100
+                  ELSE Quantity END AS q,
+             CASE WHEN UnitOfMeasure IN ('10 Hours', '100 Hours', '1 Hour') THEN 'Hrs' WHEN UnitOfMeasure = '1 GB/Month' THEN 'GB-Mo'
+                  WHEN starts_with(UnitOfMeasure, '1 ') THEN substr(UnitOfMeasure, 3) ELSE UnitOfMeasure END AS unit
+      FROM z)
+SELECT usage_date, SubscriptionId AS subscription_id, MeterCategory AS service_name, ResourceLocation AS resource_location,
+       instance_type, unit AS unit_of_measure, BillingCurrencyCode AS currency, tag_map AS tags, sum(q) AS usage_quantity,
+       sum(CostInBillingCurrency) AS pretax_cost, sum(CostInBillingCurrency) * 0.1 AS markup_cost,
+       count(DISTINCT ResourceId) FILTER (WHERE instance_type IS NOT NULL) AS instance_count
+FROM x GROUP BY ALL
+"""
+
+INGEST_AZURE_BILL_SQL = f"""
+WITH z AS (SELECT * EXCLUDE (manifest_id), max(manifest_id) AS manifest_id FROM azure_bill GROUP BY ALL)
+SELECT source, manifest_id, coalesce(try_strptime("Date", '%Y-%m-%d'), try_strptime("Date", '%m/%d/%Y'))::DATE AS usage_date,
+       SubscriptionId AS subscription_id, ResourceId AS resource_id, MeterCategory AS meter_category, MeterName AS meter_name,
+       UnitOfMeasure AS unit_of_measure, Quantity AS quantity, CostInBillingCurrency AS cost, BillingCurrencyCode AS currency,
+       {_AZURE_SERVICE_TYPE} AS instance_type, {_azure_tags_sql('Tags')} AS tags
+FROM z
+"""
+
+INGEST_GCP_BILL_SQL = f"""
+WITH g AS ({GCP_DISTINCT_ROWS_SQL})
+SELECT source, usage_date, invoice_month, billing_account_id, project_id, service_description, sku_description, resource_name,
+       usage_amount_in_pricing_units, cost, credit_amount,
+       {_kv_map_sql('system_labels')}['compute.googleapis.com/machine_spec'] AS instance_type, {_kv_map_sql('labels')} AS labels
+FROM g
+"""
+
+INGEST_AWS_BILL_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL})
+SELECT identity_line_item_id, source, manifest_id, usage_date, line_item_usage_account_id, line_item_line_item_type,
+       line_item_product_code, nullif(line_item_resource_id, '') AS line_item_resource_id, product_instance_type,
+       line_item_usage_amount, line_item_unblended_cost, line_item_blended_cost, savings_plan_savings_plan_effective_cost,
+       {AWS_TAGS_MAP_SQL} AS tags,
+       map_from_entries(list_filter([{{'key': 'cost_center', 'value': cost_category_cost_center}}],
+                                    lambda e: e.value IS NOT NULL AND e.value <> '')) AS cost_category
+FROM l
+"""

@@ -93,3 +93,40 @@ def ingest_cluster_usage_job(spark: SparkSession, root: str) -> DataFrame:
 def ingest_storage_usage_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ingest_storage_usage(t.storage_usage, t.pod_usage, t.manifests)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
+
+from costlake.plans.cluster import KEPT_PODS_SQL, kept_delivery_sql, labels_sql  # noqa: E402
+
+INGEST_CLUSTER_USAGE_SQL = f"""
+WITH p AS ({KEPT_PODS_SQL})
+SELECT source, m.cluster_id, strptime(substr(interval_start, 1, 19), '%Y-%m-%d %H:%M:%S') AS usage_start, namespace, pod, node,
+       resource_id, {labels_sql('pod_labels')} AS pod_labels,
+       pod_usage_cpu_core_seconds AS cpu_usage_core_seconds, pod_request_cpu_core_seconds AS cpu_request_core_seconds,
+       greatest(pod_usage_cpu_core_seconds, pod_request_cpu_core_seconds) AS cpu_effective_core_seconds,
+       pod_usage_memory_byte_seconds AS memory_usage_byte_seconds, pod_request_memory_byte_seconds AS memory_request_byte_seconds,
+       greatest(pod_usage_memory_byte_seconds, pod_request_memory_byte_seconds) AS memory_effective_byte_seconds,
+       node_capacity_cpu_cores, node_capacity_memory_bytes
+FROM p LEFT JOIN (SELECT manifest_id, cluster_id FROM manifests) m USING (manifest_id)
+"""
+
+INGEST_STORAGE_USAGE_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT ON (su.source, su.manifest_id, su.interval_start, su.namespace, su.persistentvolumeclaim, su.pod) su.*
+  FROM storage_usage su JOIN ({kept_delivery_sql('storage_usage')}) k ON k.kept AND k.source = su.source
+   AND k.manifest_id = su.manifest_id AND k.usage_date = CAST(substr(su.interval_start, 1, 10) AS DATE)
+  WHERE NOT coalesce(persistentvolumeclaim_capacity_bytes > 1e18, false)
+    AND NOT coalesce(persistentvolumeclaim_capacity_byte_seconds > 1e18, false)
+    AND NOT coalesce(volume_request_storage_byte_seconds > 1e18, false)
+    AND NOT coalesce(persistentvolumeclaim_usage_byte_seconds > 1e18, false)),
+pn AS (SELECT source, interval_start, namespace, pod, max(node) AS pod_node FROM pod_usage
+       WHERE node IS NOT NULL AND node <> '' GROUP BY ALL)
+SELECT s.source, strptime(substr(s.interval_start, 1, 19), '%Y-%m-%d %H:%M:%S') AS usage_start, s.namespace, s.pod,
+       persistentvolumeclaim, persistentvolume, storageclass,
+       CASE WHEN s.node IS NOT NULL AND s.node <> '' THEN s.node ELSE pn.pod_node END AS node, csi_volume_handle,
+       map_concat({labels_sql('persistentvolume_labels')}, {labels_sql('persistentvolumeclaim_labels')}) AS volume_labels,
+       persistentvolumeclaim_capacity_bytes AS capacity_bytes, persistentvolumeclaim_capacity_byte_seconds AS capacity_byte_seconds,
+       volume_request_storage_byte_seconds AS request_byte_seconds, persistentvolumeclaim_usage_byte_seconds AS usage_byte_seconds
+FROM s LEFT JOIN pn USING (source, interval_start, namespace, pod)
+"""

@@ -118,10 +118,11 @@ def apply_cost_model(pods: DataFrame, storage: DataFrame, node_labels: DataFrame
 
 # ---------------------------------------------------------------- cloud attribution
 
-def split_node_cost(billed: DataFrame, pods: DataFrame, node_labels: DataFrame, manifests: DataFrame) -> DataFrame:
+def split_node_cost(billed: DataFrame, pods: DataFrame, node_labels: DataFrame, manifests: DataFrame,
+                    clean: DataFrame | None = None) -> DataFrame:
     """Billed cost per (usage_date, source, node) split over namespaces by effective CPU ÷ node
     capacity, the remainder to the node's unallocated namespace."""
-    p = clean_pods(pods, manifests)
+    p = clean if clean is not None else clean_pods(pods, manifests)
     cap = node_capacity_daily(p)
     shares = (pod_ledger(p).join(cap.select("source", "usage_date", "node", "node_cpu_core_hours"),
                                  ["source", "usage_date", "node"])
@@ -142,9 +143,11 @@ ROUTE_COLUMNS = ["provider", "route", "usage_date", "cluster_source", "namespace
 
 
 def aws_routes(aws: DataFrame, pods: DataFrame, storage: DataFrame, node_labels: DataFrame, manifests: DataFrame,
-               spark: SparkSession, azure: DataFrame | None = None) -> DataFrame:
-    """AWS lines attributed by their one route: network, disk (storage), node or tag."""
-    lines = aws_lines(aws, manifests)
+               spark: SparkSession, azure: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
+    """AWS lines attributed by their one route: network, disk (storage), node or tag.
+
+    The deduplicated lines feed all four routes, so they are materialised once."""
+    lines = materialize(aws_lines(aws, manifests))
     clusters = source_clusters(manifests).withColumnRenamed("source", "cluster_source")
     none = F.lit(None).cast("string")
     net = (A.network_unattributed(lines, pods)
@@ -155,7 +158,7 @@ def aws_routes(aws: DataFrame, pods: DataFrame, storage: DataFrame, node_labels:
            .select(F.lit("AWS").alias("provider"), F.lit("storage").alias("route"), "usage_date",
                    F.col("source").alias("cluster_source"), "namespace", none.alias("node"),
                    "persistentvolumeclaim", F.col("unblended_cost").alias("cost")))
-    node = (A.attribute_node_cost(lines, pods, node_labels, manifests)
+    node = (A.attribute_node_cost(lines, pods, node_labels, manifests, clean)
             .select(F.lit("AWS").alias("provider"), F.lit("node").alias("route"), "usage_date", "cluster_source",
                     "namespace", "node", none.alias("persistentvolumeclaim"), F.col("amortized_cost").alias("cost")))
     tagged = (A.attribute_tagged_cost(lines, pods, storage, manifests).join(clusters, "cluster_id", "left")
@@ -176,11 +179,12 @@ def attribute_cloud_to_clusters(aws: DataFrame, azure: DataFrame, gcp: DataFrame
     amortised for nodes, Azure billing-currency cost, GCP cost plus credits)."""
     none = F.lit(None).cast("string")
     nodes = A.cluster_nodes(pods)
+    clean = materialize(clean_pods(pods, manifests))
     # Azure virtual machines: the 9th segment of the resource ID is the node name.
     az = azure_lines(azure).withColumn("_vm", azure_vm_name(F.col("ResourceId"))).drop("source")
     az_billed = (az.join(nodes.select("source", "node", F.lower("node").alias("_vm")).distinct(), "_vm")
                  .groupBy("usage_date", "source", "node").agg(F.sum("CostInBillingCurrency").alias("cost")))
-    az_rows = (split_node_cost(az_billed, pods, node_labels, manifests)
+    az_rows = (split_node_cost(az_billed, pods, node_labels, manifests, clean)
                .select(F.lit("Azure").alias("provider"), F.lit("node").alias("route"), "usage_date", "cluster_source",
                        "namespace", "node", none.alias("persistentvolumeclaim"), "cost"))
     g = gcp_lines(gcp).drop("source")
@@ -188,11 +192,11 @@ def attribute_cloud_to_clusters(aws: DataFrame, azure: DataFrame, gcp: DataFrame
     g_billed = (g.join(g_pairs, "resource_name").join(nodes.select("source", "node").distinct(), "node")
                 .groupBy("usage_date", "source", "node")
                 .agg(F.sum(F.col("cost") + F.col("credit_amount")).alias("cost")))
-    g_rows = (split_node_cost(g_billed, pods, node_labels, manifests)
+    g_rows = (split_node_cost(g_billed, pods, node_labels, manifests, clean)
               .select(F.lit("GCP").alias("provider"), F.lit("node").alias("route"), "usage_date", "cluster_source",
                       "namespace", "node", none.alias("persistentvolumeclaim"), "cost"))
     clusters = source_clusters(manifests).withColumnRenamed("source", "cluster_source")
-    out = (aws_routes(aws, pods, storage, node_labels, manifests, spark, azure)
+    out = (aws_routes(aws, pods, storage, node_labels, manifests, spark, azure, clean)
            .unionByName(az_rows.select(*ROUTE_COLUMNS)).unionByName(g_rows.select(*ROUTE_COLUMNS)))
     return out.join(clusters, "cluster_source", "left")
 

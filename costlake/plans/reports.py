@@ -219,24 +219,27 @@ def aws_cost_basis_report(lines: DataFrame, markup_percent: float = 10.0) -> Dat
 
 # ---------------------------------------------------------------- ranking, paging, ordering
 
-def rank_groups(daily: DataFrame, group: str, measure: str) -> DataFrame:
-    """Groups ranked by their period total, descending, ties by group ascending."""
-    totals = daily.groupBy(group).agg(F.sum(measure).alias("_total"))
-    return totals.withColumn("rank", F.row_number().over(Window.orderBy(F.col("_total").desc(), F.col(group).asc())))
+def top_groups(totals: DataFrame, group: str, measure: str, k: int) -> DataFrame:
+    """The ``k`` first groups by ``measure`` descending, ties by group ascending, with their rank.
+
+    The limit runs as a distributed top-k (each partition keeps its best ``k``), so only
+    ``k`` rows per partition are ever ranked together."""
+    best = totals.orderBy(F.col(measure).desc(), F.col(group).asc()).limit(k)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(F.col(measure).desc(), F.col(group).asc())))
 
 
 def top_n_with_others(daily: DataFrame, group: str, measure: str, n: int) -> DataFrame:
     """Top-n groups on every date (zero-filled) plus one 'Others' row per date for the rest.
 
     The rest is named 'Other' when only one group is merged over the period."""
-    ranks = rank_groups(daily, group, measure)
-    top = ranks.filter(F.col("rank") <= n).select(group, "rank")
+    totals = daily.groupBy(group).agg(F.sum(measure).alias("_total"))
+    top = top_groups(totals, group, "_total", n).select(group, "rank")
     dates = daily.select("usage_date").distinct()
     spine = dates.crossJoin(F.broadcast(top))  # at most n rows on the right: the limit is the feature
     top_rows = (spine.join(daily, ["usage_date", group], "left")
                 .select("usage_date", group, "rank", F.coalesce(F.col(measure), F.lit(0.0)).alias(measure)))
     rest = daily.join(F.broadcast(top.select(group)), group, "left_anti")
-    merged = ranks.filter(F.col("rank") > n).agg(F.count(F.lit(1)).alias("_m"))
+    merged = totals.agg((F.count(F.lit(1)) - F.lit(n)).alias("_m"))
     name = F.when(F.col("_m") > 1, F.lit("Others")).otherwise(F.lit("Other"))
     rest_rows = (rest.groupBy("usage_date").agg(F.sum(measure).alias(measure))
                  .crossJoin(F.broadcast(merged))
@@ -247,9 +250,9 @@ def top_n_with_others(daily: DataFrame, group: str, measure: str, n: int) -> Dat
 def paged_groups(lines: DataFrame, group: str, measure: str, offset: int, limit: int) -> DataFrame:
     """One page of groups ranked by period total, with the total number of groups."""
     totals = lines.groupBy(F.col(group).alias("account")).agg(F.sum(measure).alias(measure))
-    ranked = totals.withColumn("rank", F.row_number().over(Window.orderBy(F.col(measure).desc(), F.col("account").asc())))
+    ranked = top_groups(totals, "account", measure, offset + limit)
     count = totals.agg(F.count(F.lit(1)).alias("group_count"))
-    return (ranked.filter((F.col("rank") > offset) & (F.col("rank") <= offset + limit))
+    return (ranked.filter(F.col("rank") > offset)
             .crossJoin(F.broadcast(count))
             .select("account", F.col("rank").cast("int").alias("rank"), measure, "group_count"))
 

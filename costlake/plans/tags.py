@@ -102,7 +102,7 @@ def remap_tags(tags: Column, mapping: dict[str, str]) -> Column:
 def remap_child_tags(lines: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return (lines.withColumn("tags_out", remap_tags(F.col("tags"), mapping))
             .groupBy("usage_date", F.col("line_item_usage_account_id").alias("account_id"),
-                     F.col("resource_id"), "tags_out")
+                     F.col("line_item_resource_id").alias("resource_id"), "tags_out")
             .agg(F.sum("line_item_unblended_cost").alias("unblended_cost")))
 
 
@@ -194,7 +194,7 @@ FROM k WHERE contains(lower(key), 'e') GROUP BY key
 
 REMAP_CHILD_TAGS_SQL = f"""
 WITH l AS ({AWS_LATEST_LINES_SQL})
-SELECT usage_date, line_item_usage_account_id AS account_id, nullif(line_item_resource_id, '') AS resource_id,
+SELECT usage_date, line_item_usage_account_id AS account_id, line_item_resource_id AS resource_id,
        map_from_entries(list_filter([
          {{'key': 'app', 'value': resource_tags_user_app}}, {{'key': 'env', 'value': resource_tags_user_environment}},
          {{'key': 'openshift_cluster', 'value': resource_tags_user_openshift_cluster}},
