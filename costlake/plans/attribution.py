@@ -460,3 +460,24 @@ m AS (SELECT DISTINCT f.identity_line_item_id, f.line_item_unblended_cost AS cos
 k AS (SELECT *, count(*) OVER (PARTITION BY identity_line_item_id) AS n FROM m)
 SELECT usage_date, cluster_id, namespace, sum(cost / n) AS unblended_cost, count(*) AS lines FROM k GROUP BY ALL
 """
+
+APPLY_MARKUP_SQL = f"""
+WITH l AS ({AWS_LATEST_LINES_SQL}),
+n AS (SELECT DISTINCT source, resource_id FROM pod_usage
+      WHERE node IS NOT NULL AND node <> '' AND resource_id IS NOT NULL AND resource_id <> ''),
+lm AS (SELECT DISTINCT l.identity_line_item_id, n.source, date_trunc('month', l.usage_date)::DATE AS month
+       FROM l JOIN n ON l.line_item_resource_id <> '' AND contains(l.line_item_resource_id, n.resource_id)),
+pl AS (SELECT price_list_id, unnest(source_uuids) AS source, effective_start_date, effective_end_date, priority,
+              updated_timestamp, markup.value AS pct FROM price_lists),
+ch AS (SELECT * FROM (SELECT lm.identity_line_item_id, lm.source, pl.pct,
+                             row_number() OVER (PARTITION BY lm.identity_line_item_id, lm.source
+                                                ORDER BY pl.priority, pl.updated_timestamp DESC, pl.price_list_id DESC) AS rn
+                      FROM lm JOIN pl ON pl.source = lm.source AND pl.effective_start_date <= lm.month
+                                     AND pl.effective_end_date >= lm.month) WHERE rn = 1),
+p AS (SELECT identity_line_item_id, arg_min(pct, source) AS pct FROM ch GROUP BY 1)
+SELECT l.identity_line_item_id, coalesce(p.pct, 0) AS markup_percent,
+       line_item_unblended_cost * coalesce(p.pct, 0) / 100 AS unblended_markup,
+       line_item_blended_cost * coalesce(p.pct, 0) / 100 AS blended_markup,
+       savings_plan_savings_plan_effective_cost * coalesce(p.pct, 0) / 100 AS savingsplan_markup
+FROM l LEFT JOIN p USING (identity_line_item_id)
+"""

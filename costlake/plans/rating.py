@@ -18,7 +18,7 @@ from costlake.operators.pricing import (
     METRICS, effective_price_list, infrastructure_wins, tag_rates, tiered_rates,
 )
 from costlake.plans.cluster import (
-    KEPT_PODS_SQL, QUANTITIES, STORAGE_DAILY_SUMMARY_SQL, is_platform, kept_delivery_sql, node_capacity_daily, pod_ledger, pod_quantities, storage_daily_summary,
+    KEPT_PODS_SQL, QUANTITIES, STORAGE_DAILY_SUMMARY_SQL, is_platform, kept_delivery_sql, labels_sql, node_capacity_daily, pod_ledger, pod_quantities, storage_daily_summary,
 )
 from costlake.sources.tables import Tables
 
@@ -424,7 +424,9 @@ rt AS (SELECT price_list_id, cost_type,
          coalesce(sum(rate) FILTER (WHERE metric = 'node_cost_per_month'), 0) AS node_m,
          coalesce(sum(rate) FILTER (WHERE metric = 'node_core_cost_per_month'), 0) AS node_core_m,
          coalesce(sum(rate) FILTER (WHERE metric = 'cluster_cost_per_month'), 0) AS cluster_m,
-         coalesce(sum(rate) FILTER (WHERE metric = 'pvc_cost_per_month'), 0) AS pvc_m
+         coalesce(sum(rate) FILTER (WHERE metric = 'pvc_cost_per_month'), 0) AS pvc_m,
+         coalesce(sum(rate) FILTER (WHERE metric = 'vm_cost_per_hour'), 0) AS vm_h,
+         coalesce(sum(rate) FILTER (WHERE metric = 'vm_cost_per_month'), 0) AS vm_m
        FROM fr GROUP BY ALL)
 """
 
@@ -533,3 +535,60 @@ o AS (SELECT led.source, led.usage_date, led.namespace, led.node, rt.cost_type,
                JOIN rt USING (price_list_id))
 SELECT * FROM o WHERE cost <> 0
 """
+
+# Pod rows of the kept deliveries without copies (no other filter).
+KEPT_POD_ROWS_SQL = f"""
+SELECT DISTINCT ON (pu.source, pu.manifest_id, pu.interval_start, pu.namespace, pu.pod) pu.*,
+       CAST(substr(pu.interval_start, 1, 10) AS DATE) AS usage_date
+FROM pod_usage pu JOIN ({kept_delivery_sql('pod_usage')}) k
+  ON k.kept AND k.source = pu.source AND k.manifest_id = pu.manifest_id AND k.usage_date = CAST(substr(pu.interval_start, 1, 10) AS DATE)
+"""
+
+RATE_VM_HOURS_SQL = f"""
+WITH v AS (SELECT *, {labels_sql('pod_labels')}['vm_kubevirt_io_name'] AS vm FROM ({KEPT_POD_ROWS_SQL})),
+d AS (SELECT source, usage_date, vm AS vm_name, count(DISTINCT interval_start) AS hours,
+             arg_max(namespace, interval_start || '|' || namespace || '|' || node) AS namespace,
+             arg_max(node, interval_start || '|' || namespace || '|' || node) AS node
+      FROM v WHERE vm IS NOT NULL GROUP BY ALL),
+sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM d),
+{PRICE_LIST_CHOICE_SQL}
+SELECT d.source, d.usage_date, vm_name, namespace, node, rt.cost_type, CAST(hours AS INTEGER) AS hours, hours * vm_h AS cost
+FROM d JOIN ch ON ch.source = d.source AND ch.month = date_trunc('month', d.usage_date)::DATE JOIN rt USING (price_list_id)
+WHERE hours * vm_h <> 0
+"""
+
+RATE_USAGE_BY_TAG_SQL = f"""
+WITH p AS ({KEPT_PODS_SQL}),
+led AS (SELECT source, usage_date, namespace, node, {labels_sql('pod_labels')} AS labels,
+               sum(pod_usage_cpu_core_seconds) / 3600 AS cu, sum(pod_request_cpu_core_seconds) / 3600 AS cr,
+               sum(greatest(pod_usage_cpu_core_seconds, pod_request_cpu_core_seconds)) / 3600 AS ce,
+               sum(pod_usage_memory_byte_seconds) / 3600 / 1073741824 AS mu,
+               sum(pod_request_memory_byte_seconds) / 3600 / 1073741824 AS mr,
+               sum(greatest(pod_usage_memory_byte_seconds, pod_request_memory_byte_seconds)) / 3600 / 1073741824 AS me
+        FROM p GROUP BY ALL),
+sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM led),
+{PRICE_LIST_CHOICE_SQL},
+tv AS (SELECT price_list_id, r.metric.name AS metric, r.cost_type AS cost_type, r.tag_rates.tag_key AS tag_key,
+              unnest(r.tag_rates.tag_values) AS tv
+       FROM (SELECT price_list_id, unnest(rates) AS r FROM price_lists) WHERE r.tag_rates IS NOT NULL),
+tvs AS (SELECT price_list_id, metric, cost_type, tag_key, tv.tag_value AS tag_value, sum(tv.value) AS rate,
+               bool_or(tv."default") AS d FROM tv GROUP BY ALL),
+defs AS (SELECT price_list_id, metric, cost_type, tag_key, max(rate) FILTER (WHERE d) AS default_rate FROM tvs GROUP BY ALL),
+x AS (SELECT led.*, defs.metric, defs.cost_type, defs.tag_key, defs.default_rate, ch.price_list_id, led.labels[defs.tag_key] AS val
+      FROM led JOIN ch ON ch.source = led.source AND ch.month = date_trunc('month', led.usage_date)::DATE
+               JOIN defs USING (price_list_id)
+      WHERE defs.metric IN ('cpu_core_usage_per_hour', 'cpu_core_request_per_hour', 'cpu_core_effective_usage_per_hour',
+                            'memory_gb_usage_per_hour', 'memory_gb_request_per_hour', 'memory_gb_effective_usage_per_hour')),
+y AS (SELECT x.*, coalesce(tvs.rate, x.default_rate) AS rate,
+             CASE x.metric WHEN 'cpu_core_usage_per_hour' THEN cu WHEN 'cpu_core_request_per_hour' THEN cr
+                  WHEN 'cpu_core_effective_usage_per_hour' THEN ce WHEN 'memory_gb_usage_per_hour' THEN mu
+                  WHEN 'memory_gb_request_per_hour' THEN mr ELSE me END AS qty
+      FROM x LEFT JOIN tvs ON tvs.price_list_id = x.price_list_id AND tvs.metric = x.metric AND tvs.cost_type = x.cost_type
+                           AND tvs.tag_key = x.tag_key AND tvs.tag_value = x.val
+      WHERE x.val IS NOT NULL),
+z AS (SELECT source, usage_date, namespace, node, tag_key, val AS tag_value, cost_type, 'Tag' AS monthly_cost_type,
+             coalesce(sum(CASE WHEN starts_with(metric, 'cpu_') THEN qty * rate ELSE 0 END), 0) AS cpu_cost,
+             coalesce(sum(CASE WHEN starts_with(metric, 'memory_') THEN qty * rate ELSE 0 END), 0) AS memory_cost
+      FROM y GROUP BY ALL)
+SELECT * FROM z WHERE cpu_cost <> 0 OR memory_cost <> 0
+"""
