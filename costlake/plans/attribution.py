@@ -2,7 +2,7 @@
 
 Each AWS line takes exactly one route: data transfer of a node (network), a disk
 backing a cluster volume (storage), a node instance (compute, split by usage), or,
-without a resource match, a shared OpenShift tag (split evenly). Resource matches
+without a resource match, a shared cluster tag (split evenly). Resource matches
 are resolved on distinct IDs first (``containment_pairs``) and then equi-joined,
 so no fact table is compared with another row by row.
 """
@@ -218,7 +218,7 @@ ENABLED_TAG_KEYS = ["app", "environment", "env", "team"]
 
 def match_cloud_tags(aws: DataFrame, pods: DataFrame, manifests: DataFrame, keys: list[str] = ENABLED_TAG_KEYS) -> DataFrame:
     """Tag pairs (lower-cased) seen on AWS lines and on pod labels the same day, plus the special
-    OpenShift tags whose value names a cluster, node or namespace present that day."""
+    cluster tags (openshift_cluster, _node, _project) whose value names a cluster, node or namespace present that day."""
     from costlake.functions.labels import aws_tags, parse_cluster_labels
     from costlake.functions.times import utc_date
     a = aws.select(utc_date(F.col("line_item_usage_start_date")).alias("usage_date"),

@@ -223,7 +223,7 @@ def cloud_cost_layer(aws: DataFrame, pods: DataFrame, storage: DataFrame, node_l
 
 def flag_cluster_lines(aws: DataFrame, azure: DataFrame, gcp: DataFrame, pods: DataFrame, storage: DataFrame,
                        manifests: DataFrame) -> DataFrame:
-    """Each cloud line with its resource match, the special OpenShift tag that matched it and its
+    """Each cloud line with its resource match, the special cluster tag (openshift_project, _node or _cluster) that matched it and its
     data-transfer direction. A resource match takes precedence: matched lines carry no tag."""
     nodes = A.cluster_nodes(pods)
     handles = storage.select(F.col("csi_volume_handle").alias("_h")).filter(F.col("_h").isNotNull()).distinct()
