@@ -426,7 +426,8 @@ rt AS (SELECT price_list_id, cost_type,
          coalesce(sum(rate) FILTER (WHERE metric = 'cluster_cost_per_month'), 0) AS cluster_m,
          coalesce(sum(rate) FILTER (WHERE metric = 'pvc_cost_per_month'), 0) AS pvc_m,
          coalesce(sum(rate) FILTER (WHERE metric = 'vm_cost_per_hour'), 0) AS vm_h,
-         coalesce(sum(rate) FILTER (WHERE metric = 'vm_cost_per_month'), 0) AS vm_m
+         coalesce(sum(rate) FILTER (WHERE metric = 'vm_cost_per_month'), 0) AS vm_m,
+         coalesce(sum(rate) FILTER (WHERE metric = 'gpu_cost_per_month'), 0) AS gpu_m
        FROM fr GROUP BY ALL)
 """
 
@@ -592,3 +593,77 @@ z AS (SELECT source, usage_date, namespace, node, tag_key, val AS tag_value, cos
       FROM y GROUP BY ALL)
 SELECT * FROM z WHERE cpu_cost <> 0 OR memory_cost <> 0
 """
+
+# GPU rows (kept delivery, no copies) with the price tag key, max slices and slices used.
+_GPU_ROWS_SQL = f"""
+SELECT *, CASE WHEN gpu_vendor_name IN ('nvidia_com_gpu', 'nvidia.com/gpu') THEN 'nvidia_com_gpu' ELSE gpu_vendor_name END AS tk,
+       coalesce(ms, 1) AS max_slices,
+       CASE WHEN mig_profile IS NOT NULL AND ms IS NOT NULL
+            THEN TRY_CAST(regexp_extract(mig_profile, '(\\d+)g\\.', 1) AS DOUBLE) / ms ELSE 1.0 END AS fraction,
+       CASE WHEN mig_profile IS NOT NULL AND ms IS NOT NULL
+            THEN TRY_CAST(regexp_extract(mig_profile, '(\\d+)g\\.', 1) AS INTEGER) ELSE coalesce(ms, 1) END AS slices
+FROM (SELECT g.*, CASE WHEN contains(gpu_model_name, 'A100') OR contains(gpu_model_name, 'H100') THEN 7
+                       WHEN contains(gpu_model_name, 'A30') THEN 4 END AS ms
+      FROM (SELECT DISTINCT ON (r.source, r.manifest_id, r.interval_start, r.namespace, r.pod) r.*,
+                   CAST(substr(r.interval_start, 1, 10) AS DATE) AS usage_date
+            FROM gpu_usage r JOIN ({kept_delivery_sql('gpu_usage')}) k ON k.kept AND k.source = r.source
+             AND k.manifest_id = r.manifest_id AND k.usage_date = CAST(substr(r.interval_start, 1, 10) AS DATE)) g)
+"""
+
+# GPU monthly rate per (list, cost type, tag key, model): listed tag value, else default tag rate, else flat rate.
+_GPU_RATE_SQL = """
+gt AS (SELECT price_list_id, r.cost_type AS cost_type, r.tag_rates.tag_key AS tag_key, unnest(r.tag_rates.tag_values) AS tv
+       FROM (SELECT price_list_id, unnest(rates) AS r FROM price_lists)
+       WHERE r.metric.name = 'gpu_cost_per_month' AND r.tag_rates IS NOT NULL),
+gv AS (SELECT price_list_id, cost_type, tag_key, tv.tag_value AS tag_value, sum(tv.value) AS rate, bool_or(tv."default") AS d
+       FROM gt GROUP BY ALL),
+gd AS (SELECT price_list_id, cost_type, tag_key, max(rate) FILTER (WHERE d) AS default_rate FROM gv GROUP BY ALL),
+cts AS (SELECT price_list_id, cost_type FROM rt UNION SELECT price_list_id, cost_type FROM gv)
+"""
+
+RATE_GPUS_SQL = f"""
+WITH x AS ({_GPU_ROWS_SQL}),
+d AS (SELECT source, usage_date, namespace, node, gpu_uuid, mig_instance_id, tk, gpu_model_name, fraction,
+             sum(gpu_pod_uptime) AS up FROM x GROUP BY ALL),
+sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM d),
+{PRICE_LIST_CHOICE_SQL},
+{_GPU_RATE_SQL},
+y AS (SELECT d.*, cts.cost_type,
+             coalesce(gv.rate, gd.default_rate, CASE WHEN rt.gpu_m <> 0 THEN rt.gpu_m END) AS rate
+      FROM d JOIN ch ON ch.source = d.source AND ch.month = date_trunc('month', d.usage_date)::DATE
+             JOIN cts ON cts.price_list_id = ch.price_list_id
+             LEFT JOIN rt ON rt.price_list_id = cts.price_list_id AND rt.cost_type = cts.cost_type
+             LEFT JOIN gd ON gd.price_list_id = cts.price_list_id AND gd.cost_type = cts.cost_type AND gd.tag_key = d.tk
+             LEFT JOIN gv ON gv.price_list_id = cts.price_list_id AND gv.cost_type = cts.cost_type AND gv.tag_key = d.tk
+                         AND gv.tag_value = d.gpu_model_name)
+SELECT source, usage_date, namespace, node, gpu_uuid, mig_instance_id, cost_type, 'GPU' AS data_source,
+       sum(rate / dayofmonth(last_day(usage_date)) * up / 86400 * fraction) AS cost
+FROM y GROUP BY source, usage_date, namespace, node, gpu_uuid, mig_instance_id, cost_type
+HAVING sum(rate / dayofmonth(last_day(usage_date)) * up / 86400 * fraction) <> 0
+"""
+
+RATE_IDLE_GPUS_SQL = f"""
+WITH x AS ({_GPU_ROWS_SQL}),
+u AS (SELECT source, usage_date, node, sum(gpu_pod_uptime / 3600 * slices) AS used, max(gpu_model_name) AS model,
+             max(max_slices) AS max_slices, max(tk) AS tk FROM x GROUP BY ALL),
+nl AS (SELECT source, CAST(substr(interval_start, 1, 10) AS DATE) AS usage_date, node, count(DISTINCT interval_start) AS node_hours,
+              max(TRY_CAST({labels_sql('node_labels')}['nvidia_com_gpu_count'] AS INTEGER)) AS gpus,
+              max({labels_sql('node_labels')}['nvidia_com_mig_strategy']) AS strategy
+       FROM node_labels GROUP BY ALL),
+i AS (SELECT u.*, coalesce(node_hours, 0) * coalesce(gpus, 1) * CASE WHEN strategy = 'single' THEN 1 ELSE max_slices END - used AS idle
+      FROM u LEFT JOIN nl USING (source, usage_date, node)),
+d AS (SELECT * FROM i WHERE idle > 0),
+sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM d),
+{PRICE_LIST_CHOICE_SQL},
+{_GPU_RATE_SQL},
+y AS (SELECT d.*, cts.cost_type, coalesce(gv.rate, gd.default_rate, CASE WHEN rt.gpu_m <> 0 THEN rt.gpu_m END) AS rate
+      FROM d JOIN ch ON ch.source = d.source AND ch.month = date_trunc('month', d.usage_date)::DATE
+             JOIN cts ON cts.price_list_id = ch.price_list_id
+             LEFT JOIN rt ON rt.price_list_id = cts.price_list_id AND rt.cost_type = cts.cost_type
+             LEFT JOIN gd ON gd.price_list_id = cts.price_list_id AND gd.cost_type = cts.cost_type AND gd.tag_key = d.tk
+             LEFT JOIN gv ON gv.price_list_id = cts.price_list_id AND gv.cost_type = cts.cost_type AND gv.tag_key = d.tk
+                         AND gv.tag_value = d.model)
+SELECT source, usage_date, node, 'GPU unallocated' AS namespace, cost_type, idle AS idle_slice_hours,
+       idle * rate / (dayofmonth(last_day(usage_date)) * 24 * max_slices) AS cost
+FROM y WHERE idle * rate / (dayofmonth(last_day(usage_date)) * 24 * max_slices) <> 0
+"""
