@@ -50,6 +50,24 @@ def t_quantile_975(df: int) -> float:
 MAX_DF = 64
 T_975 = [float("nan")] + [t_quantile_975(df) for df in range(1, MAX_DF + 1)]
 
+# Beyond MAX_DF the quantile follows the Cornish-Fisher expansion in 1/df around the normal
+# quantile z (error below 1e-9 there): t = z + g1/df + g2/df^2 + g3/df^3 + g4/df^4.
+_Z = 1.959963984540054
+_T_SERIES = [(_Z ** 3 + _Z) / 4,
+             (5 * _Z ** 5 + 16 * _Z ** 3 + 3 * _Z) / 96,
+             (3 * _Z ** 7 + 19 * _Z ** 5 + 17 * _Z ** 3 - 15 * _Z) / 384,
+             (79 * _Z ** 9 + 776 * _Z ** 7 + 1482 * _Z ** 5 - 1920 * _Z ** 3 - 945 * _Z) / 92160]
+
+
+def t_975(df: F.Column) -> F.Column:
+    """0.975 Student's t quantile for an integer degrees-of-freedom column: the exact table up to
+    MAX_DF, the expansion above it."""
+    table = F.array(*[F.lit(v) for v in T_975[1:]])
+    series = F.lit(_Z)
+    for power, g in enumerate(_T_SERIES, start=1):
+        series = series + F.lit(g) / F.pow(df.cast("double"), power)
+    return F.when(df <= MAX_DF, F.element_at(table, df.cast("int"))).otherwise(series)
+
 
 def daily_account_costs(lines: DataFrame, start: str, end: str) -> DataFrame:
     """Daily unblended cost per account over [start, end]; days without lines are absent."""
@@ -78,9 +96,7 @@ def forecast(history: DataFrame, origin: str, as_of: str, until: str, min_points
         F.regr_syy("cost", "_x").alias("syy"), F.regr_sxy("cost", "_x").alias("sxy"))
         .filter(F.col("n") >= min_points))
     rss = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-    t_table = F.array(*[F.lit(v) for v in T_975[1:]])
-    fit = fit.select("*", rss.alias("rss"),
-                     F.element_at(t_table, F.least(F.col("n") - 2, F.lit(MAX_DF)).cast("int")).alias("t"))
+    fit = fit.select("*", rss.alias("rss"), t_975(F.col("n") - 2).alias("t"))
     days = F.explode(F.sequence(F.to_date(F.lit(as_of)), F.to_date(F.lit(until)), F.expr("interval 1 day")))
     p = fit.select("*", days.alias("usage_date"))
     px = F.datediff(F.col("usage_date"), F.to_date(F.lit(origin))).cast("double")
@@ -132,3 +148,18 @@ q AS (SELECT account, quantile_cont(cost, 0.25) AS q1, quantile_cont(cost, 0.75)
 SELECT account, usage_date, cost, cost >= q1 - 1.5 * (q3 - q1) AND cost <= q3 + 1.5 * (q3 - q1) AS kept
 FROM d JOIN q USING (account)
 """
+
+FORECAST_COSTS_SQL = f"""
+WITH h AS (SELECT account, usage_date, cost, CAST(usage_date - DATE '2026-11-19' AS DOUBLE) AS x
+           FROM ({DROP_OUTLIERS_SQL}) WHERE kept),
+f AS (SELECT account, count(*) AS n, regr_slope(cost, x) AS b, regr_intercept(cost, x) AS a, regr_avgx(cost, x) AS xbar,
+             regr_sxx(cost, x) AS sxx, regr_syy(cost, x) AS syy, regr_sxy(cost, x) AS sxy
+      FROM h GROUP BY account HAVING count(*) >= 8),
+g AS (SELECT *, greatest(syy - sxy * sxy / sxx, 0) AS rss, [{", ".join(repr(v) for v in T_975[1:])}][n - 2] AS t FROM f),
+p AS (SELECT g.*, CAST(d AS DATE) AS usage_date, CAST(CAST(d AS DATE) - DATE '2026-11-19' AS DOUBLE) AS px
+      FROM g, generate_series(TIMESTAMP '2026-12-20', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) AS s(d)),
+q AS (SELECT *, a + b * px AS v, t * sqrt(rss / (n - 2)) * sqrt(1 + 1 / n + (px - xbar) ^ 2 / sxx) AS half FROM p)
+SELECT account, usage_date, round(greatest(v, 0), 3) AS value, round(greatest(v - half, 0), 3) AS lower,
+       round(greatest(v + half, 0), 3) AS upper, CASE WHEN syy = 0 THEN 1.0 ELSE 1 - rss / syy END AS r_squared
+FROM q
+"""

@@ -4,13 +4,15 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from costlake.operators.allocation import spread
 from costlake.operators.deliveries import delivery_stats, latest_aws_lines
 from costlake.operators.matching import containment_pairs
 from costlake.operators.pricing import effective_price_list
-from costlake.plans.forecast import T_975, forecast
+from costlake.plans.forecast import T_975, forecast, t_975, t_quantile_975
 from costlake.plans.ledger import replace_pending_days
 from costlake.sources.sinks import write_partitioned
 from costlake.sources.tables import PRICE_LISTS
@@ -78,6 +80,37 @@ def test_t_quantiles():
     assert abs(T_975[29] - 2.045230) < 1e-5
 
 
+def test_t_quantiles_beyond_table(spark):
+    got = spark.range(1).select(t_975(F.lit(100)).alias("a"), t_975(F.lit(1000)).alias("b")).first()
+    assert abs(got["a"] - 1.983972) < 1e-5
+    assert abs(got["b"] - 1.962339) < 1e-5
+
+
+def test_noisy_series_matches_brute_force_fit(spark):
+    rng = np.random.default_rng(7)
+    xs = np.array([d for d in range(90) if d % 7 != 3], dtype=float)
+    ys = 50.0 + 1.5 * xs + rng.normal(0, 12.0, len(xs))
+    origin = dt.date(2026, 9, 1)
+    rows = [("a", origin + dt.timedelta(days=int(x)), float(y)) for x, y in zip(xs, ys)]
+    hist = spark.createDataFrame(rows, "account string, usage_date date, cost double")
+    out = forecast(hist, "2026-09-01", "2026-12-01", "2026-12-05").orderBy("usage_date").collect()
+    n = len(xs)
+    b, a = np.polyfit(xs, ys, 1)
+    rss = float(((ys - (a + b * xs)) ** 2).sum())
+    sxx = float(((xs - xs.mean()) ** 2).sum())
+    s = (rss / (n - 2)) ** 0.5
+    t = t_quantile_975(n - 2)
+    assert len(out) == 5
+    for r in out:
+        x = (r["usage_date"] - origin).days
+        v = a + b * x
+        half = t * s * (1 + 1 / n + (x - xs.mean()) ** 2 / sxx) ** 0.5
+        assert abs(r["value"] - round(v, 3)) <= 0.0011
+        assert abs(r["lower"] - round(v - half, 3)) <= 0.0011
+        assert abs(r["upper"] - round(v + half, 3)) <= 0.0011
+        assert abs(r["r_squared"] - (1 - rss / float(((ys - ys.mean()) ** 2).sum()))) < 1e-9
+
+
 def test_linear_series_is_predicted_exactly(spark):
     rows = [("a", dt.date(2026, 11, 19) + dt.timedelta(days=d), 10.0 + 2.0 * d) for d in range(0, 31) if d % 3]
     hist = spark.createDataFrame(rows, "account string, usage_date date, cost double")
