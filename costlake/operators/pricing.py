@@ -1,7 +1,9 @@
 """Cost-model price lists: which list applies, and its rates as rows.
 
-Price lists are configuration: one row per list, a handful per cluster. They
-are broadcast explicitly; their size does not grow with usage.
+Price lists are configuration: one row per list, a handful per cluster, so their size
+does not grow with usage. Joins with them carry no broadcast hint: Spark broadcasts them
+from their planned size and falls back to a sort-merge join if a table ever outgrows
+the threshold.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def effective_price_list(source_months: DataFrame, price_lists: DataFrame) -> Da
     inclusive), lowest priority number, then latest update, then highest id.
     Disabled lists still apply. A source-month without one keeps NULL list columns.
     """
-    lists = F.broadcast(list_sources(price_lists))
+    lists = list_sources(price_lists)
     j = source_months.alias("sm").join(
         lists.alias("pl"),
         (F.col("sm.source") == F.col("pl.source"))

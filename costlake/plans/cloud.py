@@ -225,10 +225,11 @@ def convert_currency(df: DataFrame, rates: DataFrame, target: str, amount: str =
     """Convert ``amount`` per row into ``target`` before any summing.
 
     rate(target) ÷ rate(row currency), rates in units per USD; a currency missing from
-    the table converts at 1. The rate table is fixed-size reference data, so it is broadcast.
+    the table converts at 1. The rate table is small reference data; Spark broadcasts it
+    by its planned size.
     """
-    r = F.broadcast(rates.select(F.col("currency_type").alias("_cur"), F.col("exchange_rate").alias("_rate")))
-    tgt = F.broadcast(rates.filter(F.col("currency_type") == target)
+    r = (rates.select(F.col("currency_type").alias("_cur"), F.col("exchange_rate").alias("_rate")))
+    tgt = (rates.filter(F.col("currency_type") == target)
                       .select(F.lit(1).alias("_k"), F.col("exchange_rate").alias("_target_rate")))
     j = (df.withColumn("_k", F.lit(1))
          .join(r, F.col(currency) == F.col("_cur"), "left")

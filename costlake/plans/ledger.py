@@ -324,7 +324,7 @@ def rate_vm_cores(pods: DataFrame, manifests: DataFrame, price_lists: DataFrame)
         F.lit(None).cast("string").alias("tag_key"), F.lit(None).cast("string").alias("tag_value"),
         (F.col("cores") * (F.col("hours") * F.col("vm_core_cost_per_hour") + F.col("vm_core_cost_per_month") / dim)).alias("cost"))
     rates = R.grouped_tag_rates(price_lists, ["vm_core_cost_per_hour", "vm_core_cost_per_month"])
-    j = R.with_price_list(days, price_lists).join(F.broadcast(rates), "price_list_id")
+    j = R.with_price_list(days, price_lists).join(rates, "price_list_id")
     value = F.try_element_at(F.col("labels"), F.col("tag_key"))
     unit = F.when(F.col("metric") == "vm_core_cost_per_hour", F.col("hours")).otherwise(1 / dim)
     tagged = j.select("source", "usage_date", "vm_name", "namespace", "node", "cost_type", "tag_key",
@@ -342,7 +342,7 @@ def rate_nodes_by_tag(pods: DataFrame, node_labels: DataFrame, manifests: DataFr
           .agg(F.max_by("node_labels", F.struct("manifest_id", "interval_start")).alias("_t"))
           .select("source", "usage_date", "node", parse_cluster_labels(F.col("_t")).alias("labels")))
     rates = R.grouped_tag_rates(price_lists, ["node_cost_per_month", "node_core_cost_per_month", "node_core_cost_per_hour"])
-    j = R.with_price_list(cap.join(nl, ["source", "usage_date", "node"]), price_lists).join(F.broadcast(rates), "price_list_id")
+    j = R.with_price_list(cap.join(nl, ["source", "usage_date", "node"]), price_lists).join(rates, "price_list_id")
     value = F.try_element_at(F.col("labels"), F.col("tag_key"))
     dim = days_in_month(F.col("usage_date"))
     node_cost = (F.when(F.col("metric") == "node_cost_per_month", R.tag_rate_for(value) / dim)
@@ -409,7 +409,7 @@ def replace_pending_days(stored: DataFrame, recomputed: DataFrame, scope: DataFr
     """The ledger after recomputing every (source, start, end) of ``scope``: rows of those
     source-days are replaced by the recomputed ones; other rows pass through. Days that became
     empty are cleared and reruns change nothing. ``scope`` has one row per source."""
-    s = F.broadcast(scope.select("source", F.col("pending_start").alias("_s"), F.col("pending_end").alias("_e")))
+    s = (scope.select("source", F.col("pending_start").alias("_s"), F.col("pending_end").alias("_e")))
     hit = F.col(date_col).between(F.col("_s"), F.col("_e"))
     kept = stored.join(s, "source", "left").filter(F.col("_s").isNull() | ~hit).drop("_s", "_e")
     new = recomputed.join(s, "source").filter(hit).drop("_s", "_e")

@@ -2,7 +2,8 @@
 
 Every rating step reads the cleaned usage and appends its own cost rows; nothing
 is updated in place. The price list of each (source, month) is resolved once and
-its rates are joined as a small broadcast table.
+its rates are joined by equality; Spark broadcasts them while their planned size is under
+the broadcast threshold and sort-merges beyond it.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def with_rates(df: DataFrame, price_lists: DataFrame, infra_wins: list[str] | No
     rates = tiered_rates(price_lists)
     if infra_wins:
         rates = infrastructure_wins(rates, infra_wins)
-    return with_price_list(df, price_lists).join(F.broadcast(rates), "price_list_id")
+    return with_price_list(df, price_lists).join(rates, "price_list_id")
 
 
 def _nonzero(*cols: str) -> Column:
@@ -187,7 +188,7 @@ def rate_usage_by_tag(pods: DataFrame, price_lists: DataFrame) -> DataFrame:
     ledger = (pod_quantities(pods).groupBy(*LEDGER_KEYS, "pod_labels").agg(*[F.sum(q).alias(q) for q in QUANTITIES])
               .withColumn("labels", parse_cluster_labels(F.col("pod_labels"))).drop("pod_labels"))
     rates = grouped_tag_rates(price_lists, list(USAGE_TAG_QUANTITY))
-    j = with_price_list(ledger, price_lists).join(F.broadcast(rates), "price_list_id")
+    j = with_price_list(ledger, price_lists).join(rates, "price_list_id")
     value = F.try_element_at(F.col("labels"), F.col("tag_key"))
     qty = F.lit(None).cast("double")
     for metric, col in USAGE_TAG_QUANTITY.items():
@@ -212,7 +213,7 @@ def rate_projects_by_tag(namespace_labels: DataFrame, pods: DataFrame, price_lis
           .select("source", "usage_date", "namespace", parse_cluster_labels(F.col("_t")).alias("labels"))
           .filter(~is_platform(F.col("namespace"))))
     rates = grouped_tag_rates(price_lists, ["project_per_month"])
-    j = with_price_list(ns, price_lists).join(F.broadcast(rates), "price_list_id")
+    j = with_price_list(ns, price_lists).join(rates, "price_list_id")
     value = F.try_element_at(F.col("labels"), F.col("tag_key"))
     daily = tag_rate_for(value) / days_in_month(F.col("usage_date"))
     fees = (j.select("source", "usage_date", "namespace", "tag_key", value.alias("tag_value"), "cost_type",
@@ -302,7 +303,7 @@ def rate_gpus(gpu: DataFrame, manifests: DataFrame, price_lists: DataFrame) -> D
     keys = ["source", "usage_date", "namespace", "node", "gpu_uuid", "mig_instance_id"]
     daily = (g.groupBy(*keys, "tag_key_of_row", "gpu_model_name", "fraction")
              .agg(F.sum("gpu_pod_uptime").alias("uptime")))
-    j = with_price_list(daily, price_lists).join(F.broadcast(gpu_rates(price_lists)), "price_list_id")
+    j = with_price_list(daily, price_lists).join(gpu_rates(price_lists), "price_list_id")
     rate = gpu_rate_for(F.col("tag_key_of_row"), F.col("gpu_model_name"))
     cost = rate / days_in_month(F.col("usage_date")) * F.col("uptime") / 86400.0 * F.col("fraction")
     return (j.select(*keys, "cost_type", cost.alias("_c"))
@@ -328,7 +329,7 @@ def rate_idle_gpus(gpu: DataFrame, node_labels: DataFrame, manifests: DataFrame,
     capacity = (F.coalesce(F.col("node_hours"), F.lit(0)) * F.coalesce(F.col("gpus"), F.lit(1))
                 * F.when(F.col("strategy") == "single", F.lit(1)).otherwise(F.col("max_slices")))
     u = u.withColumn("idle_slice_hours", capacity - F.col("used")).filter(F.col("idle_slice_hours") > 0)
-    j = with_price_list(u, price_lists).join(F.broadcast(gpu_rates(price_lists)), "price_list_id")
+    j = with_price_list(u, price_lists).join(gpu_rates(price_lists), "price_list_id")
     rate = gpu_rate_for(F.col("tag_key_of_row"), F.col("gpu_model_name"))
     cost = F.col("idle_slice_hours") * rate / (days_in_month(F.col("usage_date")) * 24 * F.col("max_slices"))
     return (j.select("source", "usage_date", "node", F.lit("GPU unallocated").alias("namespace"), "cost_type",

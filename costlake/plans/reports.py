@@ -70,13 +70,13 @@ def alive_on(org: DataFrame, day: Column) -> Column:
 def account_unit_on_day(lines: DataFrame, org_units: DataFrame) -> DataFrame:
     """Attach the org-unit row of each line's account alive on its usage day (latest created wins).
 
-    The org table is small reference data and is broadcast; the interval condition is
-    evaluated against the few versions of one account."""
+    The org table is small reference data (Spark broadcasts it by its planned size); the
+    interval condition is evaluated against the few versions of one account."""
     acct = org_units.filter(F.col("account_id").isNotNull()).select(
         F.col("account_id").alias("_acct"), "org_unit_id", "org_unit_path", "account_alias",
         "created_timestamp", "deleted_timestamp")
     days = lines.select(F.col("line_item_usage_account_id").alias("_acct"), "usage_date").distinct()
-    j = days.join(F.broadcast(acct), "_acct").filter(alive_on(acct, F.col("usage_date")))
+    j = days.join(acct, "_acct").filter(alive_on(acct, F.col("usage_date")))
     w = Window.partitionBy("_acct", "usage_date").orderBy(F.col("created_timestamp").desc())
     pick = (j.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
             .select(F.col("_acct").alias("line_item_usage_account_id"), "usage_date", "org_unit_id", "org_unit_path",
@@ -151,7 +151,7 @@ def filtered_cost_report(lines: DataFrame, org_units: DataFrame, start: str, end
     aliases = (org_units.filter(F.col("account_id").isNotNull() & F.col("account_alias").isNotNull())
                .groupBy(F.col("account_id").alias("line_item_usage_account_id"))
                .agg(F.collect_set("account_alias").alias("_aliases")))
-    l = in_period(lines, start, end).join(F.broadcast(aliases), "line_item_usage_account_id", "left")
+    l = in_period(lines, start, end).join(aliases, "line_item_usage_account_id", "left")
     alias_match = F.exists(F.coalesce(F.col("_aliases"), F.array().cast("array<string>")),
                            lambda a: icontains_any(a, accounts))
     keep = (icontains_any(F.col("line_item_product_code"), services)
@@ -189,7 +189,7 @@ def restricted_report(lines: DataFrame, org_units: DataFrame, granted_accounts:
         by_unit = by_unit | F.array_contains(segs, u)
     direct = F.col("_granted").isNotNull()
     g = granted_accounts.select(F.col("account_id").alias("line_item_usage_account_id"), F.lit(True).alias("_granted"))
-    return (placed.join(F.broadcast(g), "line_item_usage_account_id", "left").filter(direct | by_unit)
+    return (placed.join(g, "line_item_usage_account_id", "left").filter(direct | by_unit)
             .groupBy(F.trunc("usage_date", "month").alias("month"), F.col("line_item_usage_account_id").alias("account"))
             .agg(F.sum("line_item_unblended_cost").alias("unblended_cost")))
 
@@ -277,7 +277,7 @@ def order_by_chosen_day(lines: DataFrame, start: str, end: str, day: str) -> Dat
         F.sum("unblended_cost").alias("_period"))
     ranked = per_service.withColumn("day_rank", F.row_number().over(Window.orderBy(
         F.col("_on_day").desc(), F.col("_day_cost").desc(), F.col("_period").desc(), F.col("service").asc())))
-    return g.join(F.broadcast(ranked.select("service", F.col("day_rank").cast("int"))), "service") \
+    return g.join(ranked.select("service", F.col("day_rank").cast("int")), "service") \
         .select("usage_date", "service", "unblended_cost", "day_rank")
 
 
@@ -481,7 +481,7 @@ def restricted_report_job(spark: SparkSession, root: str) -> DataFrame:
     fin = F.broadcast(finance.withColumnRenamed("org_unit_id", "_fin"))
     by_unit = lines.join(fin, F.array_contains(F.split(F.coalesce(F.col("org_unit_path"), F.lit("")), "&"), F.col("_fin")),
                          "left_semi")
-    direct = lines.join(F.broadcast(first_two.select(F.col("account_id").alias("line_item_usage_account_id"))),
+    direct = lines.join(first_two.select(F.col("account_id").alias("line_item_usage_account_id")),
                         "line_item_usage_account_id", "left_semi")
     kept = by_unit.unionByName(direct).dropDuplicates(["identity_line_item_id"])
     return (kept.groupBy(F.trunc("usage_date", "month").alias("month"), F.col("line_item_usage_account_id").alias("account"))
