@@ -89,14 +89,19 @@ def pod_daily_summary(pods: DataFrame, node_labels: DataFrame, namespace_labels:
     """Daily pod ledger per (source, usage_date, namespace, node, merged labels).
 
     Labels are node labels overlaid by namespace labels overlaid by pod labels of the
-    same source and hour. Quantities are first summed per distinct combination of the
-    three label texts, so labels are parsed and merged once per combination and day
-    instead of once per pod-hour. Node and cluster capacity come from per-node-hour maxima.
+    same source and hour. Pod quantities are summed per (hour, namespace, node, pod label
+    text) before the label joins, with map-side partial aggregation, so the joins shuffle
+    one row per label combination and hour rather than one per pod. Quantities are then
+    summed per distinct combination of the three label texts, so labels are parsed and
+    merged once per combination and day instead of once per pod-hour. Node and cluster
+    capacity come from per-node-hour maxima.
     """
     p = clean_pods(pods, manifests)
     nl = hourly_label_texts(clean_report(node_labels, manifests, "node_labels"), "node", "node_labels")
     nsl = hourly_label_texts(clean_report(namespace_labels, manifests, "namespace_labels"), "namespace", "namespace_labels")
-    by_text = (pod_quantities(p)
+    hourly = (pod_quantities(p).groupBy("source", "interval_start", "usage_date", "namespace", "node", "pod_labels")
+              .agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
+    by_text = (hourly
                .join(nl, ["source", "interval_start", "node"], "left")
                .join(nsl, ["source", "interval_start", "namespace"], "left")
                .groupBy("source", "usage_date", "namespace", "node", "node_text", "namespace_text", "pod_labels")
