@@ -4,10 +4,11 @@ tables, every header form, and cells that do not parse."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlake.sources.reports import header_mapping, read_delivery, snake_name
+from costlake.sources.reports import CSV_TABLES, header_mapping, read_delivery, snake_name
 from costlake.sources.tables import SCHEMAS, read_table
 
 
@@ -17,7 +18,7 @@ def _as_text(df, table):
     for f in SCHEMAS[table].fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.TimestampType):
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
         out.append(c.cast("string").alias(f.name))
     return df.select(*out)
 
@@ -36,8 +37,8 @@ def _empty_as_null(df):
     def kept(c, t):
         if t == "string":
             return F.when(F.col(c) != "", F.col(c)).alias(c)
-        if t == "double":
-            return F.coalesce(F.col(c), F.lit(0.0)).alias(c)
+        if t in ("double", "bigint", "int"):
+            return F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c)
         return F.col(c)
     return df.select(*[kept(c, t) for c, t in df.dtypes])
 
@@ -70,10 +71,11 @@ def test_aws_bill_round_trip_with_camel_case_headers(spark, sf_small):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
 
-def test_pod_usage_round_trip(spark, sf_small):
-    original = read_table(spark, sf_small, "pod_usage")
-    path = _write_csv(_as_text(original, "pod_usage"), original.columns)
-    back = read_delivery(spark, [path], "pod_usage")
+@pytest.mark.parametrize("table", CSV_TABLES)
+def test_round_trip_of_every_delivered_table(spark, sf_small, table):
+    original = read_table(spark, sf_small, table)
+    path = _write_csv(_as_text(original, table), original.columns)
+    back = read_delivery(spark, [path], table)
     expected = _empty_as_null(original)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
 
