@@ -12,7 +12,7 @@ from costlake.operators.allocation import spread
 from costlake.operators.deliveries import delivery_stats, latest_aws_lines
 from costlake.operators.matching import containment_pairs
 from costlake.operators.pricing import effective_price_list
-from costlake.plans.forecast import T_975, forecast, t_975, t_quantile_975
+from costlake.plans.forecast import T_975, drop_outliers, forecast, t_975, t_quantile_975
 from costlake.plans.ledger import replace_pending_days
 from costlake.sources.sinks import write_partitioned
 from costlake.sources.tables import PRICE_LISTS
@@ -144,3 +144,22 @@ def test_partitioned_write_replaces_only_present_days(spark):
     write_partitioned(spark.createDataFrame([("s", 2, 5.0)], "source string, day int, v double"), path, ["source", "day"])
     got = {(r["day"], r["v"]) for r in spark.read.parquet(path).collect()}
     assert got == {(1, 1.0), (2, 5.0)}
+
+
+def test_flat_series_is_exact_with_full_fit(spark):
+    rows = [("a", dt.date(2026, 11, 19) + dt.timedelta(days=d), 5.0) for d in range(10)]
+    out = forecast(spark.createDataFrame(rows, "account string, usage_date date, cost double"),
+                   "2026-11-19", "2026-12-20", "2026-12-22").collect()
+    assert len(out) == 3
+    assert all((r["value"], r["lower"], r["upper"], r["r_squared"]) == (5.0, 5.0, 5.0, 1.0) for r in out)
+
+
+def test_outlier_day_is_dropped_before_the_fit(spark):
+    # Ten days rising by 1 from 10, plus one spike of 1000 on day 5.
+    rows = [("a", dt.date(2026, 11, 19) + dt.timedelta(days=d), 10.0 + d) for d in range(10) if d != 5]
+    rows.append(("a", dt.date(2026, 11, 24), 1000.0))
+    daily = spark.createDataFrame(rows, "account string, usage_date date, cost double")
+    flagged = {r["usage_date"].day: r["kept"] for r in drop_outliers(daily).collect()}
+    assert flagged[24] is False and sum(flagged.values()) == 9
+    out = forecast(drop_outliers(daily).filter("kept"), "2026-11-19", "2026-12-20", "2026-12-20").first()
+    assert out["value"] == 41.0 and out["r_squared"] == 1.0
