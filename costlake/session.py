@@ -6,27 +6,36 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "costlake", driver_memory: str = "8g") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  app_name: str = "costlake", driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     * UTC session time zone: every bill and report is in UTC.
     * Adaptive execution with skew-join splitting and partition coalescing, so
       a hot account, cluster or namespace is split at run time.
     * No web UI.
+
+    ``master``, ``shuffle_partitions`` and ``driver_memory`` are set only when given
+    (local runs and tests). On a cluster, spark-submit and the cluster's own settings
+    decide them: ``getOrCreate`` applies SQL settings to an existing session too, so a
+    fixed default here would override a large cluster's shuffle width.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory is not None:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
     spark = builder.getOrCreate()
