@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costlake.plans.cloud import aws_lines
 from costlake.sources.reports import CSV_TABLES, header_mapping, read_delivery, snake_name
 from costlake.sources.tables import SCHEMAS, read_table
 
@@ -103,3 +104,22 @@ def test_azure_old_names_and_dates(spark):
     r = read_delivery(spark, [path], "azure_bill", source="a", manifest_id=1).first()
     assert (r["ResourceGroup"], r["ResourceId"], r["Date"], r["Quantity"]) == ("rg", "/subscriptions/x/vm1", "11/02/2026", 2.5)
     assert r["BillingPeriodStartDate"].strftime("%Y-%m-%d") == "2026-11-01"
+
+
+def test_undeclared_aws_tags_reach_the_tag_map(spark):
+    # Made-up lines of a plain (not gzip) two-file delivery with a tag key the schema does not declare.
+    header = ["identity/LineItemId", "lineItem/UsageStartDate", "lineItem/UnblendedCost",
+              "resourceTags/user:app", "resourceTags/user:cost-center", "costCategory/team"]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("l1", "2026-11-01T00:00:00Z", "1.5", "web", "cc-1", "blue"),
+            ("l2", "2026-11-01T01:00:00Z", "oops", "", "cc-2", "")]
+    (spark.createDataFrame(rows, ", ".join(f"c{i} string" for i in range(6))).toDF(*header).repartition(2)
+     .write.option("header", True).option("escape", '"').csv(os.path.join(folder, "d")))
+    bill = read_delivery(spark, [os.path.join(folder, "d")], "aws_bill", source="s", manifest_id=1)
+    manifests = spark.createDataFrame([], SCHEMAS["manifests"])
+    got = {r["identity_line_item_id"]: r for r in aws_lines(bill, manifests).collect()}
+    assert got["l1"]["tags"] == {"app": "web", "cost_center": "cc-1"}
+    assert got["l1"]["cost_category"] == {"team": "blue"}
+    assert got["l2"]["tags"] == {"cost_center": "cc-2"} and got["l2"]["cost_category"] == {}
+    assert (got["l1"]["line_item_unblended_cost"], got["l2"]["line_item_unblended_cost"]) == (1.5, 0.0)
+    assert got["l1"]["usage_date"].isoformat() == "2026-11-01"
