@@ -49,7 +49,7 @@ def _latest_marks(spark: SparkSession, path: str, before: int) -> DataFrame:
 def process_batch(batch: DataFrame, batch_id: int, manifests: DataFrame, store: str) -> None:
     spark = batch.sparkSession
     created = manifests.select("manifest_id", "manifest_creation_datetime")
-    lines = (batch.filter(F.col("product_instance_type").isNotNull())
+    lines = (batch.filter(nonempty(F.col("product_instance_type")).isNotNull())
              .withColumn("resource_id", nonempty(F.col("line_item_resource_id")))
              .filter(F.col("resource_id").isNotNull())
              .join(created, "manifest_id", "left"))
