@@ -55,18 +55,27 @@ def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, most_co
 def fingerprint(text: Column, known: Column) -> Column:
     """One 32-bit hash for the whole lexicon and for each random subset; null where no term is left."""
     place = lambda t: F.pmod(t, F.lit(LEXICON_BITS))
-    in_band = lambda t: F.get(known, F.floor(place(t) / 64).cast("int")).bitwiseAND(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(t, F.lit(64)).cast("int"))) != 0
+    in_band = lambda t: F.call_function("shiftrightunsigned", F.get(known, F.shiftright(place(t), 6).cast("int")), t.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) != 0
 
     def subsets(kept: Column) -> Column:
-        hashed = lambda some: F.when(F.size(some) > 0, F.hash(some))
-        thinned = lambda drawn: F.array(*[hashed(F.filter(drawn, lambda t: t.bitwiseAND(F.lit(2**n - 1)) == 0)) for n in DENSITIES])
         drawings = F.array(*[redrawn(kept, n) for n in range(SUBSETS_EACH)])
-        return F.concat(F.array(hashed(kept)), F.flatten(F.transform(drawings, thinned)))
+        return F.concat(F.array(hashed(kept)), F.flatten(F.transform(drawings, lambda drawn: thinned(drawn, DENSITIES))))
 
     return F.transform(F.array(F.filter(terms(text), in_band)), subsets)[0]
 
 
+def hashed(some: Column) -> Column:
+    return F.when(F.size(some) > 0, F.hash(some))
+
+
+def thinned(drawn: Column, densities: tuple[int, ...]) -> Column:
+    """Hashes of the subsets at each density; the sparser ones are drawn from the denser."""
+    if not densities:
+        return F.array().cast("array<int>")
+    left = F.filter(drawn, lambda t: t.bitwiseAND(F.lit(2 ** densities[0] - 1)) == 0)
+    return F.transform(F.array(left), lambda some: F.concat(F.array(hashed(some)), thinned(some, densities[1:])))[0]
+
+
 def redrawn(hashes: Column, seed: int) -> Column:
     return F.transform(hashes, lambda t: F.hash(t, F.lit(seed)))
 
@@ -96,22 +105,29 @@ def with_next(keys: DataFrame, scratch: Scratch) -> DataFrame:
     return placed.join(after, "part").select("this", F.coalesce("next", "first_after").alias("next"))
 
 
-def edited_documents(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each document (``doc_id``, ``text``, ``hashes``) with an edited copy: the second half of its
-    characters gives way to the start of the next document, whose ``next_hashes`` come along.
+def edited_documents(docs: DataFrame, known: Column, scratch: Scratch) -> DataFrame:
+    """Each document (``doc_id``, ``text``) with its ``hashes`` and an ``edited`` copy: the second half of
+    its characters gives way to the start of the next document, whose ``next_hashes`` come along.
 
     Rows that repeat both id and text count as one document.
     """
     docs = docs.withColumn("tie", F.xxhash64("text")).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)))
-    neighbours = scratch.store(with_next(docs.select("doc_id", "tie", "n_chars"), scratch))
+    prints = scratch.store(docs.select("doc_id", "tie", "n_chars", fingerprint(F.col("text"), known).alias("hashes")))
+    neighbours = scratch.store(with_next(prints.select("doc_id", "tie", "n_chars"), scratch))
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.tie") == F.col(f"{b}.tie"))
     asked = neighbours.select("next.doc_id", "next.tie", F.col("this.doc_id").alias("for_id"), F.col("this.tie").alias("for_tie"),
                               F.floor(F.col("this.n_chars") / 2).cast("int").alias("half"))
     heads = (docs.alias("d").join(asked.alias("a"), same("d", "a"))
-             .select(F.col("for_id").alias("doc_id"), F.col("for_tie").alias("tie"), F.substring("text", F.lit(1), F.col("half")).alias("head"), F.col("hashes").alias("next_hashes"))
+             .select(F.col("for_id").alias("doc_id"), F.col("for_tie").alias("tie"), F.substring("text", F.lit(1), F.col("half")).alias("head"))
              .dropDuplicates(["doc_id", "tie"]))
+    own = prints.select("doc_id", "tie", "hashes").dropDuplicates(["doc_id", "tie"])
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("tie").alias("next_tie"), F.col("hashes").alias("next_hashes"))
+    both = (neighbours.select("this.doc_id", "this.tie", F.col("next.doc_id").alias("next_id"), F.col("next.tie").alias("next_tie")).alias("n")
+            .join(own.alias("o"), same("n", "o"))
+            .join(following.alias("f"), F.col("n.next_id").eqNullSafe(F.col("f.next_id")) & (F.col("n.next_tie") == F.col("f.next_tie")))
+            .select("n.doc_id", "n.tie", "hashes", "next_hashes"))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
-    return docs.alias("d").join(heads.alias("h"), same("d", "h")).select(
+    return docs.alias("d").join(heads.alias("h"), same("d", "h")).join(both.alias("b"), same("d", "b")).select(
         "d.doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "hashes", "next_hashes",
         F.concat(F.coalesce(kept, F.lit("")), F.coalesce("head", F.lit(""))).alias("edited"))
 
@@ -120,7 +136,7 @@ def fingerprint_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of half-replaced copies, and how alike they and neighbours are."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     known = lexicon(docs)
-    edited = edited_documents(docs.withColumn("hashes", fingerprint(F.col("text"), known)), Scratch(spark))
+    edited = edited_documents(docs, known, Scratch(spark))
     edited = edited.select("*", fingerprint(F.col("edited"), known).alias("edited_hashes"))
     return edited.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("hashes")).alias("fingerprint"),
