@@ -118,47 +118,54 @@ class Page(HTMLParser):
 
 
 class ContentModel:
-    """Log potentials of an element's looks given its label, and of its label given its parent's."""
+    """Potentials between an element's label, its parent's label and what the element looks like.
+
+    Looks are counted for each pair of labels: boilerplate within an article stands out in other
+    ways than boilerplate beside it, or within more boilerplate.
+    """
 
     def __init__(self, pages: list[str]):
-        looks = [Counter() for _ in LABELS]
-        steps = [Counter() for _ in LABELS]
+        pairs = [(a, b) for a in range(3) for b in range(3)]
+        looks = {pair: Counter() for pair in pairs}
         totals, values = Counter(), [set() for _ in range(3)]
         for page in map(Page, pages):
             for at in range(1, len(page.tags)):
-                label = page.labels[at]
-                totals[label] += 1
-                steps[page.labels[page.parents[at]]][label] += 1
+                pair = page.labels[page.parents[at]], page.labels[at]
+                totals[pair] += 1
                 for n, value in enumerate(page.looks(at)):
-                    looks[label][n, value] += 1
+                    looks[pair][n, value] += 1
                     values[n].add(value)
-        self.step = [[(steps[a][b] + 0.01) / (sum(steps[a].values()) + 0.03) for b in range(3)] for a in range(3)]
-        self.look = [{(n, v): math.log((looks[label][n, v] + 0.5) / (totals[label] + 0.5 * len(values[n]))) for n in range(3) for v in values[n]} for label in range(3)]
-        self.known: dict[tuple, list[float]] = {}
-
-    def evidence(self, looks: tuple) -> list[float]:
-        """Likelihood of the looks under each label, the best one at 1."""
-        if looks not in self.known:
-            total = [sum(table.get(item, 0.0) for item in enumerate(looks)) for table in self.look]
-            self.known[looks] = [math.exp(x - max(total)) for x in total]
-        return self.known[looks]
+        step = {(a, b): math.log((totals[a, b] + 0.01) / (sum(totals[a, c] for c in range(3)) + 0.03)) for a, b in pairs}
+        self.step, self.values = step, values
+        self.look = {(pair, n, v): math.log((looks[pair][n, v] + 0.1) / (totals[pair] + 0.1 * len(values[n]))) for pair in pairs for n in range(3) for v in values[n]}
+        self.known: dict[tuple, list[list[float]]] = {}
+
+    def potential(self, look: tuple) -> list[list[float]]:
+        """For each label of the parent and of the element, how well they go with its looks; the best pair at 1."""
+        if look not in self.known:
+            scores = [[self.step[a, b] + sum(self.look[(a, b), n, v] for n, v in enumerate(look) if v in self.values[n]) for b in range(3)] for a in range(3)]
+            best = max(map(max, scores))
+            self.known[look] = [[math.exp(x - best) for x in row] for row in scores]
+        return self.known[look]
 
     def marginals(self, page: Page) -> list[list[float]]:
         """Probability of each label for each element, by sum-product over the tree."""
-        below = [list(self.evidence(page.looks(at))) if at else [0.0, 0.0, 1.0] for at in range(len(page.tags))]
-        upward: list[list[float]] = [[]] * len(below)
-        for at in range(len(below) - 1, 0, -1):
+        count = len(page.tags)
+        below = [[0.0, 0.0, 1.0], *([1.0, 1.0, 1.0] for _ in range(count - 1))]
+        potentials = [[], *(self.potential(page.looks(at)) for at in range(1, count))]
+        upward: list[list[float]] = [[]] * count
+        for at in range(count - 1, 0, -1):
             c, b, f = scaled(below[at])
-            upward[at] = scaled([s[0] * c + s[1] * b + s[2] * f for s in self.step])
+            upward[at] = scaled([p[0] * c + p[1] * b + p[2] * f for p in potentials[at]])
             parent = below[page.parents[at]]
             for label in range(3):
                 parent[label] *= upward[at][label]
             if max(parent) < 1e-100:
                 below[page.parents[at]] = scaled(parent)
         marginal = [scaled(below[0])]
-        for at in range(1, len(below)):
+        for at in range(1, count):
             rest = [m / u if u else 0.0 for m, u in zip(marginal[page.parents[at]], upward[at])]
-            marginal.append(scaled([below[at][b] * sum(rest[a] * self.step[a][b] for a in range(3)) for b in range(3)]))
+            marginal.append(scaled([below[at][b] * sum(rest[a] * potentials[at][a][b] for a in range(3)) for b in range(3)]))
         return marginal
 
     def text(self, html: str | None) -> str:

@@ -152,9 +152,9 @@ def repeats_in_range(table: pa.Table) -> pa.Table:
         alike = np.cumsum(shared < LENGTH - back).astype(np.uint64)
         chosen = earliest[((lengths >= back) & (places - lasts <= back))[earliest]]
         code = spread(left[chosen] ^ spread(alike[chosen] * np.uint64(BASE)))
-        _, first = np.unique(code, return_index=True)
-        again = np.ones(len(chosen), bool)
-        again[first] = False
+        _, first, same = np.unique(code, return_index=True, return_inverse=True)
+        source = chosen[first][same]
+        again = (places[chosen] != places[source]) | (ids[chosen] != ids[source]) | (ties[chosen] != ties[source])
         repeated[chosen[again], back] = True
     edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     entry, near = np.nonzero(edges == 1)
