@@ -1,28 +1,31 @@
 """Keep daily pod usage aggregates current as delivery files arrive.
 
-Per (source, day) the stored delivery is replaced only by one covering strictly more
-hours (the earliest among those with the most hours wins), which does not depend on
-arrival order. Each micro-batch records its deliveries' hour counts in a small
-candidates table, decides the winners of the days it touches and rewrites only the
-days whose winner arrived in this batch (dynamic partition overwrite). Replaying a
-batch appends candidates that do not change any winner and rewrites the same days with
-the same rows, so restarts never double count.
+A delivery may reach the stream in several files, spread over several micro-batches, and a day
+may be delivered again. Each micro-batch therefore stores its rows by source and day, and then
+recomputes the days it touched from all rows stored for them, with the rule of the batch job: the
+delivery covering the most hours counts, the earliest among equals. The result doesn't depend on
+how files are cut or on the order in which they arrive. Only the touched days are read again.
+
+Every write replaces the partitions of its own batch or day, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructType
 
-from costlake.operators.deliveries import POD_MEASURES, ROW_KEYS, not_anomalous, with_usage_date
+from costlake.operators.deliveries import POD_MEASURES, ROW_KEYS, keep_delivery, not_anomalous, with_usage_date
 from costlake.plans.cluster import GIB
 from costlake.sources.tables import POD_USAGE
 
 DAILY_COLUMNS = ["source", "usage_date", "namespace", "node", "cpu_usage_core_hours", "cpu_request_core_hours",
                  "memory_usage_gb_hours", "memory_request_gb_hours"]
 
+REPORT_COLUMNS = [*ROW_KEYS["pod_usage"], "node", *POD_MEASURES]
+
 
 def daily_usage(rows: DataFrame) -> DataFrame:
     """Daily usage of already-selected delivery rows: copies, empty nodes and impossible
@@ -36,32 +39,22 @@ def daily_usage(rows: DataFrame) -> DataFrame:
                  (F.sum("pod_request_memory_byte_seconds") / 3600 / GIB).alias("memory_request_gb_hours")))
 
 
-def _winners(candidates: DataFrame) -> DataFrame:
-    w = Window.partitionBy("source", "usage_date").orderBy(
-        F.col("hours").desc(), F.col("created").asc_nulls_last(), F.col("manifest_id").asc())
-    return candidates.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def process_batch(batch: DataFrame, batch_id: int, manifests: DataFrame, store: str) -> None:
-    """Merge one micro-batch of pod report rows into the stored daily aggregates."""
+    """Store one micro-batch of pod report rows and recompute the days it touches."""
     spark = batch.sparkSession
-    rows = with_usage_date(batch).persist()
-    created = manifests.select("manifest_id", F.col("manifest_creation_datetime").alias("created"))
-    new = (rows.groupBy("source", "usage_date", "manifest_id")
-           .agg(F.count_distinct("interval_start").alias("hours"))
-           .join(created, "manifest_id", "left"))
-    cand_path = os.path.join(store, "candidates")
-    new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(cand_path)
-    days = new.select("source", "usage_date").distinct()
-    everything = spark.read.parquet(cand_path).drop("batch_id").join(days, ["source", "usage_date"], "left_semi")
-    winners = _winners(everything).join(new.select("source", "usage_date", "manifest_id"),
-                                        ["source", "usage_date", "manifest_id"], "left_semi")
-    chosen = rows.join(winners.select("source", "usage_date", "manifest_id"), ["source", "usage_date", "manifest_id"],
-                       "left_semi")
-    (daily_usage(chosen).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "usage_date").parquet(os.path.join(store, "daily")))
-    rows.unpersist()
+    stored_rows = os.path.join(store, "rows")
+    replace = lambda df, path, *partitions: (
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+    replace(with_usage_date(batch.select(*REPORT_COLUMNS)).withColumn("batch_id", F.lit(batch_id)), stored_rows,
+            "source", "usage_date", "batch_id")
+    days = with_usage_date(batch.select("source", "interval_start")).select("source", "usage_date").distinct()
+    if days.isEmpty():
+        return
+    schema = StructType([f for f in POD_USAGE if f.name in REPORT_COLUMNS]).add("usage_date", DateType()).add("batch_id", LongType())
+    rows = spark.read.schema(schema).parquet(stored_rows).join(days, ["source", "usage_date"], "left_semi")
+    daily = daily_usage(keep_delivery(rows.select(*REPORT_COLUMNS), manifests))
+    # A day left without usage gets one row without a node, which replaces what was stored for it.
+    replace(days.join(daily, ["source", "usage_date"], "left"), os.path.join(store, "daily"), "source", "usage_date")
 
 
 def start(spark: SparkSession, landing: str, manifests: DataFrame, store: str, checkpoint: str,
@@ -80,4 +73,4 @@ def start(spark: SparkSession, landing: str, manifests: DataFrame, store: str, c
 
 def read_daily(spark: SparkSession, store: str) -> DataFrame:
     """The stored daily aggregates."""
-    return spark.read.parquet(os.path.join(store, "daily")).select(*DAILY_COLUMNS)
+    return spark.read.parquet(os.path.join(store, "daily")).filter("node IS NOT NULL").select(*DAILY_COLUMNS)
