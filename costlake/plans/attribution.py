@@ -249,8 +249,12 @@ def apply_markup(lines: DataFrame, pods: DataFrame, price_lists: DataFrame) -> D
     ln = lines.select("identity_line_item_id", "line_item_resource_id", "usage_date", "line_item_unblended_cost",
                       "line_item_blended_cost", "savings_plan_savings_plan_effective_cost", "amortized_cost")
     matched = ln.join(pairs, "line_item_resource_id")
-    priced = (with_price_list(matched, price_lists)
-              .groupBy("identity_line_item_id").agg(F.min_by("markup_percent", "source").alias("markup_percent")))
+    # A line matched to several clusters takes the list that comes first among all of theirs.
+    order = price_lists.select("price_list_id", F.struct(
+        F.coalesce("priority", F.lit(2**31 - 1)).alias("priority"), (-F.unix_micros("updated_timestamp")).alias("latest_first"),
+        (-F.col("price_list_id")).alias("highest_first")).alias("list_order"))
+    priced = (with_price_list(matched, price_lists).join(order, "price_list_id")
+              .groupBy("identity_line_item_id").agg(F.min_by("markup_percent", "list_order").alias("markup_percent")))
     p = F.coalesce(F.col("markup_percent"), F.lit(0.0)) / 100.0
     return (ln.join(priced, "identity_line_item_id", "left")
             .select("identity_line_item_id", F.coalesce(F.col("markup_percent"), F.lit(0.0)).alias("markup_percent"),

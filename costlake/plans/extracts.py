@@ -60,29 +60,34 @@ def expand_to_hours(azure: DataFrame) -> DataFrame:
                     (F.to_timestamp("usage_date") + F.make_dt_interval(hours=F.col("hour_index"))).alias("start_time")))
 
 
-# Tag keys (matched ignoring case) that carry subscription metadata on a VM.
-METERING_TAGS = {"role": "role", "sla": "sla", "usage": "usage", "product_id": "product_ids"}
+# Line types that stand for hours an instance ran; fees and negations don't.
+METERED_LINE_TYPES = ["Usage", "DiscountedUsage", "SavingsPlanCoveredUsage"]
 
 
 def metering_records(lines: DataFrame) -> DataFrame:
     """Hourly subscription metering records of tagged VM instances.
 
-    A record is one instance-hour of a line with an instance type and resource ID;
-    role, SLA, usage and product IDs come from the tags, keys matched ignoring case,
-    with defaults when absent. Records are keyed by (resource, hour) so reruns agree."""
+    One record per resource and hour, over the usage lines of instances that carry tags. Role, SLA,
+    usage and product IDs come from the tags, keys matched ignoring case, with defaults when absent.
+    An hour billed in several lines adds up, an hour of use at most."""
     lower_tags = F.transform_keys(F.col("tags"), lambda k, v: F.lower(k))
-    vm = lines.filter(F.col("product_instance_type").isNotNull() & F.col("resource_id").isNotNull())
-    tag = lambda k: F.try_element_at(lower_tags, F.lit(k))
-    return vm.select(
-        F.col("resource_id").alias("instance_id"), F.col("line_item_usage_account_id").alias("billing_account_id"),
-        F.col("line_item_usage_start_date").alias("start"), F.col("line_item_usage_end_date").alias("end"),
-        F.col("product_instance_type").alias("instance_type"), F.col("product_vcpu").try_cast("int").alias("vcpus"),
+    vm = lines.filter(F.col("product_instance_type").isNotNull() & F.col("resource_id").isNotNull()
+                      & F.col("line_item_line_item_type").isin(METERED_LINE_TYPES) & (F.size("tags") > 0))
+    latest = lambda c: F.max_by(c, F.struct("line_item_usage_end_date", "identity_line_item_id"))
+    hours = (vm.groupBy("resource_id", "line_item_usage_start_date")
+             .agg(latest(F.struct("line_item_usage_account_id", "line_item_usage_end_date", "product_instance_type", "product_vcpu",
+                                  lower_tags.alias("tags"))).alias("l"),
+                  F.least(F.sum("line_item_usage_amount"), F.lit(1.0)).alias("hours")))
+    tag = lambda k: F.try_element_at(F.col("l.tags"), F.lit(k))
+    return hours.select(
+        F.col("resource_id").alias("instance_id"), F.col("l.line_item_usage_account_id").alias("billing_account_id"),
+        F.col("line_item_usage_start_date").alias("start"), F.col("l.line_item_usage_end_date").alias("end"),
+        F.col("l.product_instance_type").alias("instance_type"), F.col("l.product_vcpu").try_cast("int").alias("vcpus"),
         F.coalesce(tag("role"), F.lit("Server")).alias("role"),
         F.coalesce(tag("sla"), F.lit("Premium")).alias("sla"),
         F.coalesce(tag("usage"), F.lit("Production")).alias("usage"),
-        F.split(F.coalesce(tag("product_id"), F.lit("")), "[,:]").alias("product_ids"),
-        F.col("line_item_usage_amount").alias("hours"),
-        F.sha2(F.concat_ws("|", F.col("resource_id"), F.col("line_item_usage_start_date").cast("string")), 256).alias("record_id"))
+        F.split(F.coalesce(tag("product_id"), F.lit("")), "[,:]").alias("product_ids"), "hours",
+        F.sha2(F.concat_ws("|", "resource_id", F.unix_seconds("line_item_usage_start_date")), 256).alias("record_id"))
 
 
 # ---------------------------------------------------------------- jobs

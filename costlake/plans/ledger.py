@@ -298,7 +298,7 @@ def distribute_to_vms(pods: DataFrame, node_labels: DataFrame, manifests: DataFr
     p = clean_pods(pods, manifests)
     dist = (distribute_platform(p, price_lists).unionByName(distribute_worker(pods, node_labels, manifests, price_lists))
             .groupBy("source", "usage_date", "namespace").agg(F.sum("distributed_cost").alias("distributed_cost"))
-            .filter(F.col("distributed_cost") > 0))
+            .filter(F.col("distributed_cost") != 0))
     eff = (R.pod_quantities(p).groupBy("source", "usage_date", "namespace").agg(F.sum("cpu_effective_core_hours").alias("_ns")))
     vms = (R.pod_quantities(vm_pod_rows(p)).groupBy("source", "usage_date", "namespace", "node", "vm_name")
            .agg(F.sum("cpu_effective_core_hours").alias("_vm")))
@@ -384,11 +384,10 @@ def vm_summary(pods: DataFrame, storage: DataFrame, manifests: DataFrame, price_
             .groupBy("source", "vm_name")
             .agg(F.max_by(F.struct("namespace", "node", "labels", "cpu_request_core_hours", "memory_request_gb_hours"),
                           F.struct("node", "namespace")).alias("_s")))
-    q = R.usage_quantities(v).join(v.select("source", "usage_date", "namespace", "node", "vm_name").distinct(),
-                                   ["source", "usage_date", "namespace", "node"])
-    compute = (R.rate_usage(q.drop("vm_name"), price_lists).join(
-        v.select("source", "usage_date", "namespace", "node", "vm_name").distinct(), ["source", "usage_date", "namespace", "node"])
-        .groupBy("source", "vm_name").agg(F.sum(F.col("cpu_cost") + F.col("memory_cost")).alias("compute_cost")))
+    # The ledger's quantities per VM instead of per namespace, so that VMs on one node each pay for their own.
+    per_vm = R.usage_quantities(v.withColumn("namespace", F.col("vm_name")))
+    compute = (R.rate_usage(per_vm, price_lists).groupBy("source", F.col("namespace").alias("vm_name"))
+               .agg(F.sum(F.col("cpu_cost") + F.col("memory_cost")).alias("compute_cost")))
     vm_pods = v.select("source", "namespace", "pod", "vm_name").distinct()
     claims = R.rate_claims(storage, manifests, price_lists)
     st = keep_delivery(storage, manifests).select("source", "usage_date", "namespace", "pod", "persistentvolumeclaim").distinct()
@@ -489,12 +488,28 @@ def flatten_rate_cards_job(spark: SparkSession, root: str) -> DataFrame:
         "price_list_id", "metric", "cost_type", "tag_key", "tag_value", "rate", "is_default", "currency")
 
 
+def before_latest_delivery(report: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The report as it was before each source's latest delivery arrived."""
+    latest = manifests.groupBy("source").agg(
+        F.max_by("manifest_id", F.struct("manifest_creation_datetime", "manifest_id")).alias("manifest_id"))
+    return report.join(latest, ["source", "manifest_id"], "left_anti")
+
+
 def replace_source_days_job(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the pending days of every cluster source in its daily pod ledger."""
+    """Bring the daily pod ledger up to date: what was stored before each source's latest delivery,
+    with the source's pending days and the days of that delivery recomputed."""
     t = Tables(spark, root)
-    ledger = pod_ledger(clean_pods(t.pod_usage, t.manifests))
-    scope = refresh_ranges(t.manifests).filter(F.col("pending_start").isNotNull())
-    return replace_pending_days(ledger, ledger, scope)
+    stored = pod_ledger(clean_pods(before_latest_delivery(t.pod_usage, t.manifests), t.manifests))
+    ranges = refresh_ranges(t.manifests)
+    arrived = (with_usage_date(t.pod_usage.select("source", "manifest_id", "interval_start"))
+               .join(ranges.select("source", F.col("latest_manifest_id").alias("manifest_id")), ["source", "manifest_id"], "left_semi")
+               .groupBy("source").agg(F.min("usage_date").alias("first"), F.max("usage_date").alias("last")))
+    scope = (ranges.join(arrived, "source", "left")
+             .select("source", F.least("pending_start", "first").alias("pending_start"), F.greatest("pending_end", "last").alias("pending_end"))
+             .filter(F.col("pending_start").isNotNull()))
+    touched = (with_usage_date(t.pod_usage).join(scope, "source")
+               .filter(F.col("usage_date").between(F.col("pending_start"), F.col("pending_end"))).select(*t.pod_usage.columns))
+    return replace_pending_days(stored, pod_ledger(clean_pods(touched, t.manifests)), scope)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
