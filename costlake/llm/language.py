@@ -92,7 +92,7 @@ def predict_text(text: str | None, model: dict, remembered: dict[str, np.ndarray
         return UNDETERMINED, 0.0
     if len(remembered) > REMEMBERED_WORDS:
         remembered.clear()
-    for word in counts.keys() - remembered.keys():
+    for word in set(counts).difference(remembered):
         remembered[word] = word_score(word, model)
     total = np.array(list(counts.values()), dtype=float) @ np.array([remembered[w] for w in counts])
     odds = np.exp(total - total.max())

@@ -51,7 +51,7 @@ class Transducer:
         """Add the missing transitions, counted behind a line feed, whose own two tokens are known."""
         if len(self.emitted) > REMEMBERED_FRAGMENTS:
             self.emitted.clear()
-        missing = list(set(fragments) - self.emitted.keys())
+        missing = list(set(fragments).difference(self.emitted))
         tokens = self.model.encode(["\n" + f for f in missing], num_threads=1)
         self.emitted.update((f, len(t) - 2) for f, t in zip(missing, tokens))
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -97,6 +98,10 @@ def fingerprint(keys: np.ndarray) -> np.ndarray:
     return (mixed(keys, 1_000_003) >> np.uint64(32)).astype(np.uint32)
 
 
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Encodes with a tokenizer that drops white space, so that words between it can be remembered."""
 
@@ -107,14 +112,18 @@ class Encoder:
         self.words: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode unseen words; a full stop or comma behind a letter is always a token of its own."""
+        """Encode unseen words. A full stop or comma behind a letter is always a token of its own, and
+        lower-case ASCII letters pass the normaliser unchanged, so such words go straight to the model."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        unseen = words - self.words.keys()
+        unseen = words.difference(self.words)
         ended = {w for w in unseen if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        plain = list((unseen - ended | {w[:-1] for w in ended} | {b".", b","}) - self.words.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(plain, encoded))
+        plain = list((unseen - ended | {w[:-1] for w in ended} | {b".", b","}).difference(self.words))
+        letters = [w for w in plain if w.isalpha() and w.islower()]
+        others = [w for w in plain if not (w.isalpha() and w.islower())]
+        self.words.update((w, packed([t.id for t in self.tokenizer.model.tokenize(w.decode())])) for w in letters)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.words.update((w, packed(e.ids)) for w, e in zip(others, encoded))
         self.words.update((w, self.words[w[:-1]] + self.words[w[-1:]]) for w in ended)
 
     def encode(self, text: str | None) -> bytes:
