@@ -18,6 +18,7 @@ from __future__ import annotations
 import functools
 import os
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -219,7 +220,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the shards under ``path``: its key, ``start`` (ids of all documents before
-    it), ``n_tokens`` and ``ids`` as written."""
+    it), ``n_tokens``, the CRC-32 ``checksum`` of its ids, and the ``ids`` as written."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before_part = parts.select("part", F.coalesce(F.sum("part_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before_part"))
@@ -231,17 +232,17 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                found = [(row["part"], row["seq"], key, start, len(ids) // 4, ids) for key, start, ids in OpenShard(row).documents()]
+                found = [(row["part"], row["seq"], key, start, len(ids) // 4, zlib.crc32(ids), ids) for key, start, ids in OpenShard(row).documents()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
-    columns = "part int, seq int, key bigint, start bigint, n_tokens bigint, ids binary"
+    columns = "part int, seq int, key bigint, start bigint, n_tokens bigint, checksum bigint, ids binary"
     schema = to_arrow_schema(StructType.fromDDL(columns))
     read = shards.mapInArrow(documents, columns)
-    return read.join(bases, ["part", "seq"]).select("key", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return read.join(bases, ["part", "seq"]).select("key", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "checksum", "ids")
 
 
 def token_shard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token shards, read them back, and give each document's place and checksum."""
     path = f"{Scratch(spark).root}/shards"
     write_token_shards(read_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
-    return read_token_shards(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_shards(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.col("checksum").alias("ids_crc32"))
