@@ -225,8 +225,9 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
     before_part = parts.select("part", F.coalesce(F.sum("part_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before_part"))
     before_shard = F.coalesce(F.sum("n_ids").over(Window.partitionBy("part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    bases = shards.select("part", "seq", before_shard.alias("before_shard")).join(before_part, "part").select(
-        "part", "seq", (F.col("before_part") + F.col("before_shard")).alias("base"))
+    # Stored, the few bytes per shard have a known size, so that Spark need not shuffle the ids to join them.
+    bases = Scratch(spark).store(shards.select("part", "seq", before_shard.alias("before_shard")).join(before_part, "part").select(
+        "part", "seq", (F.col("before_part") + F.col("before_shard")).alias("base")))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
