@@ -54,11 +54,11 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6 < share[F.col("lang")])
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("item"))
              .groupBy("lang", "item").agg(F.count("*").alias("n"))).persist()
-    marked = F.concat(F.lit(" "), F.col("item"), F.lit(" "))
-    grams_of = lambda size: F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - (size - 1), F.lit(1))),
-                                        lambda at: F.substring(marked, at, F.lit(size)))
-    grams = F.flatten(F.array(*[grams_of(size) for size in range(1, LONGEST_GRAM + 1)]))
-    gram_counts = words.select("lang", F.explode(grams).alias("item"), "n").groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    marked = words.select("lang", "n", F.concat(F.lit(" "), "item", F.lit(" ")).alias("marked"))
+    starts = marked.select("*", F.explode(F.sequence(F.lit(1), F.length("marked"))).alias("at"))
+    from_start = F.array(*[F.substring("marked", F.col("at"), F.lit(size)) for size in range(1, LONGEST_GRAM + 1)])
+    grams = starts.select("*", F.posexplode(from_start).alias("more", "item")).where(F.col("at") + F.col("more") <= F.length("marked"))
+    gram_counts = grams.groupBy("lang", "item").agg(F.sum("n").alias("n")).persist()
     model = {"langs": langs}
     for name, counts in (("words", words), ("grams", gram_counts)):
         table: dict[str, list[float]] = {}
@@ -70,6 +70,7 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
             table.setdefault(r["item"], list(floors))[langs.index(r["lang"])] = math.log(r["n"] / r["total"])
         model[name] = table
     words.unpersist()
+    gram_counts.unpersist()
     return model
 
 
