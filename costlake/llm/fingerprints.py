@@ -30,9 +30,9 @@ LEXICON_BITS = 2**23
 
 
 def terms(text: Column) -> Column:
-    """Sorted hashes of a text's distinct terms."""
+    """Hashes of a text's distinct terms."""
     words = F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
-    return F.array_sort(F.transform(F.array_distinct(words), lambda w: F.xxhash64(w)))
+    return F.transform(F.array_distinct(words), lambda w: F.xxhash64(w))
 
 
 def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, most_common: float = MOST_COMMON) -> Column:
@@ -61,7 +61,7 @@ def fingerprint(text: Column, known: Column) -> Column:
         drawings = F.array(*[redrawn(kept, n) for n in range(SUBSETS_EACH)])
         return F.concat(F.array(hashed(kept)), F.flatten(F.transform(drawings, lambda drawn: thinned(drawn, DENSITIES))))
 
-    return F.transform(F.array(F.filter(terms(text), in_band)), subsets)[0]
+    return F.transform(F.array(F.sort_array(F.filter(terms(text), in_band))), subsets)[0]
 
 
 def hashed(some: Column) -> Column:
