@@ -71,6 +71,11 @@ def overlay(*maps: Column) -> Column:
     return out
 
 
+def keep_keys(labels: Column, keys: list[str]) -> Column:
+    """The entries of a label map whose key is one of ``keys``, compared case-sensitively."""
+    return F.map_filter(F.coalesce(labels, empty_map()), lambda k, v: k.isin(keys))
+
+
 def columns_to_map(df_columns: list[str], prefix: str) -> Column:
     """Map of ``<key> -> value`` for every column named ``<prefix><key>``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.functions.labels import empty_map, bad_label_pieces, overlay, parse_cluster_labels
+from costlake.functions.labels import empty_map, bad_label_pieces, keep_keys, overlay, parse_cluster_labels
 from costlake.functions.times import cluster_date, days_in_month
 from costlake.operators.deliveries import (
     POD_MEASURES, clean_pods, clean_report, clean_storage, delivery_stats, with_usage_date,
@@ -29,6 +29,11 @@ def gb_months(byte_seconds: Column, usage_date: Column) -> Column:
     return byte_seconds / (F.lit(86400.0) * days_in_month(usage_date)) / GIB
 
 
+# Label keys that reports group by, and the key that names a virtual machine, which always stays.
+ENABLED_KEYS = ["app", "env", "team"]
+VM_NAME_KEY = "vm_kubevirt_io_name"
+
+
 # ---------------------------------------------------------------- pod quantities
 
 def pod_quantities(pods: DataFrame) -> DataFrame:
@@ -84,17 +89,16 @@ def hourly_label_maps(report: DataFrame, key: str, text_col: str) -> DataFrame:
         "source", "interval_start", key, parse_cluster_labels(F.col(f"{key}_text")).alias(f"{key}_map"))
 
 
-def pod_daily_summary(pods: DataFrame, node_labels: DataFrame, namespace_labels: DataFrame,
-                      manifests: DataFrame) -> DataFrame:
-    """Daily pod ledger per (source, usage_date, namespace, node, merged labels).
+def labelled_pod_ledger(pods: DataFrame, node_labels: DataFrame, namespace_labels: DataFrame,
+                        manifests: DataFrame) -> DataFrame:
+    """Daily pod quantities per (source, usage_date, namespace, node, merged labels).
 
     Labels are node labels overlaid by namespace labels overlaid by pod labels of the
     same source and hour. Pod quantities are summed per (hour, namespace, node, pod label
     text) before the label joins, with map-side partial aggregation, so the joins shuffle
     one row per label combination and hour rather than one per pod. Quantities are then
     summed per distinct combination of the three label texts, so labels are parsed and
-    merged once per combination and day instead of once per pod-hour. Node and cluster
-    capacity come from per-node-hour maxima.
+    merged once per combination and day instead of once per pod-hour.
     """
     p = clean_pods(pods, manifests)
     nl = hourly_label_texts(clean_report(node_labels, manifests, "node_labels"), "node", "node_labels")
@@ -109,8 +113,25 @@ def pod_daily_summary(pods: DataFrame, node_labels: DataFrame, namespace_labels:
     merged = by_text.withColumn("labels", overlay(parse_cluster_labels(F.col("node_text")),
                                                   parse_cluster_labels(F.col("namespace_text")),
                                                   parse_cluster_labels(F.col("pod_labels"))))
-    daily = (merged.groupBy("source", "usage_date", "namespace", "node", "labels")
-             .agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
+    return (merged.groupBy("source", "usage_date", "namespace", "node", "labels")
+            .agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
+
+
+def enabled_label_ledger(ledger: DataFrame, enabled: list[str]) -> DataFrame:
+    """The labelled pod ledger grouped anew by its ``enabled`` label keys alone.
+
+    The name of a virtual machine always stays. Rows left without labels have an empty map, so
+    that all sums are kept.
+    """
+    kept = ledger.withColumn("labels", keep_keys(F.col("labels"), [*enabled, VM_NAME_KEY]))
+    return (kept.groupBy("source", "usage_date", "namespace", "node", "labels")
+            .agg(*[F.sum(q).alias(q) for q in QUANTITIES]))
+
+
+def pod_daily_summary(pods: DataFrame, node_labels: DataFrame, namespace_labels: DataFrame,
+                      manifests: DataFrame) -> DataFrame:
+    """The labelled pod ledger with node and cluster capacity, which come from per-node-hour maxima."""
+    daily = labelled_pod_ledger(pods, node_labels, namespace_labels, manifests)
     cap = node_capacity_daily(clean_pods(pods, manifests, dedupe=False)).select(
         "source", "usage_date", "node", F.col("node_cpu_core_hours").alias("node_capacity_cpu_core_hours"),
         F.col("cluster_cpu_core_hours").alias("cluster_capacity_cpu_core_hours"))
@@ -316,6 +337,12 @@ def pod_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return pod_daily_summary(t.pod_usage, t.node_labels, t.namespace_labels, t.manifests)
 
 
+def enabled_label_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily pod quantities by the labels that are enabled for reports."""
+    t = Tables(spark, root)
+    return enabled_label_ledger(labelled_pod_ledger(t.pod_usage, t.node_labels, t.namespace_labels, t.manifests), ENABLED_KEYS)
+
+
 def storage_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return storage_daily_summary(t.storage_usage, t.pod_usage, t.manifests)
@@ -556,6 +583,15 @@ SELECT d.source, d.usage_date, d.namespace, d.node, d.labels, 'Pod' AS data_sour
 FROM d LEFT JOIN cap USING (source, usage_date, node)
 """
 
+ENABLED_LABEL_LEDGER_SQL = f"""
+SELECT source, usage_date, namespace, node,
+       map_from_entries(list_sort(list_filter(map_entries(labels), lambda e: e.key IN ('app', 'env', 'team', 'vm_kubevirt_io_name')))) AS labels,
+       sum(cpu_usage_core_hours) AS cpu_usage_core_hours, sum(cpu_request_core_hours) AS cpu_request_core_hours,
+       sum(cpu_effective_core_hours) AS cpu_effective_core_hours, sum(memory_usage_gb_hours) AS memory_usage_gb_hours,
+       sum(memory_request_gb_hours) AS memory_request_gb_hours, sum(memory_effective_gb_hours) AS memory_effective_gb_hours
+FROM ({POD_DAILY_SUMMARY_SQL}) GROUP BY ALL
+"""
+
 INHERIT_LABELS_SQL = f"""
 WITH p AS (SELECT source, interval_start, namespace, pod, arg_max(node, manifest_id) AS node, arg_max(pod_labels, manifest_id) AS t
            FROM pod_usage GROUP BY ALL),
