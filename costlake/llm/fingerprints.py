@@ -7,11 +7,13 @@ several random subsets of it. One changed term alters the hashes of the subsets
 and leaves the others alone, so the share of equal hashes tells how alike two documents are.
 Subsets come in several densities, so that long and short texts each have some with few terms.
 
-The lexicon can be sent to every task: a term in it occurs in at least ``rarest`` of all
-documents, so it can have no more than (distinct terms of a mean document) / ``rarest`` terms.
+The lexicon can be sent to every task: a term in it occurs in at least ``rarest`` of all distinct
+texts, so it can have no more than (distinct terms of a mean text) / ``rarest`` terms. Copies of a
+text count once, or the words of a text that is copied often would all seem common.
 
-Defined results: null and empty texts have a fingerprint of empty hashes, as have texts without
-a term in the band; two such are alike (1.0). Equal texts have equal fingerprints.
+Defined results: a text without a term in the band, say in a rare language, is known by all its
+terms. Null texts and those without any term have a fingerprint of empty hashes; two such are alike
+(1.0). Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from costlake.llm.common import Scratch, ascii_lower, read_table
 
-#: Shares of all documents between which a term's document frequency must lie.
+#: Shares of all distinct texts between which a term's document frequency must lie.
 RAREST, MOST_COMMON = 0.001, 0.2
 #: A random subset keeps one in 2^n terms of the lexicon. Each density has so many subsets.
 DENSITIES, SUBSETS_EACH = (3, 5, 7, 9), 16
@@ -38,10 +40,11 @@ def terms(text: Column) -> Column:
 def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, most_common: float = MOST_COMMON) -> Column:
     """The hashes of all terms in the band, as an array of 64-bit words to test bits in.
 
-    Document frequencies are counted over all of ``docs``.
+    Document frequencies are counted over the distinct texts of ``docs``.
     """
-    total = docs.count()
-    frequency = docs.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
+    texts = docs.select(F.xxhash64(text).alias("same"), F.col(text).alias("text"))
+    total = texts.select("same").distinct().count()
+    frequency = texts.dropDuplicates(["same"]).select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     kept = frequency.where(F.col("count").between(max(2, rarest * total), max(2, most_common * total)))
     place = F.pmod("term", F.lit(LEXICON_BITS))
     words = (kept.groupBy(F.floor(place / 64).alias("word"))
@@ -53,7 +56,10 @@ def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, most_co
 
 
 def fingerprint(text: Column, known: Column) -> Column:
-    """One 32-bit hash for the whole lexicon and for each random subset; null where no term is left."""
+    """One 32-bit hash for the whole lexicon and for each random subset; null where no term is left.
+
+    Without a term in the band, all terms of the text count.
+    """
     place = lambda t: F.pmod(t, F.lit(LEXICON_BITS))
     in_band = lambda t: F.call_function("shiftrightunsigned", F.get(known, F.shiftright(place(t), 6).cast("int")), t.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) != 0
 
@@ -61,7 +67,10 @@ def fingerprint(text: Column, known: Column) -> Column:
         drawings = F.array(*[redrawn(kept, n) for n in range(SUBSETS_EACH)])
         return F.concat(F.array(hashed(kept)), F.flatten(F.transform(drawings, lambda drawn: thinned(drawn, DENSITIES))))
 
-    return F.transform(F.array(F.sort_array(F.filter(terms(text), in_band))), subsets)[0]
+    def telling(every: Column) -> Column:
+        return F.transform(F.array(F.filter(every, in_band)), lambda kept: F.sort_array(F.when(F.size(kept) > 0, kept).otherwise(every)))[0]
+
+    return F.transform(F.transform(F.array(terms(text)), telling), subsets)[0]
 
 
 def hashed(some: Column) -> Column:

@@ -24,3 +24,19 @@ def test_edited_texts_take_the_start_of_the_next_document(spark):
     edited = sorted((r.doc_id or 0, r.edited) for r in edited_documents(docs, lexicon(docs), Scratch(spark)).collect())
     assert edited == [(0, "last"), (1, "abclas"), (2, ""), (5, "x"), (7, "123xy"), (7, "123xy"), (9, "")]
     assert edited_documents(docs.limit(0), lexicon(docs.limit(0)), Scratch(spark)).count() == 0
+
+
+def test_copied_texts_and_texts_without_common_terms_keep_their_own_fingerprints(spark):
+    copied, others = prose(1, 100), [prose(n, 100, 400) for n in range(2, 40)]
+    alone = ["only here", "nowhere else"]
+    docs = documents(spark, [copied] * 40 + others + alone)
+    prints = docs.select("doc_id", fingerprint(F.col("text"), lexicon(docs)).alias("f"))
+    found = {r.doc_id: r.text for r in prints.select("doc_id", as_text(F.col("f")).alias("text")).collect()}
+    assert found[0] == found[39] and len(set(found.values())) == 1 + len(others) + len(alone)
+    assert not any(text.startswith("-") for text in found.values())
+    once = documents(spark, [copied, *others, *alone])
+    assert lexicon_bits(spark, docs) == lexicon_bits(spark, once)
+
+
+def lexicon_bits(spark, docs):
+    return spark.range(1).select(lexicon(docs)).first()[0]
