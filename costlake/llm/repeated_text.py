@@ -9,11 +9,15 @@ suffixes that begin at anchors, and of those only the ones whose gram occurs twi
 an exchange of gram hashes tells beforehand. A suffix carries the bytes before it back to the first
 string it is the anchor of.
 
-Each task sorts its suffixes into a run and sends it front-coded, in ranges. A range's runs are
-combined by a loser tree that never compares known prefixes again. The shared prefixes of neighbours
+Each task sorts its suffixes into a run and sends it front-coded, in ranges: a gram's suffixes are all
+in one, picked by the gram's hash. A range's runs are combined by a loser tree that never compares known prefixes again. The shared prefixes of neighbours
 then tell which suffixes go on alike, and for how long, and together with the bytes before them
 which strings of full length are equal; all but the earliest go.
 
+A gram can be in more suffixes than one range should hold, say in a line that a third of all documents
+have. Its strings of full length are dealt out by their own hashes instead. A task sends only the
+earliest place of each, so that neither a frequent gram nor a frequent string burdens one task.
+
 Defined results: null texts are empty, and nothing shorter than ``LENGTH`` repeats. Matches never
 cross documents. Null ids come first. Rows that share an id follow each other by a hash of their
 text; if the text is equal too, they are one document and treated alike.
@@ -22,10 +26,11 @@ text; if the text is equal too, they are one document and treated alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,15 +43,17 @@ STARTS = LENGTH - GRAM + 1
 #: Bytes hashed at a time; positions within a stretch take the low bits of a packed number.
 STRETCH = 2**20 - LENGTH
 LOW = np.uint64(2**20 - 1)
-#: Suffixes merged in one range, about.
+#: Suffixes merged in one range, about, and the most that one gram may add to it.
 RANGE_SUFFIXES = 100_000
+#: Strings of frequent grams whose earliest place a task remembers before it sends them.
+REMEMBERED_STRINGS = 500_000
 #: An odd number and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 POWERS = np.cumprod(np.full(2**20, BASE, np.uint64), dtype=np.uint64)
 INVERSE_POWERS = np.cumprod(np.full(2**20, pow(BASE, -1, 2**64), np.uint64), dtype=np.uint64)
 
 RUN = ("range int, shared binary, lengths binary, rest binary, before binary, before_lengths binary, ids binary, ties binary, "
-       "anchors binary, lasts binary, id bigint, tie bigint, start bigint, end bigint")
+       "anchors binary, lasts binary, string binary, id bigint, tie bigint, start bigint, end bigint")
 SPAN = "id bigint, tie bigint, start bigint, end bigint"
 
 
@@ -75,46 +82,64 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def gram_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every anchor's hash per document, with its number and the first eight bytes of its gram."""
+    """Every anchor's hash per document, with its number."""
     for batch in batches:
-        rows: list[list[np.ndarray]] = [[], [], [], [], []]
+        rows: list[list[np.ndarray]] = [[], [], [], []]
         for doc, tie, text in zip(*(batch.column(c).to_pylist() for c in ("id", "tie", "text"))):
-            data = text.encode()
-            hashes, places, _, _ = anchors(data)
-            distinct, at, counts = np.unique(hashes, return_index=True, return_counts=True)
-            heads = np.array([int.from_bytes(data[p:p + 7]) for p in places[at].tolist()], np.int64)
-            for column, values in zip(rows, (np.full(len(at), doc), np.full(len(at), tie), distinct, counts, heads)):
+            distinct, counts = np.unique(anchors(text.encode())[0], return_counts=True)
+            for column, values in zip(rows, (np.full(len(distinct), doc), np.full(len(distinct), tie), distinct, counts)):
                 column.append(values.astype(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c or [np.zeros(0, np.int64)])) for c in rows], names=["id", "tie", "gram", "n", "head"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c or [np.zeros(0, np.int64)])) for c in rows], names=["id", "tie", "gram", "n"])
 
 
-def sorted_suffixes(limits: list[int]):
-    """Each task's suffixes as front-coded runs per range, and spans that repeat within the task."""
+def sorted_suffixes(ranges: int):
+    """Each task's suffixes as front-coded runs per range, the earliest places of strings with a frequent
+    gram, and spans that repeat within the task."""
     schema = to_arrow_schema(StructType.fromDDL(RUN))
-    limits = np.array(limits, np.int64)
+
+    def strings(places: dict[bytes, tuple[int, int, int]]) -> pa.RecordBatch:
+        ids, ties, starts = zip(*places.values())
+        columns = {"string": list(places), "id": ids, "tie": ties, "start": starts}
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(len(places), f.type) for f in schema], schema=schema)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: dict[tuple[bytes, bytes], tuple[int, int, int, int]] = {}
+        first: dict[tuple[int, bytes, bytes], tuple[int, int, int, int]] = {}
+        earliest: dict[bytes, tuple[int, int, int]] = {}
         spans: list[tuple[int, int, int, int]] = []
         for batch in batches:
-            for doc, tie, text, grams in zip(*(batch.column(c).to_pylist() for c in ("id", "tie", "text", "grams"))):
+            for doc, tie, text, grams, frequent in zip(*(batch.column(c).to_pylist() for c in ("id", "tie", "text", "grams", "frequent"))):
                 data = text.encode()
                 hashes, *bounds = anchors(data)
-                places, starts, lasts = (x[np.isin(hashes, grams)] for x in bounds)
-                for place, start, last in zip(places.tolist(), starts.tolist(), lasts.tolist()):
-                    suffix, entry = (data[place:last + LENGTH], data[start:place]), (doc, tie, place, last)
+                chosen = np.isin(hashes, grams)
+                parts = hashes[chosen].view(np.uint64) % np.uint64(ranges)
+                for part, place, start, last in zip(parts.tolist(), *(x[chosen].tolist() for x in bounds)):
+                    suffix, entry = (part, data[place:last + LENGTH], data[start:place]), (doc, tie, place, last)
                     other = first.setdefault(suffix, entry)
                     if other != entry:
                         first[suffix], (d, t, p, e) = min(other, entry), max(other, entry)
-                        spans.append((d, t, p - len(suffix[1]), e + LENGTH))
+                        spans.append((d, t, p - len(suffix[2]), e + LENGTH))
+                chosen = np.isin(hashes, frequent)
+                for start, last in zip(*(x[chosen].tolist() for x in bounds[1:])):
+                    for at in range(start, last + 1):
+                        string, here = blake2b(data[at:at + LENGTH], digest_size=16).digest(), (doc, tie, at)
+                        there = earliest.setdefault(string, here)
+                        if there != here:
+                            earliest[string], (d, t, p) = min(there, here), max(there, here)
+                            if spans and spans[-1][:2] == (d, t) and spans[-1][2] <= p <= spans[-1][3]:
+                                p = spans.pop()[2]
+                            spans.append((d, t, p, max(there, here)[2] + LENGTH))
+                    if len(earliest) >= REMEMBERED_STRINGS:
+                        yield strings(earliest)
+                        earliest.clear()
+        if earliest:
+            yield strings(earliest)
         ordered = sorted(first)
-        heads = np.array([int.from_bytes(s[:7]) for s, _ in ordered], np.int64)
-        cuts = [0, *np.searchsorted(heads, limits).tolist(), len(ordered)]
+        cuts = np.searchsorted(np.array([s[0] for s in ordered], np.int64), np.arange(ranges + 1)).tolist()
         rows = []
         for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
-                shared, lengths, rest = front_coded([s for s, _ in ordered[a:b]], LENGTH)
-                before = [s for _, s in ordered[a:b]]
+                shared, lengths, rest = front_coded([s for _, s, _ in ordered[a:b]], LENGTH)
+                before = [s for _, _, s in ordered[a:b]]
                 places = np.array([first[s] for s in ordered[a:b]], np.int64)
                 rows.append({"range": part, "shared": shared.astype(np.uint8).tobytes(), "lengths": lengths.astype(np.uint8).tobytes(), "rest": rest,
                              "before": b"".join(before), "before_lengths": np.array([*map(len, before)], np.uint8).tobytes(),
@@ -164,17 +189,19 @@ def repeats_in_range(table: pa.Table) -> pa.Table:
 
 def find_repeats(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Spans (``id``, ``tie``, ``start``, ``end`` in bytes) of ``docs`` (``id``, ``tie``, ``text``) that occur earlier."""
-    grams = scratch.store(docs.mapInArrow(gram_hashes, "id bigint, tie bigint, gram bigint, n bigint, head bigint"))
-    often = scratch.store(grams.groupBy("gram").agg(F.sum("n").alias("n"), F.first("head").alias("head")).where("n > 1"))
-    suffixes = often.agg(F.sum("n")).first()[0] or 0
-    ranges = 1 + suffixes // RANGE_SUFFIXES
-    limits = sorted(set(often.approxQuantile("head", [n / ranges for n in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
-    wanted = grams.join(often.select("gram"), "gram").groupBy("id", "tie").agg(F.collect_list("gram").alias("grams"))
-    runs = scratch.store(docs.join(wanted, ["id", "tie"]).mapInArrow(sorted_suffixes([int(x) for x in limits]), RUN))
+    grams = scratch.store(docs.mapInArrow(gram_hashes, "id bigint, tie bigint, gram bigint, n bigint"))
+    often = scratch.store(grams.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram", "n", (F.col("n") > RANGE_SUFFIXES).alias("hot")))
+    suffixes = often.where("not hot").agg(F.sum("n")).first()[0] or 0
+    wanted = grams.join(often.select("gram", "hot"), "gram").groupBy("id", "tie").agg(
+        F.collect_list(F.when(~F.col("hot"), F.col("gram"))).alias("grams"), F.collect_list(F.when(F.col("hot"), F.col("gram"))).alias("frequent"))
+    runs = scratch.store(docs.join(wanted, ["id", "tie"]).mapInArrow(sorted_suffixes(1 + suffixes // RANGE_SUFFIXES), RUN))
     scratch.drop(grams, often)
-    within = runs.where("range is null").select("id", "tie", "start", "end")
+    within = runs.where("range is null and string is null").select("id", "tie", "start", "end")
     across = runs.where("range is not null").groupBy("range").applyInArrow(repeats_in_range, SPAN)
-    return within.union(across)
+    # Places in rows that are one document rank alike.
+    rank = F.rank().over(Window.partitionBy("string").orderBy("id", "tie", "start"))
+    dealt = runs.where("string is not null").select("id", "tie", "start", (F.col("start") + LENGTH).alias("end"), rank.alias("rank")).where("rank > 1").drop("rank")
+    return within.union(across).union(dealt)
 
 
 def without_spans(text: str, spans: list[dict] | None) -> tuple[int, int, int, bytes]:
