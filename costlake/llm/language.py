@@ -3,10 +3,12 @@
 A text is scored per language by the log frequency of its words. A word the model has not seen
 falls back to its character 4-grams; if none of those is known either, to its 3-grams, and so on
 down to single characters. The model is two tables of log frequencies, learned with Spark from
-labelled texts, and small enough to send to every task.
+labelled texts, and small enough to send to every task. All languages are smoothed over the same
+items, so that one with few or none of them isn't taken for likely.
 
-Defined results: a text that is null or has no letter is ``und`` with score 0, and so is every
-text if nothing was labelled. Labels that are null don't teach. Ties go to the language that
+Defined results: a text that is null, has no letter or none that the model knows is ``und`` with
+score 0, and so is every text if nothing was labelled. Every other score is above 0, also if ``und``
+is a label itself. Labels that are null or have no text with a letter don't teach. Ties go to the language that
 sorts first. Columns of the scored table are returned as they are, whatever their names.
 """
 
@@ -30,52 +32,56 @@ TRAINING_TEXTS = 20_000
 #: Entries kept per table: the most frequent words, and the most frequent character n-grams.
 TABLE_ENTRIES = 100_000
 LONGEST_GRAM = 4
+#: Added to every language's count of every item in a table.
+SMOOTHING = 0.5
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Word scores remembered by one task.
 REMEMBERED_WORDS = 400_000
 
 
-def frequencies(counts: DataFrame) -> DataFrame:
-    """``item``, ``lang``, ``n`` of the most frequent items, with each language's total of all items."""
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.groupBy("item").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "item").limit(TABLE_ENTRIES)
-    return counts.join(kept, "item").join(totals, "lang").select("item", "lang", "n", "total")
+def frequencies(counts: DataFrame) -> tuple[list[str], dict[str, list[float]]]:
+    """The languages in ``counts`` (``lang``, ``item``, ``n``), and their log frequencies of the most frequent items.
+
+    Single characters come first, so that no alphabet is missing.
+    """
+    totals = {r["lang"]: r["total"] for r in counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy("lang").collect()}
+    kept = counts.groupBy("item").agg(F.sum("n").alias("all")).orderBy(F.length("item") > 1, F.desc("all"), "item").limit(TABLE_ENTRIES)
+    rows = counts.join(kept, "item").select("item", "lang", "n").collect()
+    spread = SMOOTHING * len({r["item"] for r in rows})
+    langs = sorted(totals)
+    place = {lang: n for n, lang in enumerate(langs)}
+    unseen = [math.log(SMOOTHING / (totals[lang] + spread)) for lang in langs] if rows else []
+    table: dict[str, list[float]] = {}
+    for r in rows:
+        table.setdefault(r["item"], list(unseen))[place[r["lang"]]] = math.log((r["n"] + SMOOTHING) / (totals[r["lang"]] + spread))
+    return langs, table
 
 
 def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict:
     """Learn word and n-gram log frequencies from about ``TRAINING_TEXTS`` labelled texts."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    langs = sorted(sizes)
-    if not langs:
+    if not sizes:
         return {"langs": []}
-    each = TRAINING_TEXTS / len(langs)
-    share = F.create_map(*[x for name in langs for x in (F.lit(name), F.lit(each / sizes[name]))])
+    each = TRAINING_TEXTS / len(sizes)
+    share = F.create_map(*[x for name in sizes for x in (F.lit(name), F.lit(each / sizes[name]))])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6 < share[F.col("lang")])
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("item"))
              .groupBy("lang", "item").agg(F.count("*").alias("n"))).persist()
     marked = words.select("lang", "n", F.concat(F.lit(" "), "item", F.lit(" ")).alias("marked"))
     starts = marked.select("*", F.explode(F.sequence(F.lit(1), F.length("marked"))).alias("at"))
     from_start = F.array(*[F.substring("marked", F.col("at"), F.lit(size)) for size in range(1, LONGEST_GRAM + 1)])
-    grams = starts.select("*", F.posexplode(from_start).alias("more", "item")).where(F.col("at") + F.col("more") <= F.length("marked"))
+    grams = starts.select("*", F.posexplode(from_start).alias("more", "item")).where((F.col("at") + F.col("more") <= F.length("marked")) & (F.col("item") != " "))
     gram_counts = grams.groupBy("lang", "item").agg(F.sum("n").alias("n")).persist()
-    model = {"langs": langs}
-    for name, counts in (("words", words), ("grams", gram_counts)):
-        table: dict[str, list[float]] = {}
-        floors = [0.0] * len(langs)
-        rows = frequencies(counts).collect()
-        for r in rows:
-            floors[langs.index(r["lang"])] = math.log(0.5 / r["total"])
-        for r in rows:
-            table.setdefault(r["item"], list(floors))[langs.index(r["lang"])] = math.log(r["n"] / r["total"])
-        model[name] = table
+    langs, known_words = frequencies(words)
+    _, known_grams = frequencies(gram_counts)
     words.unpersist()
     gram_counts.unpersist()
-    return model
+    return {"langs": langs, "words": known_words, "grams": known_grams}
 
 
-def word_score(word: str, model: dict) -> np.ndarray:
-    """Log frequency of one word per language, from the longest n-grams known if the word is not."""
+def word_score(word: str, model: dict) -> np.ndarray | None:
+    """Log frequency of one word per language, from the longest n-grams known if the word is not; None if none is."""
     known = model["words"].get(word)
     if known is not None:
         return np.array(known)
@@ -84,18 +90,19 @@ def word_score(word: str, model: dict) -> np.ndarray:
         found = [g for at in range(len(marked) - size + 1) if (g := model["grams"].get(marked[at:at + size])) is not None]
         if found:
             return np.mean(found, axis=0)
-    return np.zeros(len(model["langs"]))
+    return None
 
 
-def predict_text(text: str | None, model: dict, remembered: dict[str, np.ndarray]) -> tuple[str, float]:
+def predict_text(text: str | None, model: dict, remembered: dict[str, np.ndarray | None]) -> tuple[str, float]:
     counts = Counter(LETTERS.findall(text.lower())) if text and model["langs"] else Counter()
-    if not any(map(str.isalpha, "".join(list(counts)[:50]))) and not any(map(str.isalpha, "".join(counts))):
-        return UNDETERMINED, 0.0
     if len(remembered) > REMEMBERED_WORDS:
         remembered.clear()
     for word in set(counts).difference(remembered):
         remembered[word] = word_score(word, model)
-    total = np.array(list(counts.values()), dtype=float) @ np.array([remembered[w] for w in counts])
+    known = [w for w in counts if remembered[w] is not None]
+    if not known:
+        return UNDETERMINED, 0.0
+    total = np.array([counts[w] for w in known], dtype=float) @ np.array([remembered[w] for w in known])
     odds = np.exp(total - total.max())
     best = int(odds.argmax())
     return model["langs"][best], float(odds[best] / odds.sum())
@@ -107,7 +114,7 @@ def identify_languages(docs: DataFrame, model: dict, text: str = "text") -> Data
     packed = docs.select(as_row(docs).alias("row"), F.col(text).alias("scored"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered: dict[str, np.ndarray] = {}
+        remembered: dict[str, np.ndarray | None] = {}
         for batch in batches:
             found = [predict_text(t, shared.value, remembered) for t in batch.column("scored").to_pylist()]
             yield pa.RecordBatch.from_arrays(

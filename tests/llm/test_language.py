@@ -18,3 +18,14 @@ def test_unseen_words_fall_back_and_texts_without_letters_are_undetermined(spark
     found = {r.row.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, model).collect()}
     assert [found[n][0] for n in range(6)] == ["en", "de", "en", "und", "und", "und"]
     assert {r.lang_pred for r in identify_languages(docs, train_languages(labelled.limit(0))).collect()} == {"und"}
+
+
+def test_labels_with_few_or_no_words_do_not_draw_other_texts(spark, monkeypatch):
+    monkeypatch.setattr("costlake.llm.language.TABLE_ENTRIES", 60)
+    english = [("the dog and the cat sleep in the house", "en")] * 30 + [("the bird sings and the cat listens", "en")] * 30
+    german = [("der hund und die katze schlafen im haus", "de")] * 60
+    rare = [("qoph zayin", "aa"), ("12 !?", "ab"), ("", "zz")]
+    model = train_languages(spark.createDataFrame(english + german + rare, "text string, lang string"))
+    assert model["langs"] == ["aa", "de", "en"]
+    docs = documents(spark, ["the cat and the bird", "der hund und die katze", "кот"])
+    assert {r.row.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()} == {0: "en", 1: "de", 2: "und"}
