@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from costlake.llm.common import Scratch, read_table
 from costlake.llm.decontamination import decontaminate
-from costlake.llm.language import UNDETERMINED, identify_languages, train_languages
+from costlake.llm.language import identify_languages, train_languages
 from costlake.llm.mixing import mix_sources, repeated
 from costlake.llm.near_duplicates import one_per_group
 from costlake.llm.token_shards import read_token_shards, write_token_shards
@@ -25,8 +25,14 @@ PREFERENCES = (1.5, 1.25, 1.0)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    return identify_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    """Documents whose language can be told; those without a letter, or with none that labelled texts have, go.
+
+    If no text is labelled, all documents with a letter stay.
+    """
+    model = train_languages(docs)
+    if not model["langs"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where("score > 0").select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
