@@ -1,13 +1,13 @@
 """Count the tokens of texts exactly as a SentencePiece BPE model gives them.
 
-The tokenizer is compiled into a transducer over fragments. No piece of the vocabulary goes on
+Counts of text fragments are remembered and added up. No piece of the vocabulary goes on
 past a space or a line feed, so after either the tokenizer is back in a known state, and a
-fragment between two of them always emits the same number of tokens. Transitions are filled in
-on first use from the model itself.
+fragment between two of them always emits the same number of tokens. The model itself counts each
+fragment on first use.
 
 A long text is cut into chunks anywhere. A chunk's state map is its first and last, possibly
 incomplete, fragment and the tokens emitted between them. Two maps compose into one by counting
-the fragment that their cut had split; neighbours compose in parallel until one map is left.
+the fragment that their cut had split; neighbours compose, within one task, until one map is left.
 
 Defined results: null and empty texts have no tokens. Columns of the counted table are returned
 as they are, whatever their names.
