@@ -22,13 +22,16 @@ DEFAULT_MARKUP_PERCENT = 10.0
 def aws_lines(aws: DataFrame, manifests: DataFrame) -> DataFrame:
     """AWS lines once per identity_line_item_id (latest delivery), with usage_date, tags and
     cost_category maps, amortised cost and '' resource IDs as NULL."""
-    lines = latest_aws_lines(aws, manifests)
-    cols = aws.columns
+    return aws_columns(latest_aws_lines(aws, manifests))
+
+
+def aws_columns(lines: DataFrame) -> DataFrame:
+    """Raw AWS lines with the columns that all jobs derive from them."""
     return lines.select(
         "*",
         utc_date(F.col("line_item_usage_start_date")).alias("usage_date"),
-        aws_tags(cols).alias("tags"),
-        aws_cost_category(cols).alias("cost_category"),
+        aws_tags(lines.columns).alias("tags"),
+        aws_cost_category(lines.columns).alias("cost_category"),
         aws_amortized_cost().alias("amortized_cost"),
         nonempty(F.col("line_item_resource_id")).alias("resource_id"),
     )
@@ -36,9 +39,13 @@ def aws_lines(aws: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def azure_lines(azure: DataFrame) -> DataFrame:
     """Azure rows once (ignoring manifest_id) with parsed date, tags, instance type and units."""
-    a = distinct_azure(azure)
+    return azure_columns(distinct_azure(azure))
+
+
+def azure_columns(rows: DataFrame) -> DataFrame:
+    """Raw Azure rows with the columns that all jobs derive from them."""
     qty, unit = azure_quantity_unit(F.col("Quantity"), F.col("UnitOfMeasure"), F.col("MeterCategory"))
-    return a.select(
+    return rows.select(
         "*",
         azure_date(F.col("Date")).alias("usage_date"),
         azure_tags(F.col("Tags")).alias("tags_map"),
@@ -50,9 +57,13 @@ def azure_lines(azure: DataFrame) -> DataFrame:
 
 def gcp_lines(gcp: DataFrame) -> DataFrame:
     """GCP rows once (exact repeats removed) with label maps, first credit and instance type."""
-    g = distinct_gcp(gcp)
+    return gcp_columns(distinct_gcp(gcp))
+
+
+def gcp_columns(rows: DataFrame) -> DataFrame:
+    """Raw GCP rows with the columns that all jobs derive from them."""
     sys_labels = kv_array_to_map(F.col("system_labels"))
-    return g.select(
+    return rows.select(
         "*",
         utc_date(F.col("usage_start_time")).alias("usage_date"),
         kv_array_to_map(F.col("labels")).alias("labels_map"),
@@ -65,7 +76,9 @@ def gcp_lines(gcp: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- daily summaries
 
 def aws_daily_summary(lines: DataFrame, markup_percent: float = DEFAULT_MARKUP_PERCENT) -> DataFrame:
-    """Daily AWS summary per account, service, region, instance type, unit and tags."""
+    """Daily AWS summary per account, service, region, instance type, unit and tags.
+
+    ``source`` is the source that bills the group, the first by name if there are several."""
     amort = aws_amortized_cost(SAVINGS_PLAN_AMORTISED_TYPES_SUMMARY)
     return (lines.groupBy(
         "usage_date", F.col("line_item_usage_account_id").alias("usage_account_id"),
@@ -76,15 +89,16 @@ def aws_daily_summary(lines: DataFrame, markup_percent: float = DEFAULT_MARKUP_P
              F.sum("line_item_blended_cost").alias("blended_cost"),
              F.sum("savings_plan_savings_plan_effective_cost").alias("savingsplan_effective_cost"),
              F.sum(amort).alias("amortized_cost"),
-             F.count_distinct("resource_id").alias("resource_count"))
+             F.count_distinct("resource_id").alias("resource_count"), F.min("source").alias("source"))
         .withColumn("markup_cost", F.col("unblended_cost") * (markup_percent / 100.0))
         .select("usage_date", "usage_account_id", "service", "region", "instance_type", "unit", "tags",
                 "usage_amount", "unblended_cost", "blended_cost", "savingsplan_effective_cost",
-                "amortized_cost", "markup_cost", "resource_count"))
+                "amortized_cost", "markup_cost", "resource_count", "source"))
 
 
 def azure_daily_summary(lines: DataFrame, markup_percent: float = DEFAULT_MARKUP_PERCENT) -> DataFrame:
-    """Daily Azure summary per subscription, service, location, instance type, unit, currency and tags."""
+    """Daily Azure summary per subscription, service, location, instance type, unit, currency and tags,
+    with the billing ``source``."""
     return (lines.groupBy(
         "usage_date", F.col("SubscriptionId").alias("subscription_id"),
         F.col("MeterCategory").alias("service_name"), F.col("ResourceLocation").alias("resource_location"),
@@ -92,15 +106,16 @@ def azure_daily_summary(lines: DataFrame, markup_percent: float = DEFAULT_MARKUP
         F.col("tags_map").alias("tags"))
         .agg(F.sum("usage_quantity").alias("usage_quantity"),
              F.sum("CostInBillingCurrency").alias("pretax_cost"),
-             F.count_distinct(F.when(F.col("instance_type").isNotNull(), F.col("ResourceId"))).alias("instance_count"))
+             F.count_distinct(F.when(F.col("instance_type").isNotNull(), F.col("ResourceId"))).alias("instance_count"),
+             F.min("source").alias("source"))
         .withColumn("markup_cost", F.col("pretax_cost") * (markup_percent / 100.0))
         .select("usage_date", "subscription_id", "service_name", "resource_location", "instance_type",
                 "unit_of_measure", "currency", "tags", "usage_quantity", "pretax_cost", "markup_cost",
-                "instance_count"))
+                "instance_count", "source"))
 
 
 def gcp_daily_summary(lines: DataFrame, markup_percent: float = DEFAULT_MARKUP_PERCENT) -> DataFrame:
-    """Daily GCP summary per account, project, service, SKU, region, invoice month and labels.
+    """Daily GCP summary per account, project, service, SKU, region, invoice month and labels, with the billing ``source``.
     Markup applies to cost before credits; a day split over two invoice months stays two rows."""
     return (lines.groupBy(
         "usage_date", F.col("billing_account_id").alias("account_id"), "project_id", "service_id", "sku_id",
@@ -108,15 +123,15 @@ def gcp_daily_summary(lines: DataFrame, markup_percent: float = DEFAULT_MARKUP_P
         F.col("usage_pricing_unit").alias("unit"), F.col("labels_map").alias("labels"))
         .agg(F.sum("usage_amount_in_pricing_units").alias("usage_amount"),
              F.sum("cost").alias("unblended_cost"),
-             F.sum("credit_amount").alias("credit_amount"))
+             F.sum("credit_amount").alias("credit_amount"), F.min("source").alias("source"))
         .withColumn("markup_cost", F.col("unblended_cost") * (markup_percent / 100.0)))
 
 
 # ---------------------------------------------------------------- ingest shapes
 
-def ingest_aws(aws: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Normalised AWS lines: one per line ID, tags and cost categories as maps."""
-    return aws_lines(aws, manifests).select(
+def ingest_aws(lines: DataFrame) -> DataFrame:
+    """Normalised AWS lines, with tags and cost categories as maps."""
+    return lines.select(
         "identity_line_item_id", "source", "manifest_id", "usage_date", "line_item_usage_account_id",
         "line_item_line_item_type", "line_item_product_code",
         F.col("resource_id").alias("line_item_resource_id"), "product_instance_type",
@@ -124,22 +139,18 @@ def ingest_aws(aws: DataFrame, manifests: DataFrame) -> DataFrame:
         "savings_plan_savings_plan_effective_cost", "tags", "cost_category")
 
 
-def ingest_azure(azure: DataFrame) -> DataFrame:
-    """Normalised Azure rows, one per row distinct apart from its delivery."""
-    a = distinct_azure(azure)
-    return a.select(
-        "source", "manifest_id", azure_date(F.col("Date")).alias("usage_date"),
-        F.col("SubscriptionId").alias("subscription_id"), F.col("ResourceId").alias("resource_id"),
-        F.col("MeterCategory").alias("meter_category"), F.col("MeterName").alias("meter_name"),
-        F.col("UnitOfMeasure").alias("unit_of_measure"), F.col("Quantity").alias("quantity"),
-        F.col("CostInBillingCurrency").alias("cost"), F.col("BillingCurrencyCode").alias("currency"),
-        azure_instance_type(F.col("AdditionalInfo")).alias("instance_type"),
-        azure_tags(F.col("Tags")).alias("tags"))
+def ingest_azure(lines: DataFrame) -> DataFrame:
+    """Normalised Azure rows."""
+    return lines.select(
+        "source", "manifest_id", "usage_date", F.col("SubscriptionId").alias("subscription_id"), F.col("ResourceId").alias("resource_id"),
+        F.col("MeterCategory").alias("meter_category"), F.col("MeterName").alias("meter_name"), F.col("UnitOfMeasure").alias("unit_of_measure"),
+        F.col("Quantity").alias("quantity"), F.col("CostInBillingCurrency").alias("cost"), F.col("BillingCurrencyCode").alias("currency"),
+        "instance_type", F.col("tags_map").alias("tags"))
 
 
-def ingest_gcp(gcp: DataFrame) -> DataFrame:
+def ingest_gcp(lines: DataFrame) -> DataFrame:
     """Normalised GCP rows: label maps, first credit, instance type."""
-    return gcp_lines(gcp).select(
+    return lines.select(
         "source", "usage_date", "invoice_month", "billing_account_id", "project_id", "service_description",
         "sku_description", "resource_name", "usage_amount_in_pricing_units", "cost", "credit_amount",
         "instance_type", F.col("labels_map").alias("labels"))
@@ -200,18 +211,20 @@ def multicloud_lines(aws_l: DataFrame, azure_l: DataFrame, gcp_l: DataFrame) ->
     """All three bills in one shape: source_type, usage_date, account, service, region, currency, cost.
 
     AWS contributes amortised cost, Azure its billing-currency cost and GCP cost plus
-    its first credit."""
+    its first credit. ``raw_cost`` leaves the ``credit`` out."""
     a = aws_l.select(F.lit("AWS").alias("source_type"), "usage_date",
                      F.col("line_item_usage_account_id").alias("account"),
                      F.col("line_item_product_code").alias("service"), F.col("product_region").alias("region"),
-                     F.col("line_item_currency_code").alias("currency"), F.col("amortized_cost").alias("cost"))
+                     F.col("line_item_currency_code").alias("currency"), F.col("amortized_cost").alias("raw_cost"),
+                     F.lit(0.0).alias("credit"))
     z = azure_l.select(F.lit("Azure").alias("source_type"), "usage_date", F.col("SubscriptionId").alias("account"),
                        F.col("MeterCategory").alias("service"), F.lower("ResourceLocation").alias("region"),
-                       F.col("BillingCurrencyCode").alias("currency"), F.col("CostInBillingCurrency").alias("cost"))
+                       F.col("BillingCurrencyCode").alias("currency"), F.col("CostInBillingCurrency").alias("raw_cost"),
+                       F.lit(0.0).alias("credit"))
     g = gcp_l.select(F.lit("GCP").alias("source_type"), "usage_date", F.col("project_id").alias("account"),
                      F.col("service_description").alias("service"), F.col("location_region").alias("region"),
-                     "currency", (F.col("cost") + F.col("credit_amount")).alias("cost"))
-    return a.unionByName(z).unionByName(g)
+                     "currency", F.col("cost").alias("raw_cost"), F.col("credit_amount").alias("credit"))
+    return a.unionByName(z).unionByName(g).withColumn("cost", F.col("raw_cost") + F.col("credit"))
 
 
 def multicloud_costs(aws_l: DataFrame, azure_l: DataFrame, gcp_l: DataFrame) -> DataFrame:
@@ -238,6 +251,13 @@ def convert_currency(df: DataFrame, rates: DataFrame, target: str, amount: str =
     return j.withColumn(amount, F.col(amount) * factor).drop("_cur", "_rate", "_target_rate")
 
 
+def in_dollars(df: DataFrame, rates: DataFrame, *amounts: str) -> DataFrame:
+    """Convert ``amounts`` of each row from its ``currency`` to US dollars; an unknown currency counts as dollars."""
+    known = rates.select(F.col("currency_type").alias("_currency"), F.col("exchange_rate").alias("_rate"))
+    joined = df.join(known, F.col("currency") == F.col("_currency"), "left")
+    return joined.withColumns({name: F.col(name) / F.coalesce("_rate", F.lit(1.0)) for name in amounts}).drop("_currency", "_rate")
+
+
 def currency_converted_report(aws_l: DataFrame, azure_l: DataFrame, gcp_l: DataFrame, rates: DataFrame,
                               target: str = "EUR") -> DataFrame:
     lines = convert_currency(multicloud_lines(aws_l, azure_l, gcp_l), rates, target)
@@ -365,32 +385,6 @@ def infer_disk_capacity(aws_l: DataFrame, azure_l: DataFrame | None, storage: Da
 
 # ---------------------------------------------------------------- jobs
 
-def aws_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return aws_daily_summary(aws_lines(t.aws_bill, t.manifests))
-
-
-def azure_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return azure_daily_summary(azure_lines(Tables(spark, root).azure_bill))
-
-
-def gcp_daily_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return gcp_daily_summary(gcp_lines(Tables(spark, root).gcp_bill))
-
-
-def ingest_aws_bill_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return ingest_aws(t.aws_bill, t.manifests)
-
-
-def ingest_azure_bill_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_azure(Tables(spark, root).azure_bill)
-
-
-def ingest_gcp_bill_job(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_gcp(Tables(spark, root).gcp_bill)
-
-
 def ec2_instance_summary_job(spark: SparkSession, root: str, month: str = "2026-11") -> DataFrame:
     t = Tables(spark, root)
     return ec2_instance_summary(aws_lines(t.aws_bill, t.manifests), month)
@@ -595,7 +589,7 @@ FROM l GROUP BY ALL
 """
 
 
-def _kv_map_sql(expr: str) -> str:
+def kv_map_sql(expr: str) -> str:
     """DuckDB: GCP key/value JSON array text -> map, last value of a repeated key, bad text -> empty."""
     arr = f"CASE WHEN json_valid({expr}) THEN TRY_CAST(from_json({expr}, '[{{\"key\":\"VARCHAR\",\"value\":\"VARCHAR\"}}]') AS STRUCT(key VARCHAR, value VARCHAR)[]) END"
     last = f"list_filter({arr}, lambda e, i: NOT list_contains(list_transform(list_slice({arr}, i + 1, len({arr})), lambda x: x.key), e.key))"
@@ -605,14 +599,14 @@ def _kv_map_sql(expr: str) -> str:
 GCP_DAILY_SUMMARY_SQL = f"""
 WITH g AS ({GCP_DISTINCT_ROWS_SQL})
 SELECT usage_date, billing_account_id AS account_id, project_id, service_id, sku_id, location_region AS region, invoice_month,
-       {_kv_map_sql('system_labels')}['compute.googleapis.com/machine_spec'] AS instance_type, usage_pricing_unit AS unit,
-       {_kv_map_sql('labels')} AS labels, sum(usage_amount_in_pricing_units) AS usage_amount, sum(cost) AS unblended_cost,
+       {kv_map_sql('system_labels')}['compute.googleapis.com/machine_spec'] AS instance_type, usage_pricing_unit AS unit,
+       {kv_map_sql('labels')} AS labels, sum(usage_amount_in_pricing_units) AS usage_amount, sum(cost) AS unblended_cost,
        sum(credit_amount) AS credit_amount, sum(cost) * 0.1 AS markup_cost
 FROM g GROUP BY ALL
 """
 
 
-def _azure_tags_sql(expr: str) -> str:
+def azure_tags_sql(expr: str) -> str:
     wrapped = (f"CASE WHEN trim(coalesce({expr}, '')) = '' THEN '{{}}' WHEN starts_with(trim({expr}), '{{') "
                f"THEN trim({expr}) ELSE '{{' || trim({expr}) || '}}' END")
     return f"coalesce(TRY_CAST(TRY_CAST({wrapped} AS JSON) AS MAP(VARCHAR, VARCHAR)), MAP {{}}::MAP(VARCHAR, VARCHAR))"
@@ -622,7 +616,7 @@ _AZURE_SERVICE_TYPE = "CASE WHEN json_valid(AdditionalInfo) THEN json_extract_st
 
 AZURE_DAILY_SUMMARY_SQL = f"""
 WITH z AS ({AZURE_DISTINCT_ROWS_SQL}),
-x AS (SELECT *, {_azure_tags_sql('Tags')} AS tag_map, {_AZURE_SERVICE_TYPE} AS instance_type,
+x AS (SELECT *, {azure_tags_sql('Tags')} AS tag_map, {_AZURE_SERVICE_TYPE} AS instance_type,
              CASE WHEN UnitOfMeasure = '10 Hours' THEN Quantity * 10
                   WHEN UnitOfMeasure = '100 Hours' AND MeterCategory <> 'Virtual Machines' THEN Quantity * 100
                   ELSE Quantity END AS q,
@@ -641,7 +635,7 @@ WITH z AS (SELECT * EXCLUDE (manifest_id), max(manifest_id) AS manifest_id FROM
 SELECT source, manifest_id, coalesce(try_strptime("Date", '%Y-%m-%d'), try_strptime("Date", '%m/%d/%Y'))::DATE AS usage_date,
        SubscriptionId AS subscription_id, ResourceId AS resource_id, MeterCategory AS meter_category, MeterName AS meter_name,
        UnitOfMeasure AS unit_of_measure, Quantity AS quantity, CostInBillingCurrency AS cost, BillingCurrencyCode AS currency,
-       {_AZURE_SERVICE_TYPE} AS instance_type, {_azure_tags_sql('Tags')} AS tags
+       {_AZURE_SERVICE_TYPE} AS instance_type, {azure_tags_sql('Tags')} AS tags
 FROM z
 """
 
@@ -649,7 +643,7 @@ INGEST_GCP_BILL_SQL = f"""
 WITH g AS ({GCP_DISTINCT_ROWS_SQL})
 SELECT source, usage_date, invoice_month, billing_account_id, project_id, service_description, sku_description, resource_name,
        usage_amount_in_pricing_units, cost, credit_amount,
-       {_kv_map_sql('system_labels')}['compute.googleapis.com/machine_spec'] AS instance_type, {_kv_map_sql('labels')} AS labels
+       {kv_map_sql('system_labels')}['compute.googleapis.com/machine_spec'] AS instance_type, {kv_map_sql('labels')} AS labels
 FROM g
 """
 

@@ -171,7 +171,7 @@ SELECT gpu_vendor_name, gpu_model_name, mig_profile AS mig_profile_in, mig_strat
 FROM x
 """
 
-from costlake.plans.cloud import AWS_LATEST_LINES_SQL, AWS_TAGS_MAP_SQL, _kv_map_sql  # noqa: E402
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL, AWS_TAGS_MAP_SQL, kv_map_sql  # noqa: E402
 from costlake.plans.cluster import labels_sql  # noqa: E402
 
 TAG_CATALOG_SQL = f"""
@@ -211,7 +211,7 @@ ac AS (SELECT DISTINCT 'AWS_category', 'cost_center' FROM aws_bill WHERE cost_ca
 zt AS (SELECT CASE WHEN trim(coalesce(Tags, '')) = '' THEN '{{}}' WHEN starts_with(trim(Tags), '{{') THEN trim(Tags)
                    ELSE '{{' || trim(Tags) || '}}' END AS j FROM azure_bill),
 z AS (SELECT DISTINCT 'Azure', unnest(json_keys(j)) FROM zt WHERE json_valid(j) AND json_type(j) = 'OBJECT'),
-g AS (SELECT DISTINCT 'GCP', unnest(map_keys({_kv_map_sql('labels')})) FROM gcp_bill),
+g AS (SELECT DISTINCT 'GCP', unnest(map_keys({kv_map_sql('labels')})) FROM gcp_bill),
 o AS (SELECT DISTINCT 'OCP', unnest(map_keys({labels_sql('pod_labels')})) FROM pod_usage
       UNION SELECT DISTINCT 'OCP', unnest(map_keys({labels_sql('persistentvolume_labels')})) FROM storage_usage
       UNION SELECT DISTINCT 'OCP', unnest(map_keys({labels_sql('persistentvolumeclaim_labels')})) FROM storage_usage),

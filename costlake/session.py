@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +66,17 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path that nothing uses yet, in the shared folder for checkpoints, for a table that a job stores.
+
+    Only a local session without that setting gets a temporary folder."""
+    sc = spark.sparkContext
+    local = sc.master.startswith("local") and "cluster" not in sc.master
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    fallback = tempfile.mkdtemp(prefix="run-") if local and not configured else None
+    return f"{checkpoint_dir(spark, fallback)}/{name}-{uuid.uuid4().hex}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -51,6 +51,13 @@ GPU_USAGE = _schema(
     ("mig_instance_id", S), ("mig_profile", S), ("mig_strategy", S),
 )
 
+VM_USAGE = _schema(
+    *_PERIOD, ("namespace", S), ("node", S), ("resource_id", S), ("vm_name", S), ("vm_instance_type", S), ("vm_os", S),
+    ("vm_uptime_total_seconds", D), ("vm_cpu_request_cores", D), ("vm_cpu_request_core_seconds", D),
+    ("vm_cpu_usage_total_seconds", D), ("vm_memory_request_bytes", D), ("vm_memory_request_byte_seconds", D),
+    ("vm_memory_usage_byte_seconds", D), ("vm_disk_allocated_size_byte_seconds", D), ("vm_labels", S),
+)
+
 AWS_BILL = _schema(
     ("source", S), ("manifest_id", L), ("identity_line_item_id", S), ("identity_time_interval", S),
     ("bill_invoice_id", S), ("bill_billing_entity", S), ("bill_bill_type", S),
@@ -140,6 +147,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "node_labels": NODE_LABELS,
     "namespace_labels": NAMESPACE_LABELS,
     "gpu_usage": GPU_USAGE,
+    "vm_usage": VM_USAGE,
     "aws_bill": AWS_BILL,
     "azure_bill": AZURE_BILL,
     "gcp_bill": GCP_BILL,
