@@ -25,10 +25,7 @@ PREFERENCES = (1.5, 1.25, 1.0)
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter, or with none that labelled texts have, go.
-
-    If no text is labelled, all documents with a letter stay.
-    """
+    """Documents with text in some language; those without a letter go, whether or not any text is labelled."""
     model = train_languages(docs)
     if not model["langs"]:
         return docs.where(F.col("text").rlike(r"\p{L}"))

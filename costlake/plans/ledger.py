@@ -19,7 +19,7 @@ from costlake.operators.matching import containment_pairs
 from costlake.operators.pricing import effective_price_list, flatten_rate_cards
 from costlake.plans import attribution as A
 from costlake.plans import rating as R
-from costlake.plans.cloud import aws_lines, azure_lines, gcp_lines, infer_disk_capacity
+from costlake.plans.cloud import DEFAULT_MARKUP_PERCENT, aws_lines, azure_lines, gcp_lines, infer_disk_capacity
 from costlake.plans.cluster import (
     QUANTITIES, cluster_ids, node_capacity_daily, node_roles, pod_daily_summary, pod_ledger, source_clusters,
     storage_daily_summary, storage_with_nodes, unallocated_capacity,
@@ -142,18 +142,18 @@ def split_node_cost(billed: DataFrame, pods: DataFrame, node_labels: DataFrame,
 ROUTE_COLUMNS = ["provider", "route", "usage_date", "cluster_source", "namespace", "node", "persistentvolumeclaim", "cost"]
 
 
-def aws_routes(aws: DataFrame, pods: DataFrame, storage: DataFrame, node_labels: DataFrame, manifests: DataFrame,
+def aws_routes(lines: DataFrame, pods: DataFrame, storage: DataFrame, node_labels: DataFrame, manifests: DataFrame,
                spark: SparkSession, azure: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
-    """AWS lines attributed by their one route: network, disk (storage), node or tag.
+    """Amortised cost of normalised AWS lines by their one route: network, disk (storage), node or tag.
 
-    The deduplicated lines feed all four routes, so they are materialised once."""
-    lines = materialize(aws_lines(aws, manifests))
+    The lines feed all four routes, so they are materialised once."""
+    lines = materialize(lines.withColumn("line_item_unblended_cost", F.col("amortized_cost")))
     clusters = source_clusters(manifests).withColumnRenamed("source", "cluster_source")
     none = F.lit(None).cast("string")
     net = (A.network_unattributed(lines, pods)
            .select(F.lit("AWS").alias("provider"), F.lit("network").alias("route"), "usage_date", "cluster_source",
                    "namespace", "node", none.alias("persistentvolumeclaim"), F.col("unblended_cost").alias("cost")))
-    caps = infer_disk_capacity(lines, azure_lines(azure) if azure is not None else None, storage, spark)
+    caps = infer_disk_capacity(lines, azure, storage, spark)
     vol = (A.attribute_volume_cost(lines, storage, caps)
            .select(F.lit("AWS").alias("provider"), F.lit("storage").alias("route"), "usage_date",
                    F.col("source").alias("cluster_source"), "namespace", none.alias("node"),
@@ -172,22 +172,22 @@ def aws_routes(aws: DataFrame, pods: DataFrame, storage: DataFrame, node_labels:
 def attribute_cloud_to_clusters(aws: DataFrame, azure: DataFrame, gcp: DataFrame, pods: DataFrame,
                                 storage: DataFrame, node_labels: DataFrame, manifests: DataFrame,
                                 spark: SparkSession) -> DataFrame:
-    """All three bills attributed to cluster namespaces, volumes and networks, one route per line.
+    """All three bills (normalised lines) attributed to cluster namespaces, volumes and networks, one route per line.
 
     AWS: network, disk, node and tag routes. Azure: virtual machines by name. GCP: instances
     whose resource name contains the node name. Cost is each provider's cost basis (AWS
-    amortised for nodes, Azure billing-currency cost, GCP cost plus credits)."""
+    amortised, Azure billing-currency cost, GCP cost plus credits)."""
     none = F.lit(None).cast("string")
     nodes = A.cluster_nodes(pods)
     clean = materialize(clean_pods(pods, manifests))
     # Azure virtual machines: the 9th segment of the resource ID is the node name.
-    az = azure_lines(azure).withColumn("_vm", azure_vm_name(F.col("ResourceId"))).drop("source")
+    az = azure.withColumn("_vm", azure_vm_name(F.col("ResourceId"))).drop("source")
     az_billed = (az.join(nodes.select("source", "node", F.lower("node").alias("_vm")).distinct(), "_vm")
                  .groupBy("usage_date", "source", "node").agg(F.sum("CostInBillingCurrency").alias("cost")))
     az_rows = (split_node_cost(az_billed, pods, node_labels, manifests, clean)
                .select(F.lit("Azure").alias("provider"), F.lit("node").alias("route"), "usage_date", "cluster_source",
                        "namespace", "node", none.alias("persistentvolumeclaim"), "cost"))
-    g = gcp_lines(gcp).drop("source")
+    g = gcp.drop("source")
     g_pairs = containment_pairs(g, "resource_name", nodes, "node")
     g_billed = (g.join(g_pairs, "resource_name").join(nodes.select("source", "node").distinct(), "node")
                 .groupBy("usage_date", "source", "node")
@@ -205,9 +205,12 @@ def cloud_cost_layer(aws: DataFrame, pods: DataFrame, storage: DataFrame, node_l
                      manifests: DataFrame, price_lists: DataFrame, spark: SparkSession) -> DataFrame:
     """Attributed AWS cost as zero-usage ledger rows per cluster, day, namespace and node.
 
-    Raw cost is the line's attributed cost; markup is the cluster's cost-model markup
-    percentage of it, so raw + markup is the cloud cost the cluster carries."""
-    att = aws_routes(aws, pods, storage, node_labels, manifests, spark).withColumnRenamed("cluster_source", "source")
+    Raw cost is the line's attributed cost including the cloud markup; markup is the cluster's cost-model
+    markup percentage of it, so raw + markup is the cloud cost the cluster carries."""
+    lines = aws_lines(aws, manifests)
+    cloud_markup = 1 + DEFAULT_MARKUP_PERCENT / 100
+    lines = lines.withColumns({name: F.col(name) * cloud_markup for name in ("amortized_cost", "line_item_unblended_rate")})
+    att = aws_routes(lines, pods, storage, node_labels, manifests, spark).withColumnRenamed("cluster_source", "source")
     att = att.withColumn("month", F.trunc("usage_date", "month"))
     sm = att.select("source", "month").distinct()
     pl = effective_price_list(sm, price_lists).select("source", "month", "markup_percent")
@@ -435,8 +438,8 @@ def apply_cost_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_cloud_to_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return attribute_cloud_to_clusters(t.aws_bill, t.azure_bill, t.gcp_bill, t.pod_usage, t.storage_usage,
-                                       t.node_labels, t.manifests, spark)
+    return attribute_cloud_to_clusters(aws_lines(t.aws_bill, t.manifests), azure_lines(t.azure_bill), gcp_lines(t.gcp_bill),
+                                       t.pod_usage, t.storage_usage, t.node_labels, t.manifests, spark)
 
 
 def cloud_cost_layer_job(spark: SparkSession, root: str) -> DataFrame:
