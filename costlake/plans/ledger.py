@@ -297,14 +297,16 @@ def vm_pod_rows(pods: DataFrame) -> DataFrame:
 
 def distribute_to_vms(pods: DataFrame, node_labels: DataFrame, manifests: DataFrame, price_lists: DataFrame) -> DataFrame:
     """A namespace's distributed platform and worker cost passed down to its VMs by their share
-    of the namespace's effective CPU on each node and day."""
+    of the namespace's effective usage on each node and day: CPU or memory, as the price list distributes."""
     p = clean_pods(pods, manifests)
     dist = (distribute_platform(p, price_lists).unionByName(distribute_worker(pods, node_labels, manifests, price_lists))
             .groupBy("source", "usage_date", "namespace").agg(F.sum("distributed_cost").alias("distributed_cost"))
             .filter(F.col("distributed_cost") != 0))
-    eff = (R.pod_quantities(p).groupBy("source", "usage_date", "namespace").agg(F.sum("cpu_effective_core_hours").alias("_ns")))
-    vms = (R.pod_quantities(vm_pod_rows(p)).groupBy("source", "usage_date", "namespace", "node", "vm_name")
-           .agg(F.sum("cpu_effective_core_hours").alias("_vm")))
+    def used(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        basis = F.when(F.col("distribution") == "memory", F.col("memory_effective_gb_hours")).otherwise(F.col("cpu_effective_core_hours"))
+        return R.with_price_list(R.pod_quantities(rows), price_lists).groupBy("source", "usage_date", "namespace", *keys).agg(F.sum(basis).alias(name))
+
+    eff, vms = used(p, "_ns"), used(vm_pod_rows(p), "_vm", "node", "vm_name")
     return (vms.join(eff, ["source", "usage_date", "namespace"]).join(dist, ["source", "usage_date", "namespace"])
             .select("source", "usage_date", "namespace", "node", "vm_name",
                     (F.col("distributed_cost") * F.try_divide(F.col("_vm"), F.col("_ns"))).alias("distributed_cost")))
@@ -377,29 +379,31 @@ def vm_summary(pods: DataFrame, storage: DataFrame, manifests: DataFrame, price_
     requests and labels from its second-latest day (the latest when it ran one day only)."""
     p = clean_pods(pods, manifests)
     v = vm_pod_rows(p)
-    per_day = (R.pod_quantities(v).groupBy("source", "vm_name", "usage_date", "namespace", "node")
+    machine = ["source", "namespace", "vm_name"]
+    per_day = (R.pod_quantities(v).groupBy(*machine, "usage_date", "node")
                .agg(*[F.sum(q).alias(q) for q in QUANTITIES], F.max_by("labels", "interval_start").alias("labels")))
-    rank = F.dense_rank().over(Window.partitionBy("source", "vm_name").orderBy(F.col("usage_date").desc()))
+    rank = F.dense_rank().over(Window.partitionBy(*machine).orderBy(F.col("usage_date").desc()))
     ranked = per_day.withColumn("_r", rank)
-    days = ranked.groupBy("source", "vm_name").agg(F.max("_r").alias("_max_r"))
-    pick = (ranked.join(days, ["source", "vm_name"])
+    days = ranked.groupBy(*machine).agg(F.max("_r").alias("_max_r"))
+    pick = (ranked.join(days, machine)
             .filter(F.col("_r") == F.least(F.lit(2), F.col("_max_r")))
-            .groupBy("source", "vm_name")
-            .agg(F.max_by(F.struct("namespace", "node", "labels", "cpu_request_core_hours", "memory_request_gb_hours"),
-                          F.struct("node", "namespace")).alias("_s")))
+            .groupBy(*machine)
+            .agg(F.max_by(F.struct("node", "labels", "cpu_request_core_hours", "memory_request_gb_hours"), "node").alias("_s")))
     # The ledger's quantities per VM instead of per namespace, so that VMs on one node each pay for their own.
-    per_vm = R.usage_quantities(v.withColumn("namespace", F.col("vm_name")))
-    compute = (R.rate_usage(per_vm, price_lists).groupBy("source", F.col("namespace").alias("vm_name"))
+    # A slash, which neither name can hold, keeps equal names in two namespaces apart.
+    per_vm = R.usage_quantities(v.withColumn("namespace", F.concat_ws("/", "namespace", "vm_name")))
+    name = lambda part: F.split_part("namespace", F.lit("/"), F.lit(part))
+    compute = (R.rate_usage(per_vm, price_lists).groupBy("source", name(1).alias("namespace"), name(2).alias("vm_name"))
                .agg(F.sum(F.col("cpu_cost") + F.col("memory_cost")).alias("compute_cost")))
     vm_pods = v.select("source", "namespace", "pod", "vm_name").distinct()
     claims = R.rate_claims(storage, manifests, price_lists)
     st = keep_delivery(storage, manifests).select("source", "usage_date", "namespace", "pod", "persistentvolumeclaim").distinct()
     claim_cost = (claims.join(st, ["source", "usage_date", "namespace", "persistentvolumeclaim"])
                   .join(vm_pods, ["source", "namespace", "pod"])
-                  .select("source", "vm_name", "usage_date", "persistentvolumeclaim", "cost_type", "cost").distinct()
-                  .groupBy("source", "vm_name").agg(F.sum("cost").alias("claim_cost")))
-    return (pick.join(compute, ["source", "vm_name"], "left").join(claim_cost, ["source", "vm_name"], "left")
-            .select("source", "vm_name", F.col("_s.namespace").alias("namespace"), F.col("_s.node").alias("node"),
+                  .select(*machine, "usage_date", "persistentvolumeclaim", "cost_type", "cost").distinct()
+                  .groupBy(*machine).agg(F.sum("cost").alias("claim_cost")))
+    return (pick.join(compute, machine, "left").join(claim_cost, machine, "left")
+            .select("source", "vm_name", "namespace", F.col("_s.node").alias("node"),
                     F.col("_s.cpu_request_core_hours").alias("cpu_request_core_hours"),
                     F.col("_s.memory_request_gb_hours").alias("memory_request_gb_hours"),
                     F.col("_s.labels").alias("labels"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.functions import gpu as G
-from costlake.functions.labels import parse_cluster_labels
+from costlake.functions.labels import empty_map, overlay, parse_cluster_labels
 from costlake.functions.times import days_in_month
 from costlake.operators.deliveries import clean_pods, clean_report, keep_delivery, ROW_KEYS, with_usage_date
 from costlake.operators.pricing import (
@@ -207,10 +207,15 @@ def rate_usage_by_tag(pods: DataFrame, price_lists: DataFrame) -> DataFrame:
 
 
 def rate_projects_by_tag(namespace_labels: DataFrame, pods: DataFrame, price_lists: DataFrame) -> DataFrame:
-    """Monthly fee per namespace by its namespace label, split evenly over its nodes that day."""
-    ns = (with_usage_date(namespace_labels).groupBy("source", "usage_date", "namespace")
-          .agg(F.max_by("namespace_labels", F.struct("manifest_id", "interval_start")).alias("_t"))
-          .select("source", "usage_date", "namespace", parse_cluster_labels(F.col("_t")).alias("labels"))
+    """Monthly fee per namespace by its namespace label, split evenly over its nodes that day.
+
+    A namespace has the labels of all its rows of the day; of two values the later delivery's counts."""
+    texts = (with_usage_date(namespace_labels).groupBy("source", "usage_date", "namespace", "namespace_labels")
+             .agg(F.max(F.struct("manifest_id", "interval_start")).alias("_at")))
+    in_order = F.array_sort(F.collect_list(F.struct("_at", parse_cluster_labels(F.col("namespace_labels")).alias("l"))), lambda a, b: (
+        F.when(a["_at"] < b["_at"], -1).when(a["_at"] > b["_at"], 1).otherwise(0)))
+    ns = (texts.groupBy("source", "usage_date", "namespace")
+          .agg(F.aggregate(in_order, empty_map(), lambda merged, row: overlay(merged, row["l"])).alias("labels"))
           .filter(~is_platform(F.col("namespace"))))
     rates = grouped_tag_rates(price_lists, ["project_per_month"])
     j = with_price_list(ns, price_lists).join(rates, "price_list_id")
@@ -282,19 +287,15 @@ def gpu_rows(gpu: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def gpu_rates(price_lists: DataFrame) -> DataFrame:
-    """Per (price_list_id, cost_type): model -> rate map by tag key, default rate and flat rate of
-    ``gpu_cost_per_month``."""
-    tag = grouped_tag_rates(price_lists, ["gpu_cost_per_month"]).drop("metric")
-    flat = tiered_rates(price_lists).select("price_list_id", "cost_type",
-                                            F.col("gpu_cost_per_month").alias("flat_rate"))
-    return flat.join(tag, ["price_list_id", "cost_type"], "full")
+    """Per (price_list_id, cost_type, tag_key): model -> rate map and default rate of ``gpu_cost_per_month``.
+
+    GPUs are priced by tag only; a list with a flat rate doesn't charge them."""
+    return grouped_tag_rates(price_lists, ["gpu_cost_per_month"]).drop("metric")
 
 
 def gpu_rate_for(tag_key: Column, model_name: Column) -> Column:
-    """The model's tag rate, else the default tag rate, else the flat rate of the list."""
-    tagged = F.when(F.col("tag_key") == tag_key,
-                    F.coalesce(F.try_element_at(F.col("value_rates"), model_name), F.col("default_rate")))
-    return F.coalesce(tagged, F.when(F.col("flat_rate") != 0, F.col("flat_rate")))
+    """The model's tag rate, else the default rate of its vendor's tag key."""
+    return F.when(F.col("tag_key") == tag_key, tag_rate_for(model_name))
 
 
 def rate_gpus(gpu: DataFrame, manifests: DataFrame, price_lists: DataFrame) -> DataFrame:
@@ -611,7 +612,7 @@ FROM (SELECT g.*, CASE WHEN contains(gpu_model_name, 'A100') OR contains(gpu_mod
              AND k.manifest_id = r.manifest_id AND k.usage_date = CAST(substr(r.interval_start, 1, 10) AS DATE)) g)
 """
 
-# GPU monthly rate per (list, cost type, tag key, model): listed tag value, else default tag rate, else flat rate.
+# GPU monthly rate per (list, cost type, tag key, model): listed tag value, else default tag rate.
 _GPU_RATE_SQL = """
 gt AS (SELECT price_list_id, r.cost_type AS cost_type, r.tag_rates.tag_key AS tag_key, unnest(r.tag_rates.tag_values) AS tv
        FROM (SELECT price_list_id, unnest(rates) AS r FROM price_lists)
@@ -619,7 +620,7 @@ gt AS (SELECT price_list_id, r.cost_type AS cost_type, r.tag_rates.tag_key AS ta
 gv AS (SELECT price_list_id, cost_type, tag_key, tv.tag_value AS tag_value, sum(tv.value) AS rate, bool_or(tv."default") AS d
        FROM gt GROUP BY ALL),
 gd AS (SELECT price_list_id, cost_type, tag_key, max(rate) FILTER (WHERE d) AS default_rate FROM gv GROUP BY ALL),
-cts AS (SELECT price_list_id, cost_type FROM rt UNION SELECT price_list_id, cost_type FROM gv)
+cts AS (SELECT DISTINCT price_list_id, cost_type FROM gv)
 """
 
 RATE_GPUS_SQL = f"""
@@ -630,10 +631,9 @@ sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FR
 {PRICE_LIST_CHOICE_SQL},
 {_GPU_RATE_SQL},
 y AS (SELECT d.*, cts.cost_type,
-             coalesce(gv.rate, gd.default_rate, CASE WHEN rt.gpu_m <> 0 THEN rt.gpu_m END) AS rate
+             coalesce(gv.rate, gd.default_rate) AS rate
       FROM d JOIN ch ON ch.source = d.source AND ch.month = date_trunc('month', d.usage_date)::DATE
              JOIN cts ON cts.price_list_id = ch.price_list_id
-             LEFT JOIN rt ON rt.price_list_id = cts.price_list_id AND rt.cost_type = cts.cost_type
              LEFT JOIN gd ON gd.price_list_id = cts.price_list_id AND gd.cost_type = cts.cost_type AND gd.tag_key = d.tk
              LEFT JOIN gv ON gv.price_list_id = cts.price_list_id AND gv.cost_type = cts.cost_type AND gv.tag_key = d.tk
                          AND gv.tag_value = d.gpu_model_name)
@@ -657,10 +657,9 @@ d AS (SELECT * FROM i WHERE idle > 0),
 sm AS (SELECT DISTINCT source, date_trunc('month', usage_date)::DATE AS month FROM d),
 {PRICE_LIST_CHOICE_SQL},
 {_GPU_RATE_SQL},
-y AS (SELECT d.*, cts.cost_type, coalesce(gv.rate, gd.default_rate, CASE WHEN rt.gpu_m <> 0 THEN rt.gpu_m END) AS rate
+y AS (SELECT d.*, cts.cost_type, coalesce(gv.rate, gd.default_rate) AS rate
       FROM d JOIN ch ON ch.source = d.source AND ch.month = date_trunc('month', d.usage_date)::DATE
              JOIN cts ON cts.price_list_id = ch.price_list_id
-             LEFT JOIN rt ON rt.price_list_id = cts.price_list_id AND rt.cost_type = cts.cost_type
              LEFT JOIN gd ON gd.price_list_id = cts.price_list_id AND gd.cost_type = cts.cost_type AND gd.tag_key = d.tk
              LEFT JOIN gv ON gv.price_list_id = cts.price_list_id AND gv.cost_type = cts.cost_type AND gv.tag_key = d.tk
                          AND gv.tag_value = d.model)
