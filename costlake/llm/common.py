@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from costlake.session import checkpoint_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Size of a bit array, which is sent to every task.
+BITS = 2**23
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +29,26 @@ def as_row(df: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def place_of(value: Column) -> tuple[Column, Column]:
+    """The word and the bit that stand for a hash in a bit array."""
+    place = F.pmod(value, F.lit(BITS))
+    return F.shiftright(place, 6).cast("int"), place.bitwiseAND(F.lit(63)).cast("int")
+
+
+def bit_array(rows: DataFrame, name: str) -> Column:
+    """The hashes in column ``name`` as a constant array of ``BITS`` bits, indexed by the low bits of a hash."""
+    word, bit = place_of(F.col(name))
+    ones = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = {r["word"]: r["bits"] for r in rows.groupBy(word.alias("word")).agg(F.bit_or(ones).alias("bits")).collect()}
+    return F.split(F.lit(",".join(str(words.get(n, 0)) for n in range(BITS // 64))), ",").cast("array<bigint>")
+
+
+def holds(bits: Column, value: Column) -> Column:
+    """Whether a bit array has a hash, or another one with the same low bits."""
+    word, bit = place_of(value)
+    return F.call_function("shiftrightunsigned", F.get(bits, word), bit).bitwiseAND(F.lit(1)) != 0
+
+
 class Scratch:
     """Intermediate tables in the folder all executors share (``spark.checkpoint.dir``).
 

@@ -18,17 +18,15 @@ terms. Null texts and those without any term have a fingerprint of empty hashes;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.llm.common import Scratch, ascii_lower, read_table
+from costlake.llm.common import ascii_lower, bit_array, holds
 
 #: Shares of all distinct texts between which a term's document frequency must lie.
 RAREST, MOST_COMMON = 0.001, 0.2
 #: A random subset keeps one in 2^n terms of the lexicon. Each density has so many subsets.
 DENSITIES, SUBSETS_EACH = (3, 5, 7, 9), 16
-#: The lexicon is sent as a bit array, indexed by the low bits of a term's hash.
-LEXICON_BITS = 2**23
 
 
 def terms(text: Column) -> Column:
@@ -38,21 +36,18 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text", rarest: float = RAREST, most_common: float = MOST_COMMON) -> Column:
-    """The hashes of all terms in the band, as an array of 64-bit words to test bits in.
+    """The hashes of all terms in the band, as a bit array.
 
-    Document frequencies are counted over the distinct texts of ``docs``.
+    Document frequencies are counted over the distinct texts of ``docs``. Only texts whose hash
+    shares its bit with that of a repeated text are compared, so that most of them stay where they are.
     """
     texts = docs.select(F.xxhash64(text).alias("same"), F.col(text).alias("text"))
-    total = texts.select("same").distinct().count()
-    frequency = texts.dropDuplicates(["same"]).select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
+    copies = texts.groupBy("same").count()
+    total, repeated = copies.count(), holds(bit_array(copies.where("count > 1"), "same"), F.col("same"))
+    distinct = texts.where(~repeated).union(texts.where(repeated).dropDuplicates(["same"]))
+    frequency = distinct.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     kept = frequency.where(F.col("count").between(max(2, rarest * total), max(2, most_common * total)))
-    place = F.pmod("term", F.lit(LEXICON_BITS))
-    words = (kept.groupBy(F.floor(place / 64).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("term", F.lit(64)).cast("int"))).alias("bits")).collect())
-    bits = ["0"] * (LEXICON_BITS // 64)
-    for r in words:
-        bits[r["word"]] = str(r["bits"])
-    return F.split(F.lit(",".join(bits)), ",").cast("array<bigint>")
+    return bit_array(kept, "term")
 
 
 def fingerprint(text: Column, known: Column) -> Column:
@@ -60,15 +55,12 @@ def fingerprint(text: Column, known: Column) -> Column:
 
     Without a term in the band, all terms of the text count.
     """
-    place = lambda t: F.pmod(t, F.lit(LEXICON_BITS))
-    in_band = lambda t: F.call_function("shiftrightunsigned", F.get(known, F.shiftright(place(t), 6).cast("int")), t.bitwiseAND(F.lit(63)).cast("int")).bitwiseAND(F.lit(1)) != 0
-
     def subsets(kept: Column) -> Column:
         drawings = F.array(*[redrawn(kept, n) for n in range(SUBSETS_EACH)])
         return F.concat(F.array(hashed(kept)), F.flatten(F.transform(drawings, lambda drawn: thinned(drawn, DENSITIES))))
 
     def telling(every: Column) -> Column:
-        return F.transform(F.array(F.filter(every, in_band)), lambda kept: F.sort_array(F.when(F.size(kept) > 0, kept).otherwise(every)))[0]
+        return F.transform(F.array(F.filter(every, lambda t: holds(known, t))), lambda kept: F.sort_array(F.when(F.size(kept) > 0, kept).otherwise(every)))[0]
 
     return F.transform(F.transform(F.array(terms(text)), telling), subsets)[0]
 
@@ -98,56 +90,3 @@ def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the subsets that hold terms of either document, 0 to 1."""
     pairs = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: p["a"].isNotNull() | p["b"].isNotNull())
     return F.coalesce(F.try_divide(F.size(F.filter(pairs, lambda p: p["a"].eqNullSafe(p["b"]))), F.size(pairs)), F.lit(1.0)).cast("double")
-
-
-def with_next(keys: DataFrame, scratch: Scratch) -> DataFrame:
-    """Distinct (``doc_id``, ``tie``) rows with those of the next document in descending order; the
-    first follows the last. Neighbours are found within ranges of ids, then across their borders."""
-    order = [F.col("doc_id").desc_nulls_last(), F.col("tie").desc()]
-    this = F.struct("doc_id", "tie", "n_chars")
-    ranged = scratch.store(keys.distinct().repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
-    window = Window.partitionBy("part").orderBy(*order)
-    placed = ranged.select("part", this.alias("this"), F.lead(this).over(window).alias("next"), F.row_number().over(window).alias("at"))
-    firsts = placed.where("at = 1").select("part", F.col("this").alias("first"))
-    parts = Window.orderBy("part")
-    after = firsts.select("part", F.coalesce(F.lead("first").over(parts), F.first("first").over(parts)).alias("first_after"))
-    return placed.join(after, "part").select("this", F.coalesce("next", "first_after").alias("next"))
-
-
-def edited_documents(docs: DataFrame, known: Column, scratch: Scratch) -> DataFrame:
-    """Each document (``doc_id``, ``text``) with its ``hashes`` and an ``edited`` copy: the second half of
-    its characters gives way to the start of the next document, whose ``next_hashes`` come along.
-
-    Rows that repeat both id and text count as one document.
-    """
-    docs = docs.withColumn("tie", F.xxhash64("text")).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)))
-    prints = scratch.store(docs.select("doc_id", "tie", "n_chars", fingerprint(F.col("text"), known).alias("hashes")))
-    neighbours = scratch.store(with_next(prints.select("doc_id", "tie", "n_chars"), scratch))
-    same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.tie") == F.col(f"{b}.tie"))
-    asked = neighbours.select("next.doc_id", "next.tie", F.col("this.doc_id").alias("for_id"), F.col("this.tie").alias("for_tie"),
-                              F.floor(F.col("this.n_chars") / 2).cast("int").alias("half"))
-    heads = (docs.alias("d").join(asked.alias("a"), same("d", "a"))
-             .select(F.col("for_id").alias("doc_id"), F.col("for_tie").alias("tie"), F.substring("text", F.lit(1), F.col("half")).alias("head"))
-             .dropDuplicates(["doc_id", "tie"]))
-    own = prints.select("doc_id", "tie", "hashes").dropDuplicates(["doc_id", "tie"])
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("tie").alias("next_tie"), F.col("hashes").alias("next_hashes"))
-    both = (neighbours.select("this.doc_id", "this.tie", F.col("next.doc_id").alias("next_id"), F.col("next.tie").alias("next_tie")).alias("n")
-            .join(own.alias("o"), same("n", "o"))
-            .join(following.alias("f"), F.col("n.next_id").eqNullSafe(F.col("f.next_id")) & (F.col("n.next_tie") == F.col("f.next_tie")))
-            .select("n.doc_id", "n.tie", "hashes", "next_hashes"))
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
-    return docs.alias("d").join(heads.alias("h"), same("d", "h")).join(both.alias("b"), same("d", "b")).select(
-        "d.doc_id", F.col("n_chars").cast("bigint").alias("n_chars"), "hashes", "next_hashes",
-        F.concat(F.coalesce(kept, F.lit("")), F.coalesce("head", F.lit(""))).alias("edited"))
-
-
-def fingerprint_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of half-replaced copies, and how alike they and neighbours are."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    known = lexicon(docs)
-    edited = edited_documents(docs, known, Scratch(spark))
-    edited = edited.select("*", fingerprint(F.col("edited"), known).alias("edited_hashes"))
-    return edited.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("hashes")).alias("fingerprint"),
-        as_text(F.col("edited_hashes")).alias("edited_fingerprint"), likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"))
