@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from costlake.functions import gpu as G
 from costlake.functions.cloud import aws_amortized_cost
 from costlake.operators.deliveries import clean_pods, clean_report
+from costlake.operators.ranking import with_positions
 from costlake.plans.cloud import AWS_LATEST_LINES_SQL, aws_lines
 from costlake.plans.cluster import (
     KEPT_PODS_SQL, SYNTHETIC_NAMESPACES, kept_delivery_sql, node_capacity_daily, pod_ledger, source_clusters,
@@ -294,7 +295,9 @@ def period_over_period(lines: DataFrame, cur_start: str, cur_end: str, prev_star
 
 
 def dimension_values(values: dict[str, Column], frames: dict[str, DataFrame], search: str | None) -> DataFrame:
-    """Sorted distinct values of report dimensions with a case-insensitive search."""
+    """Sorted distinct values of report dimensions with a case-insensitive search.
+
+    A dimension such as resource IDs can have very many values, so no task ranks one as a whole."""
     out = None
     for dim, col in values.items():
         v = frames[dim].select(F.lit(dim).alias("dimension"), col.alias("value"))
@@ -303,8 +306,9 @@ def dimension_values(values: dict[str, Column], frames: dict[str, DataFrame], se
             v = v.filter(F.lower("value").contains(search.lower()))
         v = v.distinct()
         out = v if out is None else out.unionByName(v)
-    w = Window.partitionBy("dimension").orderBy("value")
-    return out.withColumn("position", F.row_number().over(w).cast("int"))
+    placed = with_positions(out, [F.asc("dimension"), F.asc("value")], "place")
+    first = placed.groupBy("dimension").agg(F.min("place").alias("first"))
+    return placed.join(first, "dimension").select("dimension", "value", (F.col("place") - F.col("first") + 1).cast("int").alias("position"))
 
 
 # ---------------------------------------------------------------- cluster reports

@@ -1,12 +1,13 @@
 """Keep daily pod usage aggregates current as delivery files arrive.
 
 A delivery may reach the stream in several files, spread over several micro-batches, and a day
-may be delivered again. Each micro-batch therefore stores its rows by source and day, and then
-recomputes the days it touched from all rows stored for them, with the rule of the batch job: the
+may be delivered again. So the rows of all deliveries are stored by source and day. Each micro-batch
+merges its rows into the days it touches, copies left out, and recomputes those days with the rule of the batch job: the
 delivery covering the most hours counts, the earliest among equals. The result doesn't depend on
 how files are cut or on the order in which they arrive. Only the touched days are read again.
 
-Every write replaces the partitions of its own batch or day, so a replayed batch changes nothing.
+Every write replaces whole days, so a replayed batch changes nothing, and what is stored grows with
+the days and the rows delivered for them, not with the number of batches.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import DateType, StructType
 
 from costlake.operators.deliveries import POD_MEASURES, ROW_KEYS, keep_delivery, not_anomalous, with_usage_date
 from costlake.plans.cluster import GIB
+from costlake.session import path_exists
 from costlake.sources.tables import POD_USAGE
 
 DAILY_COLUMNS = ["source", "usage_date", "namespace", "node", "cpu_usage_core_hours", "cpu_request_core_hours",
@@ -43,18 +45,21 @@ def process_batch(batch: DataFrame, batch_id: int, manifests: DataFrame, store:
     """Store one micro-batch of pod report rows and recompute the days it touches."""
     spark = batch.sparkSession
     stored_rows = os.path.join(store, "rows")
-    replace = lambda df, path, *partitions: (
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
-    replace(with_usage_date(batch.select(*REPORT_COLUMNS)).withColumn("batch_id", F.lit(batch_id)), stored_rows,
-            "source", "usage_date", "batch_id")
-    days = with_usage_date(batch.select("source", "interval_start")).select("source", "usage_date").distinct()
+    replace = lambda df, path: (
+        df.repartition("source", "usage_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source", "usage_date").parquet(path))
+    rows = with_usage_date(batch.select(*REPORT_COLUMNS))
+    days = rows.select("source", "usage_date").distinct()
     if days.isEmpty():
         return
-    schema = StructType([f for f in POD_USAGE if f.name in REPORT_COLUMNS]).add("usage_date", DateType()).add("batch_id", LongType())
-    rows = spark.read.schema(schema).parquet(stored_rows).join(days, ["source", "usage_date"], "left_semi")
+    if path_exists(spark, stored_rows):
+        schema = StructType([f for f in POD_USAGE if f.name in REPORT_COLUMNS]).add("usage_date", DateType())
+        rows = rows.unionByName(spark.read.schema(schema).parquet(stored_rows).join(days, ["source", "usage_date"], "left_semi"))
+    # Kept apart first, as the days that the rows were read from are about to be replaced.
+    rows = rows.dropDuplicates(ROW_KEYS["pod_usage"]).checkpoint(eager=True)
+    replace(rows, stored_rows)
     daily = daily_usage(keep_delivery(rows.select(*REPORT_COLUMNS), manifests))
     # A day left without usage gets one row without a node, which replaces what was stored for it.
-    replace(days.join(daily, ["source", "usage_date"], "left"), os.path.join(store, "daily"), "source", "usage_date")
+    replace(days.join(daily, ["source", "usage_date"], "left"), os.path.join(store, "daily"))
 
 
 def start(spark: SparkSession, landing: str, manifests: DataFrame, store: str, checkpoint: str,

@@ -34,6 +34,8 @@ def test_daily_usage_of_a_delivery_in_several_files(spark, manifests, tmp_path,
         rows_of(spark, POD_USAGE, files[n]).coalesce(1).write.mode("append").parquet(landing)
         cluster_usage.start(spark, landing, manifests, store, progress, max_files_per_trigger=1)
     assert [r.cpu_usage_core_hours for r in cluster_usage.read_daily(spark, store).collect()] == [24.0]
+    # The day is stored once, whatever the number of batches: 24 hours of one delivery and 12 of the other.
+    assert spark.read.parquet(f"{store}/rows").count() == 36 and len(list((tmp_path / "store" / "rows").rglob("*.parquet"))) == 1
 
 
 def test_marks_of_a_delivery_in_several_files(spark, manifests, tmp_path):
