@@ -4,19 +4,20 @@ A document is its set of distinct word shingles. Random hash functions each sele
 a set, its minwise token; two sets share a token with a probability equal to their Jaccard
 similarity. Documents are sorted into the nodes of random trees by such tokens:
 
-1. ``TREES`` independent trees start with nodes that share two tokens.
+1. ``TREES`` independent trees start with nodes that share ``FIRST_TOKENS`` tokens.
 2. In a small node all pairs are compared by short sketches.
-3. In a large node every document is compared with one pivot. Documents close to the pivot are
-   done there: whatever is similar to them is linked to the pivot as well. The rest branches into
-   two children each, by two further tokens.
+3. In a large node every document is compared with one pivot. Documents almost equal to the pivot are
+   done there: whatever is similar to them is linked to the pivot as well. The rest branches by one
+   more token, so that a document has one place in each tree at every level.
 
-Sketches only propose links, and generously. Documents joined by proposed links form clusters, and
-within each cluster the full shingle sets decide. Since only the groups of linked documents are
+Sketches only propose links, with a margin around the similarity asked for. Documents joined by proposed
+links form clusters, and within each cluster the full shingle sets decide. Pages made from one template
+share much less than that, so they don't form clusters. Since only the groups of linked documents are
 wanted, pairs already known to be in one group are not compared again, so that a cluster of
 thousands of near copies takes a few comparisons per document instead of one per pair.
 
-A pair at the similarity threshold meets in some tree with a probability of over 0.999, and a more
-similar pair almost surely.
+A pair at the similarity threshold meets in some small node of the first level with a probability of over 0.999,
+and a more similar pair almost surely. Each further level that a crowd needs takes a fifth off its chance in one tree.
 
 Defined results: documents with equal sets are one vertex of the graph, so copies cost nothing.
 A text with fewer words than a shingle is one shingle; a text without words has an empty set and is
@@ -27,6 +28,7 @@ the group has no other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,27 +38,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from costlake.llm.common import Scratch, as_row, read_table
+from costlake.llm.common import Scratch, as_row, bit_array, holds, read_table
 from costlake.llm.components import connected_components
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-TREES, LEVELS = 12, 4
+TREES, FIRST_TOKENS, LEVELS = 16, 4, 6
 #: Nodes of at most so many documents are compared exhaustively.
 SMALL_NODE = 24
-#: Sketches have one bit for each of 256 hash functions. Two sets of similarity s differ in
-#: 128 (1 - s) bits on average: unrelated ones in 128, those at 0.8 in 26.
-SKETCH_BITS, PROPOSED, CLOSE = 256, 80, 19
+#: Sketches have four bits of the minwise token of each of 256 hash functions, one bit in each of four
+#: planes. Two sets of similarity s differ in 240 (1 - s) places on average, with a deviation of 6 to 8.
+#: Links are proposed up to ``MARGIN`` places beyond the average at the threshold.
+FUNCTIONS, PLANES, MARGIN, CLOSE = 256, 4, 32, 12
 #: Shingles compared in one task; a larger cluster is dealt out over several.
 BLOCK_SHINGLES = 4_000_000
 #: Documents of a dealt-out cluster that every one of its blocks holds, to join the blocks' groups.
 HUBS = 64
 
 _random = np.random.default_rng(20)
-MULTIPLY = _random.integers(0, 2**31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-ADD = _random.integers(0, 2**32, SKETCH_BITS, dtype=np.uint32)
+MULTIPLY = _random.integers(0, 2**31, FUNCTIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+ADD = _random.integers(0, 2**32, FUNCTIONS, dtype=np.uint32)
 SPREAD_A, SPREAD_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-SIGNATURE = "size bigint, vertex bigint, s0 bigint, s1 bigint, s2 bigint, s3 bigint, nodes array<bigint>, tokens array<int>"
+SIGNATURE = "size bigint, vertex bigint, sketch array<bigint>, nodes array<bigint>"
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -77,23 +80,24 @@ def set_hash(hashes: np.ndarray) -> int:
 def minwise(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over the set: its minwise tokens."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(SKETCH_BITS, 2**32 - 1, np.uint32)
+    lowest = np.full(FUNCTIONS, 2**32 - 1, np.uint32)
     for at in range(0, len(short), 4096):
         lowest = np.minimum(lowest, (np.outer(MULTIPLY, short[at:at + 4096]) + ADD[:, None]).min(axis=1))
     return lowest
 
 
 def signature(text: str | None, width: int) -> tuple:
-    """Size and hash of a text's set, its sketch, its first node in each tree and the tokens to branch by."""
+    """Size and hash of a text's set, its sketch, and its first node in each tree."""
     hashes = shingles(text, width)
     if not len(hashes):
-        return 0, None, 0, 0, 0, 0, [], []
+        return 0, None, [], []
     tokens = minwise(hashes)
-    bits = ((tokens * np.uint32(0x9E3779B1)) >> np.uint32(31)).astype(np.uint8)
-    first = tokens[:2 * TREES].astype(np.uint64)
-    nodes = ((first[::2] * SPREAD_A) ^ (first[1::2] * SPREAD_B + np.arange(TREES, dtype=np.uint64))) * SPREAD_A
-    return (len(hashes), set_hash(hashes), *np.packbits(bits).view(np.int64).tolist(), nodes.view(np.int64).tolist(),
-            tokens[2 * TREES:2 * TREES * (1 + LEVELS)].view(np.int32).tolist())
+    mixed = (tokens * np.uint32(0x9E3779B1)) >> np.uint32(32 - PLANES)
+    planes = np.packbits([(mixed >> np.uint32(plane)) & np.uint32(1) for plane in range(PLANES)], axis=1).view(np.int64)
+    nodes = np.arange(TREES, dtype=np.uint64)
+    for chosen in tokens[:TREES * FIRST_TOKENS].astype(np.uint64).reshape(FIRST_TOKENS, TREES):
+        nodes = ((nodes ^ (nodes >> np.uint64(31))) * SPREAD_A) ^ (chosen * SPREAD_B)
+    return len(hashes), set_hash(hashes), planes.ravel().tolist(), (nodes * SPREAD_A).view(np.int64).tolist()
 
 
 def with_signatures(texts: DataFrame, width: int) -> DataFrame:
@@ -109,41 +113,52 @@ def with_signatures(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sign, columns)
 
 
-def differing_bits(a: str, b: str) -> Column:
-    count = lambda n: F.bit_count(F.col(f"{a}s{n}").bitwiseXOR(F.col(f"{b}s{n}")))
-    return count(0) + count(1) + count(2) + count(3)
+def differing(a: str, b: str) -> Column:
+    """Places in which two sketches differ in any plane."""
+    longs = FUNCTIONS // 64
+    unequal = [F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n))) for n in range(longs * PLANES)]
+    return sum((F.bit_count(reduce(Column.bitwiseOR, unequal[n::longs])) for n in range(longs)), F.lit(0))
 
 
-def propose_links(sets: DataFrame, scratch: Scratch) -> DataFrame:
+def branching_token(level: int) -> Column:
+    """Four bits of the minwise token by which a document branches at a level of its ``tree``.
+
+    Each tree and level has a hash function of its own, none of those behind the first nodes.
+    """
+    place = F.col("tree") * LEVELS + level + TREES * FIRST_TOKENS
+    in_plane = lambda plane: F.call_function("shiftright", F.get("sketch", F.floor(place / 64).cast("int") + plane * FUNCTIONS // 64), place % 64).bitwiseAND(F.lit(1))
+    return F.concat(*[in_plane(plane).cast("string") for plane in range(PLANES)])
+
+
+def propose_links(sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Links (a, b) between documents whose sketches are alike, found in the nodes of the trees.
 
     ``sets`` has one row per distinct set. The links connect everything that may be similar; they
-    aren't all the similar pairs.
+    aren't all the similar pairs. Documents that go on from a node remember in ``joined`` the pivot they
+    are connected with, so that a crowd of copies isn't linked again at every level.
     """
-    sketch = ["vertex", "s0", "s1", "s2", "s3"]
-    rows = sets.select(*sketch, F.posexplode("nodes").alias("tree", "node"), "tokens").withColumn(
-        "tokens", F.slice("tokens", F.col("tree") * 2 * LEVELS + 1, F.lit(2 * LEVELS))).drop("tree")
+    proposed = round(FUNCTIONS * (1 - 2**-PLANES) * (1 - similarity)) + MARGIN
+    with_crowds = lambda df: df.join(df.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node")
+    placed = with_crowds(sets.select("vertex", F.posexplode("nodes").alias("tree", "node")))
+    rows = scratch.store(placed.join(sets.select("vertex", "sketch"), "vertex").withColumn("joined", F.lit(None).cast("bigint")))
     found = []
     for level in range(LEVELS + 1):
-        pivot = F.min_by(F.struct(*sketch), F.xxhash64("node", "vertex")).alias("p")
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), pivot).where("n > 1")
-        shared = scratch.store(rows.join(nodes, "node"))
-        small = shared.where(F.col("n") <= SMALL_NODE)
-        found.append(scratch.store(
-            small.alias("x").join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.vertex") < F.col("y.vertex")) & (differing_bits("x.", "y.") <= PROPOSED))
-            .select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b")).distinct()))
-        large = shared.where(F.col("n") > SMALL_NODE).withColumn("far", differing_bits("", "p."))
-        linked = large if level == LEVELS else large.where(F.col("far") <= PROPOSED)
-        found.append(scratch.store(linked.select(F.col("vertex").alias("a"), F.col("p.vertex").alias("b")).distinct()))
-        if level == LEVELS:
-            break
-        child = lambda side: F.xxhash64("node", F.lit(side), F.get("tokens", F.lit(2 * level + side)))
-        branched = large.where(F.col("far") > CLOSE).select(*sketch, F.explode(F.array(child(0), child(1))).alias("node"), "tokens")
-        if level:
-            scratch.drop(rows)
-        rows = scratch.store(branched)
-        scratch.drop(shared)
-        if rows.isEmpty():
+        small, large = rows.where(F.col("n") <= SMALL_NODE), rows.where(F.col("n") > SMALL_NODE)
+        apart = lambda a, b: ~F.coalesce(F.col(f"{a}joined") == F.col(f"{b}joined"), F.lit(False))
+        pair = (F.col("x.node") == F.col("y.node")) & (F.col("x.vertex") < F.col("y.vertex")) & apart("x.", "y.") & (differing("x.sketch", "y.sketch") <= proposed)
+        found.append(scratch.store(small.alias("x").join(small.alias("y"), pair).select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b")).distinct()))
+        pivots = large.groupBy("node").agg(F.min_by(F.struct("vertex", "sketch", "joined"), F.xxhash64("node", "vertex")).alias("p"))
+        compared = scratch.store(large.join(pivots, "node").select(
+            "node", "tree", "vertex", "sketch", "joined", F.col("p.vertex").alias("pivot"), apart("", "p.").alias("apart"), differing("sketch", "p.sketch").alias("far")))
+        scratch.drop(rows)
+        linked = (F.col("far") <= proposed) & (F.col("vertex") != F.col("pivot")) & F.col("apart")
+        found.append(scratch.store(compared.where(linked).select(F.col("vertex").alias("a"), F.col("pivot").alias("b")).distinct()))
+        if level < LEVELS:
+            joined = F.when((F.col("far") <= proposed) | ~F.col("apart"), F.col("pivot")).otherwise(F.col("joined"))
+            onward = compared.where(F.col("far") > CLOSE).select(F.xxhash64("node", branching_token(level)).alias("node"), "tree", "vertex", "sketch", joined.alias("joined"))
+            rows = scratch.store(with_crowds(onward))
+        scratch.drop(compared)
+        if level == LEVELS or rows.isEmpty():
             break
     links = found[0]
     for more in found[1:]:
@@ -199,11 +214,13 @@ def confirmed_groups(texts: DataFrame, members: DataFrame, width: int, similarit
     """
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / block_shingles).alias("blocks"))
     placed = scratch.store(members.join(sizes, "cluster").withColumn("draw", F.pmod(F.xxhash64("vertex"), F.lit(2**40))))
+    # Most documents are in no cluster. Their texts stay where they are.
+    members_texts = texts.where(holds(bit_array(members.select(F.xxhash64("key").alias("hash")), "hash"), F.xxhash64("key")))
     own_block, every_block = F.array(F.pmod("draw", "blocks")), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     is_hub = (F.col("blocks") > 1) & (F.col("draw") / 2**40 < HUBS / F.col("n"))
 
     def confirmed(dealt: DataFrame) -> DataFrame:
-        with_text = texts.join(dealt, texts["key"].eqNullSafe(dealt["key"]))
+        with_text = members_texts.join(dealt, members_texts["key"].eqNullSafe(dealt["key"]))
         return scratch.store(confirm_links(with_text.select("cluster", "part", "block", "vertex", "text"), width, similarity))
 
     links = confirmed(placed.select("cluster", "vertex", "key", F.lit(0).cast("bigint").alias("part"), F.explode(F.when(is_hub, every_block).otherwise(own_block)).alias("block")))
@@ -227,9 +244,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     scratch = Scratch(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     signed = scratch.store(with_signatures(texts, width))
-    sets = signed.where("size > 0")
-    first_key = scratch.store(sets.groupBy("vertex").agg(F.min("key").alias("key"), F.first("size").alias("size")))
-    links = propose_links(sets.drop("key").dropDuplicates(["vertex"]), scratch)
+    first = [F.first(name).alias(name) for name in ("size", "sketch", "nodes")]
+    sets = scratch.store(signed.where("size > 0").groupBy("vertex").agg(F.min("key").alias("key"), *first))
+    first_key = sets.select("vertex", "key", "size")
+    links = propose_links(sets, similarity, scratch)
     clusters = connected_components(links, scratch).select("vertex", F.col("component").alias("cluster"))
     members = scratch.store(first_key.join(clusters, "vertex"))
     groups = confirmed_groups(texts, members, width, similarity, block_shingles, scratch)
