@@ -2,11 +2,13 @@
 
 Some forms are certain: e-mail and IP addresses, payment cards with a right check digit, and
 international phone numbers. Others only look like personal data: a phone number without its
-plus sign, or an address written out with "at" and "dot". Such candidates are put to a vote of labelers that look at different things:
+plus sign, an address written out with "at" and "dot", a long number that may be an account, or a
+random string that may be a password or an access token. Such candidates are put to a vote of labelers that look at different things:
 
 * a form labeler: does the candidate fit the strict pattern of its kind?
-* a gazetteer labeler: does it hold a known top-level domain or dialling form?
-* a context labeler: do the words before it name the kind ("phone", "mail", ...)?
+* a gazetteer labeler: does it hold a known top-level domain, dialling form or key format? Is it no book number, date or time stamp?
+* a context labeler: do the words before it name the kind ("phone", "mail", "token", ...)? For accounts: do
+  they not name another kind of number?
 
 Nobody has labelled the candidates. Expectation-maximisation estimates from the votes alone how
 often each labeler says yes to true and to false candidates, and so the probability that a
@@ -31,6 +33,8 @@ from pyspark.sql import functions as F
 from costlake.llm.common import as_row, read_table
 
 KINDS = ("email", "ip", "card", "phone")
+#: Kinds of which no form is certain.
+LIKELY_KINDS = ("account", "secret")
 
 # Patterns of certain spans. A run of the leading characters is tried once, from its start or from
 # the end of the match before it, and never given back, so that long runs take linear time.
@@ -46,20 +50,28 @@ HINTS = {"email": "@", "phone": r"\+"}
 CANDIDATES = {
     "email": r"(?i)[a-z0-9._%+-]{1,64} ?[\[(] ?at ?[\])] ?[a-z0-9-]{1,63}(?:(?: ?[\[(] ?dot ?[\])] ?|\.)[a-z0-9-]{1,63}){1,4}",
     "phone": r"(?<![0-9+.()-])(?:00[0-9][\x20.-]?[0-9]{2,4}|\([0-9]{2,4}\))[\x20.-]?[0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9.-])",
+    "account": r"(?<![0-9A-Za-z.,+-])[0-9](?:[\x20-]?[0-9]){11,18}(?![\x20.,-]?[0-9]|[A-Za-z])",
+    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,99}[0-9])(?=[0-9_+/-]{0,99}[A-Za-z])[A-Za-z0-9_+/-]{20,200}+(?![A-Za-z0-9_+/-])",
 }
-CANDIDATE_HINTS = {"email": r"(?i)[\[(] ?at ?[\])]", "phone": r"00[0-9]|\([0-9]"}
+CANDIDATE_HINTS = {"email": r"(?i)[\[(] ?at ?[\])]", "phone": r"00[0-9]|\([0-9]", "account": "[0-9][0-9 -]{10}", "secret": "[0-9]"}
 # The labelers: strict forms, gazetteers, and words that announce a kind in common languages.
 FORM_VOTES = {
     "email": r"(?i)^[a-z0-9][a-z0-9._%+-]* ?[\[(] ?at ?[\])] ?[a-z0-9-]+ ?[\[(.]",
     "phone": r"^(?:[^0-9]*[0-9]){10,15}[^0-9]*$",
+    "account": r"^(?:[0-9]{12,19}|(?:[0-9]{4}[\x20-]){2,4}[0-9]{1,4})$",
+    "secret": r"(?:[A-Za-z]+[0-9]+){3}",
 }
 GAZETTEER_VOTES = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
     "phone": r"^(?:00[1-9]|\([2-9][0-9]{2}\))",
+    "account": r"^(?!97[89]|(?:19|20)[0-9]{2}-?[01][0-9]-?[0-3][0-9]|1[0-9]{12}$)",
+    "secret": r"^(?:AKIA|ASIA|AIza|eyJ|gh[oprsu]_|sk-|xox[abp]-|[0-9A-Fa-f]{32}$|[0-9A-Fa-f]{40}$|[0-9A-Fa-f]{64}$)",
 }
 CONTEXT_VOTES = {
     "email": r"(?i)(?:mail|contact|correo|kontakt|courriel)\P{L}*$",
     "phone": r"(?i)(?:phone|tel|call|fax|mobile|cell|telefon|téléphone|teléfono)\P{L}*$",
+    "account": r"(?is)^(?!.*(?:isbn|issn|order|serial|version|build|time|date|total|number of)\P{L}*$)",
+    "secret": r"(?i)(?:token|secret|passw(?:or)?d|passwort|pwd|key|auth|bearer|credentials?)\P{L}*$",
 }
 VOTES = ("form", "gazetteer", "context")
 #: Characters before a candidate that the context labeler reads.
@@ -68,7 +80,6 @@ CONTEXT_CHARS = 24
 ACCEPTED = 0.9
 ROUNDS = 50
 
-
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -187,8 +198,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def digest(spans: Column) -> Column:
-    """``kind:start:end`` of all spans by start, then kind in the order of ``KINDS``."""
-    rank = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind)
+    """``kind:start:end`` of all spans by start, then kind in the order of ``KINDS`` and ``LIKELY_KINDS``."""
+    rank = lambda kind: F.array_position(F.array(*map(F.lit, KINDS + LIKELY_KINDS)), kind)
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], rank(s["kind"]).alias("rank"), s["end"], s["kind"])))
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
