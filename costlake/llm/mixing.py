@@ -7,7 +7,8 @@ result is one water level: a source gets ``weight x level`` words or its cap, wh
 
 A source whose target is, say, 1.3 times its size contributes every document once and a seeded
 random third of its words a second time: documents in a random order that depends on the seed
-and the document alone, up to the missing number of words.
+and the document alone, as long as they fit into the missing number of words, and then the one
+further document that fills the gap best. So small sources come near their targets too.
 
 Defined results: null or blank texts have size 0 and are taken as often as others of their
 source, adding no words; null is a source of its own; equal rows may differ in how often they
@@ -47,7 +48,8 @@ def source_targets(sources: DataFrame, total_ratio: float, max_epochs: float) ->
 
 
 def sampling_plan(measured: DataFrame, weight: Column, total_ratio: float, max_epochs: float) -> DataFrame:
-    """One row per source: its target, its whole repetitions, and where the last, partial one stops.
+    """One row per source: its target, its whole repetitions, and what the last, partial one takes: documents
+    up to ``last_draw`` in ``cut_slice``, and the one with ``extra_draw``.
 
     ``measured`` has ``source``, ``size`` and ``draw`` of every document. The partial repetition
     takes documents by rising draw: slices of the draw's range are summed first, and only the
@@ -70,10 +72,16 @@ def sampling_plan(measured: DataFrame, weight: Column, total_ratio: float, max_e
     by_draw = Window.partitionBy("d.source").orderBy("draw")
     last = (sliced.alias("d").join(cut.alias("c"), same_source("d", "c") & (F.col("slice") == F.col("cut_slice")))
             .withColumn("so_far", F.sum("size").over(by_draw))
-            .where(F.col("so_far") - F.col("size") / 2 <= F.col("missing"))
-            .groupBy("d.source").agg(F.max("draw").alias("last_draw")))
-    return (targets.alias("t").join(cut.alias("c"), same_source("t", "c"), "left").join(last.alias("l"), same_source("t", "l"), "left")
-            .select("t.source", "source_size", "target", "whole", "cut_slice", "last_draw"))
+            .where(F.col("so_far") <= F.col("missing"))
+            .groupBy("d.source").agg(F.max("draw").alias("last_draw"), F.max("so_far").alias("filled")))
+    gaps = cut.alias("c").join(last.alias("l"), same_source("c", "l"), "left").select(
+        "c.source", "cut_slice", "last_draw", (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("gap"))
+    behind = (F.col("slice") > F.col("cut_slice")) | ((F.col("slice") == F.col("cut_slice")) & (F.col("last_draw").isNull() | (F.col("draw") > F.col("last_draw"))))
+    off = F.abs(F.col("size") - F.col("gap"))
+    extra = (sliced.alias("d").join(gaps.alias("g"), same_source("d", "g") & behind & (off < F.col("gap")))
+             .groupBy("d.source").agg(F.min_by("draw", F.struct(off, "draw")).alias("extra_draw")))
+    return (targets.alias("t").join(gaps.alias("g"), same_source("t", "g"), "left").join(extra.alias("e"), same_source("t", "e"), "left")
+            .select("t.source", "source_size", "target", "whole", "cut_slice", "last_draw", "extra_draw"))
 
 
 def mix_sources(docs: DataFrame, weight: Column | None = None, text: str = "text", source: str = "source",
@@ -95,7 +103,7 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, text: str = "text
     plan = scratch.store(sampling_plan(measured, weight, total_ratio, max_epochs))
     scratch.drop(measured)
     in_slice = F.pmod(F.col("draw"), F.lit(SLICES))
-    once_more = (in_slice < F.col("cut_slice")) | ((in_slice == F.col("cut_slice")) & (F.col("draw") <= F.col("last_draw")))
+    once_more = (in_slice < F.col("cut_slice")) | ((in_slice == F.col("cut_slice")) & (F.col("draw") <= F.col("last_draw"))) | (F.col("draw") == F.col("extra_draw"))
     return (sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
             .select("row", "size", "source_size", "target",
                     (F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("bigint")).alias("copies")))

@@ -41,3 +41,14 @@ def test_blank_texts_repeated_rows_and_empty_tables(spark):
     assert mix.columns == docs.columns
     assert sorted(r["size"] for r in mix_sources(docs).select("size").collect()) == [0, 0, 0, 2, 2]
     assert repeated(mix_sources(docs.limit(0))).count() == 0
+
+
+def test_small_sources_come_near_their_targets(spark):
+    """Twelve documents a source, a few of them much longer than the rest."""
+    docs = documents(spark, [prose(n, 400 if n % 6 == 0 else 20 + 7 * (n % 11)) for n in range(120)], source=lambda n: f"s{n % 10}")
+    taken, wanted = {}, {}
+    for r in mix_sources(docs).collect():
+        taken[r.row.source] = taken.get(r.row.source, 0) + r.copies * r.size
+        wanted[r.row.source] = r.target
+    assert sum(abs(taken[s] - wanted[s]) for s in wanted) < 0.05 * sum(wanted.values())
+    assert all(abs(taken[s] - wanted[s]) < 0.15 * wanted[s] for s in wanted)
