@@ -20,6 +20,8 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -82,16 +84,19 @@ def build_levels(keys: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
-def slots(keys: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
-    """Slot of each key; keys that were never written get any slot, or -1."""
+def ranked(levels: list[np.ndarray]) -> list[np.ndarray]:
+    """The slot of each settled place in each level, and -1 elsewhere."""
+    settled = np.cumsum(np.concatenate([np.zeros(0, int), *levels])) - 1
+    ends = np.cumsum([len(level) for level in levels], dtype=int)
+    return [np.where(level, settled[end - len(level):end], -1) for level, end in zip(levels, ends)]
+
+
+def slots(keys: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
+    """Slot of each key, one look into each level; keys that were never written get any slot, or -1."""
     found = np.full(len(keys), -1, dtype=np.int64)
-    before = 0
-    for n, level in enumerate(levels):
-        place = (mixed(keys, 2 + n) % np.uint64(len(level))).astype(np.int64)
-        rank = np.cumsum(level) - 1 + before
-        hit = (found < 0) & level[place]
-        found[hit] = rank[place[hit]]
-        before += int(level.sum())
+    for n, rank in enumerate(ranks):
+        place = (mixed(keys, 2 + n) % np.uint64(len(rank))).astype(np.int64)
+        found = np.where(found < 0, rank[place], found)
     return found
 
 
@@ -151,7 +156,7 @@ def shard(part: int, seq: int, keys: list[int | None], payloads: list[bytes]) ->
     starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     unique = copy_keys(values, nulls)
     levels = build_levels(unique)
-    slot = slots(unique, levels)
+    slot = slots(unique, ranked(levels))
     by_slot = np.argsort(slot)
     return {"part": part, "seq": seq, "first_key": keys[0], "last_key": keys[-1], "n_docs": len(keys), "n_ids": int(lengths.sum()),
             "payload": b"".join(payloads), "keys": values.tobytes(), "null_keys": nulls, "levels": [np.packbits(x).tobytes() for x in levels],
@@ -159,20 +164,21 @@ def shard(part: int, seq: int, keys: list[int | None], payloads: list[bytes]) ->
 
 
 class OpenShard:
-    """A shard read back: finds documents through its index."""
+    """A shard read back: finds documents through its index. The ranks of the index are counted once, on opening."""
 
     def __init__(self, row: dict):
         self.payload, self.row = row["payload"], row
-        self.levels, left = [], row["n_docs"]
+        levels, left = [], row["n_docs"]
         for bits in row["levels"]:
-            self.levels.append(np.unpackbits(np.frombuffer(bits, np.uint8), count=max(SPREAD * left, 8)).astype(bool))
-            left -= int(self.levels[-1].sum())
+            levels.append(np.unpackbits(np.frombuffer(bits, np.uint8), count=max(SPREAD * left, 8)).astype(bool))
+            left -= int(levels[-1].sum())
+        self.ranks = ranked(levels)
         self.fingerprints = np.frombuffer(row["fingerprints"], np.uint32)
         self.starts, self.lengths = (np.frombuffer(row[c], np.int64) for c in ("starts", "lengths"))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether each numbered key was written, and its ids' first position and number."""
-        slot = slots(keys, self.levels)
+        slot = slots(keys, self.ranks)
         there = (slot >= 0) & (self.fingerprints[slot] == fingerprint(keys))
         return there, self.starts[slot], self.lengths[slot]
 
@@ -242,6 +248,25 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     return read.join(bases, ["part", "seq"]).select("key", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "checksum", "ids")
 
 
+def read_documents(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
+    """``key`` and ``ids`` of every copy of the documents with the given ``keys``.
+
+    Only shards whose range of keys holds one of them are read, and each is asked through its index."""
+    shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    within = lambda key: (F.coalesce("first_key", F.lit(-2**63)) <= key) & (F.col("last_key") >= key)
+    places = shards.where(reduce(or_, map(within, keys), F.lit(False))).select("part", "seq").collect()
+    held = shards.where(reduce(or_, ((F.col("part") == r["part"]) & (F.col("seq") == r["seq"]) for r in places), F.lit(False)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                opened = OpenShard(batch.slice(at, 1).to_pylist()[0])
+                found = [(key, ids) for key in keys for ids in opened.copies_of(key)]
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([i for _, i in found], pa.binary())], names=["key", "ids"])
+
+    return held.mapInArrow(look_up, "key bigint, ids binary")
+
+
 def token_shard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token shards, read them back, and give each document's place and checksum."""
     path = f"{Scratch(spark).root}/shards"

@@ -45,6 +45,18 @@ def test_shards_give_back_every_document(spark, tmp_path, monkeypatch):
     assert [r.start for r in read] == [0, *np.cumsum([r.n_tokens for r in read])[:-1].tolist()]
 
 
+def test_documents_are_found_by_key_across_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_shards, "SHARD_BYTES", 200)
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = [None, *range(0, 600, 3), 30, 30]
+    write_token_shards(documents(spark, [f"text {n}" for n in range(len(ids))], ids), str(tmp_path / "shards"), tokenizer_file, end_id=2)
+    every = [(r.key, bytes(r.ids)) for r in read_token_shards(spark, str(tmp_path / "shards")).collect()]
+    asked = [0, 30, 31, 597, 10**6]
+    found = [(r.key, bytes(r.ids)) for r in token_shards.read_documents(spark, str(tmp_path / "shards"), asked).collect()]
+    assert sorted(found) == sorted((key, value) for key, value in every if key in asked) and len(found) == 5
+    assert token_shards.read_documents(spark, str(tmp_path / "shards"), []).count() == 0
+
+
 def test_index_is_minimal_and_tells_unknown_keys():
     keys = sorted(random.Random(1).sample(range(10**9), 5000))
     shard = OpenShard(token_shards.shard(0, 0, keys, [np.array([k], "<u4").tobytes() for k in keys]))
