@@ -21,10 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm.common import as_row, read_table
+from costlake.llm.common import Scratch, as_row, read_table
 
 WINDOW = 10
-#: Item text held by one automaton. A larger item set is scanned in several passes of this size.
+#: Item text held by one automaton, which takes some 500 times as much memory. A larger item set is
+#: scanned in several passes of this size, one after the other, so that only one automaton is in memory.
 ITEM_BYTES_PER_PASS = 200_000
 
 #: Letters, digits and everything beyond ASCII make words; A-Z are lower-cased, the rest separates.
@@ -104,7 +105,13 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", i
                         F.array().cast("array<bigint>").alias("hit_words"),
                         F.array().cast("array<struct<start:bigint,end:bigint>>").alias("spans"),
                         F.array().cast("array<string>").alias("items"))
+    scratch, stored = Scratch(spark) if passes > 1 else None, None
     for part in range(passes):
+        if part:
+            before, stored = stored, scratch.store(found)
+            found = stored
+            if before is not None:
+                scratch.drop(before)
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == part)
         patterns = spark.sparkContext.broadcast([tuple(r) for r in chosen.collect()])
         found = found.mapInArrow(scanner(patterns, window), found.schema)
