@@ -3,58 +3,57 @@
 A text is scored per language by the log frequency of its words. A word the model has not seen
 falls back to its character 4-grams; if none of those is known either, to its 3-grams, and so on
 down to single characters. The model is two tables of log frequencies, learned with Spark from
-labelled texts, and small enough to send to every task. All languages are smoothed over the same
-items, so that one with few or none of them isn't taken for likely.
-
-Defined results: a text that is null, has no letter or none that the model knows is ``und`` with
-score 0, and so is every text if nothing was labelled. Every other score is above 0, also if ``und``
-is a label itself. Labels that are null or have no text with a letter don't teach. Ties go to the language that
-sorts first. Columns of the scored table are returned as they are, whatever their names.
+labelled texts. Each holds one number per item and language, found by the hash of the item, so that it is
+small enough to send to every task. All languages are smoothed over the same items, so that one with few or
+none of them isn't taken for likely.
+
+Defined results: a text that is null or has no letter is ``und`` with score 0, and so is every text if
+nothing was labelled. Every other score is above 0, also if ``und`` is a label itself. A text of which the model knows
+no letter gets the most common language, with its share as the score. Labels that are null or have no text with a letter don't teach.
+Ties go to the language that sorts first. Columns of the scored table are returned as they are, whatever their names.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm.common import as_row, read_table
+from costlake.llm.common import Scratch, as_row, read_table
 
 UNDETERMINED = "und"
 #: Labelled texts the model learns from, about, drawn evenly from each language by a hash of the text.
 TRAINING_TEXTS = 20_000
-#: Entries kept per table: the most frequent words, and the most frequent character n-grams.
-TABLE_ENTRIES = 100_000
 LONGEST_GRAM = 4
 #: Added to every language's count of every item in a table.
 SMOOTHING = 0.5
+#: Runs of letters, and of some signs like fractions, which are rare.
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Word scores remembered by one task.
-REMEMBERED_WORDS = 400_000
+#: Scores of unseen words that one task remembers.
+REMEMBERED_WORDS = 50_000
+
 
+def hashes(items: list[str]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh3_64_intdigest(item.encode()) for item in items), np.uint64, len(items))
 
-def frequencies(counts: DataFrame) -> tuple[list[str], dict[str, list[float]]]:
-    """The languages in ``counts`` (``lang``, ``item``, ``n``), and their log frequencies of the most frequent items.
 
-    Single characters come first, so that no alphabet is missing.
-    """
-    totals = {r["lang"]: r["total"] for r in counts.groupBy("lang").agg(F.sum("n").alias("total")).orderBy("lang").collect()}
-    kept = counts.groupBy("item").agg(F.sum("n").alias("all")).orderBy(F.length("item") > 1, F.desc("all"), "item").limit(TABLE_ENTRIES)
-    rows = counts.join(kept, "item").select("item", "lang", "n").collect()
-    spread = SMOOTHING * len({r["item"] for r in rows})
-    langs = sorted(totals)
-    place = {lang: n for n, lang in enumerate(langs)}
-    unseen = [math.log(SMOOTHING / (totals[lang] + spread)) for lang in langs] if rows else []
-    table: dict[str, list[float]] = {}
-    for r in rows:
-        table.setdefault(r["item"], list(unseen))[place[r["lang"]]] = math.log((r["n"] + SMOOTHING) / (totals[r["lang"]] + spread))
-    return langs, table
+def frequencies(counts: DataFrame) -> tuple[list[str], np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The languages in ``counts`` (``lang``, ``item``, ``n``), their shares of all items, and a table: the
+    sorted hashes of the items, each with its log frequency in every language."""
+    found = counts.select("lang", "item", "n").toArrow()
+    langs, lang = np.unique(found.column("lang").to_numpy(), return_inverse=True) if len(found) else (np.zeros(0, object), np.zeros(0, int))
+    items, item = np.unique(hashes(found.column("item").to_pylist()), return_inverse=True)
+    uses = np.zeros((len(items), len(langs)))
+    np.add.at(uses, (item, lang), found.column("n").to_numpy())
+    totals = uses.sum(axis=0)
+    scores = np.log((uses + SMOOTHING) / (totals + SMOOTHING * len(items))).astype(np.float32)
+    return langs.tolist(), totals / max(totals.sum(), 1), (items, scores)
 
 
 def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict:
@@ -66,62 +65,78 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     each = TRAINING_TEXTS / len(sizes)
     share = F.create_map(*[x for name in sizes for x in (F.lit(name), F.lit(each / sizes[name]))])
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6 < share[F.col("lang")])
-    words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("item"))
-             .groupBy("lang", "item").agg(F.count("*").alias("n"))).persist()
+    scratch = Scratch(labelled.sparkSession)
+    words = scratch.store(sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("item"))
+                          .groupBy("lang", "item").agg(F.count("*").alias("n")))
     marked = words.select("lang", "n", F.concat(F.lit(" "), "item", F.lit(" ")).alias("marked"))
     starts = marked.select("*", F.explode(F.sequence(F.lit(1), F.length("marked"))).alias("at"))
     from_start = F.array(*[F.substring("marked", F.col("at"), F.lit(size)) for size in range(1, LONGEST_GRAM + 1)])
     grams = starts.select("*", F.posexplode(from_start).alias("more", "item")).where((F.col("at") + F.col("more") <= F.length("marked")) & (F.col("item") != " "))
-    gram_counts = grams.groupBy("lang", "item").agg(F.sum("n").alias("n")).persist()
-    langs, known_words = frequencies(words)
-    _, known_grams = frequencies(gram_counts)
-    words.unpersist()
-    gram_counts.unpersist()
-    return {"langs": langs, "words": known_words, "grams": known_grams}
-
-
-def word_score(word: str, model: dict) -> np.ndarray | None:
-    """Log frequency of one word per language, from the longest n-grams known if the word is not; None if none is."""
-    known = model["words"].get(word)
-    if known is not None:
-        return np.array(known)
+    langs, shares, known_words = frequencies(words)
+    _, _, known_grams = frequencies(grams.groupBy("lang", "item").agg(F.sum("n").alias("n")))
+    scratch.drop(words)
+    return {"langs": langs, "shares": shares, "words": known_words, "grams": known_grams}
+
+
+def look_up(table: tuple[np.ndarray, np.ndarray], items: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some items a table holds, and the scores of those."""
+    known, scores = table
+    asked = hashes(items)
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    held = known[at] == asked
+    return held, scores[at[held]]
+
+
+def unseen_word_score(word: str, model: dict) -> np.ndarray | None:
+    """Mean log frequency of the longest n-grams of a word that are known; None if none is."""
     marked = f" {word} "
     for size in range(LONGEST_GRAM, 0, -1):
-        found = [g for at in range(len(marked) - size + 1) if (g := model["grams"].get(marked[at:at + size])) is not None]
-        if found:
-            return np.mean(found, axis=0)
+        held, scores = look_up(model["grams"], [marked[at:at + size] for at in range(len(marked) - size + 1)])
+        if held.any():
+            return scores.mean(axis=0)
     return None
 
 
+def words_of(text: str) -> list[str]:
+    found = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def predict_text(text: str | None, model: dict, remembered: dict[str, np.ndarray | None]) -> tuple[str, float]:
-    counts = Counter(LETTERS.findall(text.lower())) if text and model["langs"] else Counter()
-    if len(remembered) > REMEMBERED_WORDS:
-        remembered.clear()
-    for word in set(counts).difference(remembered):
-        remembered[word] = word_score(word, model)
-    known = [w for w in counts if remembered[w] is not None]
-    if not known:
+    counts = Counter(words_of(text)) if text and model["langs"] else None
+    if not counts:
         return UNDETERMINED, 0.0
-    total = np.array([counts[w] for w in known], dtype=float) @ np.array([remembered[w] for w in known])
-    odds = np.exp(total - total.max())
+    words, uses = list(counts), np.fromiter(counts.values(), float, len(counts))
+    held, scores = look_up(model["words"], words)
+    total, known = uses[held] @ scores, held.any()
+    for at in np.flatnonzero(~held):
+        if words[at] not in remembered:
+            if len(remembered) >= REMEMBERED_WORDS:
+                remembered.clear()
+            remembered[words[at]] = unseen_word_score(words[at], model)
+        if (score := remembered[words[at]]) is not None:
+            total, known = total + uses[at] * score, True
+    odds = np.exp(total - total.max()) if known else model["shares"]
     best = int(odds.argmax())
     return model["langs"][best], float(odds[best] / odds.sum())
 
 
 def identify_languages(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """Each row of ``docs`` as struct ``row`` with ``lang_pred`` and ``score``, its probability."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    packed = docs.select(as_row(docs).alias("row"), F.col(text).alias("scored"), F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"))
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+    packed = docs.select(as_row(docs).alias("row"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered: dict[str, np.ndarray | None] = {}
         for batch in batches:
-            found = [predict_text(t, shared.value, remembered) for t in batch.column("scored").to_pylist()]
+            found = [predict_text(t.as_py(), shared.value, remembered) for t in batch.column("row").field(place)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 names=["row", "lang_pred", "score"])
 
-    return packed.mapInArrow(predict, packed.drop("scored").schema)
+    return packed.mapInArrow(predict, packed.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
 
 
 def language_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from costlake.llm.language import identify_languages, train_languages
@@ -20,12 +23,24 @@ def test_unseen_words_fall_back_and_texts_without_letters_are_undetermined(spark
     assert {r.lang_pred for r in identify_languages(docs, train_languages(labelled.limit(0))).collect()} == {"und"}
 
 
-def test_labels_with_few_or_no_words_do_not_draw_other_texts(spark, monkeypatch):
-    monkeypatch.setattr("costlake.llm.language.TABLE_ENTRIES", 60)
+def test_labels_with_few_or_no_words_do_not_draw_other_texts(spark):
     english = [("the dog and the cat sleep in the house", "en")] * 30 + [("the bird sings and the cat listens", "en")] * 30
     german = [("der hund und die katze schlafen im haus", "de")] * 60
     rare = [("qoph zayin", "aa"), ("12 !?", "ab"), ("", "zz")]
     model = train_languages(spark.createDataFrame(english + german + rare, "text string, lang string"))
     assert model["langs"] == ["aa", "de", "en"]
     docs = documents(spark, ["the cat and the bird", "der hund und die katze", "кот"])
-    assert {r.row.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()} == {0: "en", 1: "de", 2: "und"}
+    assert {r.row.doc_id: r.lang_pred for r in identify_languages(docs, model).collect()} == {0: "en", 1: "de", 2: "de"}
+
+
+def test_scores_equal_plain_sums_of_log_frequencies(spark):
+    """Texts of known words, repeated and very long ones included, against the sums by hand."""
+    texts = {"en": "a cat a dog the cat " * 3, "de": "ein hund die katze a " * 2}
+    model = train_languages(spark.createDataFrame([(t, lang) for lang, t in texts.items()], "text string, lang string"))
+    counts = {lang: Counter(t.split()) for lang, t in texts.items()}
+    items = set().union(*counts.values())
+    asked = ["a", "a cat", "hund a a a", "the cat " * 100_000, "a cat"]
+    for r in identify_languages(documents(spark, asked), model).collect():
+        likely = {lang: sum(math.log((n[w] + 0.5) / (n.total() + 0.5 * len(items))) for w in asked[r.row.doc_id].split()) for lang, n in counts.items()}
+        best = max(likely, key=likely.get)
+        assert r.lang_pred == best and math.isclose(r.score, 1 / sum(math.exp(x - likely[best]) for x in likely.values()), rel_tol=1e-4)
