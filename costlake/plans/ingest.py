@@ -97,7 +97,7 @@ def ingest_storage_usage_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, views named after the raw tables)
 
-from costlake.plans.cluster import KEPT_PODS_SQL, kept_delivery_sql, labels_sql  # noqa: E402
+from costlake.plans.cluster import KEPT_PODS_SQL, kept_delivery_sql, labels_sql
 
 INGEST_CLUSTER_USAGE_SQL = f"""
 WITH p AS ({KEPT_PODS_SQL})

@@ -241,8 +241,8 @@ r AS (SELECT *, CASE WHEN contains(value, '<') OR contains(value, '>') OR contai
 SELECT table_name, field, value, reason, count(*) AS occurrences FROM r WHERE reason IS NOT NULL GROUP BY ALL
 """
 
-from costlake.plans.attribution import MATCH_INFRASTRUCTURE_SQL  # noqa: E402
-from costlake.plans.cloud import AWS_LATEST_LINES_SQL  # noqa: E402
+from costlake.plans.attribution import MATCH_INFRASTRUCTURE_SQL
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL
 
 SOURCE_HEALTH_SQL = f"""
 WITH o AS (SELECT source, max(manifest_creation_datetime) AS last_seen, max(cluster_id) AS cluster_id

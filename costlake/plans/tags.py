@@ -171,8 +171,8 @@ SELECT gpu_vendor_name, gpu_model_name, mig_profile AS mig_profile_in, mig_strat
 FROM x
 """
 
-from costlake.plans.cloud import AWS_LATEST_LINES_SQL, AWS_TAGS_MAP_SQL, kv_map_sql  # noqa: E402
-from costlake.plans.cluster import labels_sql  # noqa: E402
+from costlake.plans.cloud import AWS_LATEST_LINES_SQL, AWS_TAGS_MAP_SQL, kv_map_sql
+from costlake.plans.cluster import labels_sql
 
 TAG_CATALOG_SQL = f"""
 WITH a AS (SELECT 'AWS' AS scope, date_trunc('month', CAST(timezone('UTC', line_item_usage_start_date) AS DATE))::DATE AS month,
