@@ -8,6 +8,8 @@ documents. ``folder`` holds the tables ``documents`` and ``benchmark``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,23 @@ from costlake.llm.token_shards import read_token_shards, write_token_shards
 #: Sources in turn are worth so much more than their size. With half as much again to hand out as
 #: there is, no source falls below one full repetition.
 PREFERENCES = (1.5, 1.25, 1.0)
+#: Rows that Python workers get at a time take about so much memory, however long the texts are. Each
+#: batch exists several times on its way, for every core of an executor.
+BATCH_BYTES = 8 * 2**20
 
 
+def small_batches(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """The stage, run in a session that hands texts to Python in batches of ``BATCH_BYTES``."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
+@small_batches
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with text in some language; those without a letter go, whether or not any text is labelled."""
     model = train_languages(docs)
@@ -32,11 +49,13 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return identify_languages(docs, model).where("score > 0").select("row.*")
 
 
+@small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
     return one_per_group(docs)
 
 
+@small_batches
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     return decontaminate(docs, read_table(spark, folder, "benchmark"))
@@ -48,6 +67,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return repeated(mix_sources(docs, weight=preference * F.greatest("source_size", F.lit(1))))
 
 
+@small_batches
 def as_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix as token ids, written to binary shards and read back: place, length and ids per document."""
     path = f"{Scratch(spark).root}/shards"
