@@ -5,11 +5,14 @@ function of the difference of their scores. A score is a weighted sum of feature
 follow from logistic loss on differences of features, over pairs of one document labelled good and one
 labelled bad. Pairs only compare, so the model does not depend on how many of each were labelled.
 
+Every labelled document teaches. They are dealt into groups of a size that one task can hold, each group
+gives its weights, and the model has their mean. If one kind is rarer, its documents go into several groups.
+
 The features describe how a text is written, not what it is about, and so carry over between
 languages: how often each kind of character follows each other kind, how much of the text repeats
 itself, and how long its words and lines are.
 
-The scores of the training documents then place the threshold: it lies at the quantile that leaves as
+The scores of all these documents then place the threshold: it lies at the quantile that leaves as
 many of them below as were labelled bad. A document there gets ``THRESHOLD``; others get a
 probability by their distance from it.
 
@@ -24,13 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlake.llm.common import read_table
+from costlake.llm.common import Scratch, read_table
 
-#: Labelled documents of each kind that the model learns from at most, drawn by a hash of their ids.
-TRAINING_DOCUMENTS = 4_000
+#: Labelled documents of the more frequent kind in one group, of which a task learns weights.
+GROUP_DOCUMENTS = 4_000
 #: Documents of the other kind that each training document is compared with.
 OPPONENTS = 8
 #: The score of a document at the quantile that parts good from bad ones.
@@ -76,30 +79,69 @@ def fit_scores(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     return weights
 
 
+def group_weights(measured: DataFrame, counts: dict[int, int]) -> np.ndarray:
+    """Mean of the weights that groups of the documents in ``measured`` (draw, label, features) give."""
+    groups = -(-max(counts.values()) // GROUP_DOCUMENTS)
+    # Each group gets about as many of the rarer kind as of the other, or all there are.
+    places = {kind: min(groups, max(1, groups * GROUP_DOCUMENTS // count)) for kind, count in counts.items()}
+    copies = F.sequence(F.lit(0), F.when(F.col("label") == 1, places[1]).otherwise(places[0]) - 1)
+    dealt = measured.withColumn("copy", F.explode(copies)).withColumn("group", F.pmod(F.col("draw") + F.col("copy"), F.lit(groups)))
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("draw")
+        label, found = table.column("label").to_numpy(), feature_rows(table.column("features").combine_chunks())
+        kinds = found[label == 1], found[label == 0]
+        return pa.table({"weights": pa.array([fit_scores(*kinds).tolist()] if all(map(len, kinds)) else [], pa.list_(pa.float64()))})
+
+    # Decimals add up to the same mean in any order.
+    weights = dealt.groupBy("group").applyInArrow(fit, "weights array<double>").select(F.posexplode("weights").alias("place", "weight"))
+    means = weights.groupBy("place").agg(F.avg(F.col("weight").cast("decimal(30, 15)")).cast("double").alias("mean")).collect()
+    return np.array([r["mean"] for r in sorted(means, key=lambda r: r["place"])])
+
+
+def feature_rows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
+
+
+def value_above(scores: DataFrame, below: int) -> float:
+    """The middle between the ``below``-th smallest ``score`` and the next one.
+
+    Equal scores are counted as one row, and their ranks follow from the counts of narrow bins."""
+    values = scores.groupBy("score").agg(F.count("*").alias("n")).withColumn("bin", F.floor(F.col("score") * 1000))
+    lower_bins = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = values.groupBy("bin").agg(F.sum("n").alias("n")).select("bin", F.coalesce(F.sum("n").over(lower_bins), F.lit(0)).alias("before"))
+    rank = F.col("before") + F.sum("n").over(Window.partitionBy("bin").orderBy("score"))
+    ranked = values.join(bins, "bin").select("score", rank.alias("rank"))
+    return sum(ranked.agg(*[F.min(F.when(F.col("rank") >= place, F.col("score"))) for place in (below, below + 1)]).first()) / 2
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> dict | None:
     """Learn from the texts of ``docs`` that ``labels`` marks 1 (good) or 0 (bad); None if it lacks either."""
-    labels = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-    counts = {r["label"]: r["count"] for r in labels.where("label in (0, 1)").groupBy("label").count().collect()}
-    drawn = [labels.where(F.col("label") == kind).orderBy(F.xxhash64("key"), "key").limit(TRAINING_DOCUMENTS) for kind in (0, 1)]
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "key").select("text", "label")
+    labels = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("draw"), F.col(text).alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            measured = [features(t.as_py()).tolist() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(measured, pa.list_(pa.float64()))], names=["label", "features"])
-
-    table = texts.mapInArrow(measure, "label int, features array<double>").toArrow()
-    label_of, measured = table.column("label").to_numpy(), np.array(table.column("features").to_pylist())
-    if len(set(label_of)) < 2:
+            measured = pa.array([features(t.as_py()).astype(np.float32) for t in batch.column("text")], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("draw"), measured], names=["key", "draw", "features"])
+
+    # Features are a tenth of the texts. They go to the labels, which may be as many as the documents.
+    scratch = Scratch(docs.sparkSession)
+    found = texts.mapInArrow(measure, f"key {texts.schema['key'].dataType.simpleString()}, draw bigint, features array<float>")
+    measured = scratch.store(found.join(labels.hint("merge"), "key").select("draw", "label", "features"))
+    counts = {r["label"]: r["count"] for r in measured.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        scratch.keep_only()
         return None
-    good, bad = measured[label_of == 1], measured[label_of == 0]
-    weights = fit_scores(good, bad)
-    scores = np.concatenate((good @ weights, bad @ weights))
-    weight = np.concatenate((np.full(len(good), counts[1] / len(good)), np.full(len(bad), counts[0] / len(bad))))
-    order = scores.argsort(kind="stable")
-    below = np.clip((weight[order].cumsum() <= counts[0] + 1e-6).sum(), 1, len(order) - 1)
-    cut = scores[order][below - 1:below + 1].mean()
-    return {"weights": weights, "cut": float(cut)}
+    weights = group_weights(measured, counts)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(feature_rows(batch.column("features")) @ weights)], names=["score"])
+
+    cut = value_above(scratch.store(measured.select("features").mapInArrow(score, "score double")), counts[0])
+    scratch.keep_only()
+    return {"weights": weights, "cut": cut}
 
 
 def score_quality(docs: DataFrame, model: dict | None, text: str = "text") -> DataFrame:

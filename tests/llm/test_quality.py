@@ -1,7 +1,8 @@
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from costlake.llm.quality import THRESHOLD, features, fit_scores, score_quality, train_quality
+from costlake.llm.quality import NUMBER_OF_KINDS, THRESHOLD, features, fit_scores, score_quality, train_quality, value_above
 from tests.llm.rows import documents, prose
 
 
@@ -37,3 +38,28 @@ def test_odd_texts_and_missing_labels(spark):
     for missing in (labels.limit(0), labels.where("quality = 1")):
         assert {r.score for r in score_quality(docs, train_quality(docs, missing)).collect()} == {0.5}
     assert score_quality(docs.limit(0), model).count() == 0
+
+
+def test_every_labelled_document_teaches(spark):
+    """Only the bad texts whose ids come last by hash have a made-up mark, which must get a weight."""
+    ids = spark.range(9_000)
+    last = F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy(F.xxhash64("id"))) > 4_200
+    marked = F.when(last & (F.col("id") % 2 == 0), " @@@@").otherwise("")
+    docs = ids.select(F.col("id").alias("doc_id"), F.concat(F.lit("Some text "), F.col("id").cast("string"), marked).alias("text"))
+    model = train_quality(docs, ids.select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality")))
+    pairs_of_marks = features("@@@@")[:NUMBER_OF_KINDS**2].argmax()
+    assert model["weights"][pairs_of_marks] < -0.01
+
+
+def test_a_rare_kind_is_compared_with_all_others(spark):
+    """Made-up shouting stands for the few bad texts."""
+    ids = spark.range(9_000)
+    bad = F.col("id") % 3_000 == 0
+    docs = ids.select(F.col("id").alias("doc_id"), F.when(bad, F.lit("LOUD!!! WORDS!!! ")).otherwise("quiet words ").alias("text"))
+    model = train_quality(docs, ids.select(F.col("id").alias("doc_id"), (~bad).cast("int").alias("quality")))
+    assert {(r.row.doc_id % 3_000 == 0, r.score >= THRESHOLD) for r in score_quality(docs, model).collect()} == {(True, False), (False, True)}
+
+
+def test_middle_between_ranks(spark):
+    scores = spark.createDataFrame([(s,) for s in (0.5, -2.0, 0.5, 0.5001, 7.0)], "score double")
+    assert [value_above(scores, n) for n in (1, 2, 3, 4)] == [-0.75, 0.5, (0.5 + 0.5001) / 2, (0.5001 + 7.0) / 2]
