@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,15 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BITS = 2**23
 
 
+@functools.lru_cache(maxsize=1)
+def kept_by_worker(make: Callable[..., Any], *args: Hashable) -> Any:
+    """``make(*args)``, kept by a Python worker for its next tasks until one of them keeps something else.
+
+    Workers outlive their jobs. So the next operator's tables replace those of the last one instead of
+    lying beside them."""
+    return make(*args)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -16,6 +16,7 @@ Ties go to the language that sorts first. Columns of the scored table are return
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm.common import Scratch, as_row, read_table
+from costlake.llm.common import Scratch, as_row, kept_by_worker, read_table
 
 UNDETERMINED = "und"
 #: Labelled texts the model learns from, about, drawn evenly from each language by a hash of the text.
@@ -35,7 +36,7 @@ LONGEST_GRAM = 4
 SMOOTHING = 0.5
 #: Runs of letters, and of some signs like fractions, which are rare.
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Scores of unseen words that one task remembers.
+#: Scores of unseen words that one worker remembers.
 REMEMBERED_WORDS = 50_000
 
 
@@ -97,6 +98,11 @@ def unseen_word_score(word: str, model: dict) -> np.ndarray | None:
     return None
 
 
+def remembered_scores(model_id: str) -> dict[str, np.ndarray | None]:
+    """Scores of the words that a model has not seen, filled while it predicts."""
+    return {}
+
+
 def words_of(text: str) -> list[str]:
     found = LETTERS.findall(text.lower())
     if all(map(str.isalpha, found)):
@@ -126,10 +132,10 @@ def predict_text(text: str | None, model: dict, remembered: dict[str, np.ndarray
 def identify_languages(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """Each row of ``docs`` as struct ``row`` with ``lang_pred`` and ``score``, its probability."""
     shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
-    packed = docs.select(as_row(docs).alias("row"))
+    packed, model_id = docs.select(as_row(docs).alias("row")), uuid.uuid4().hex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remembered: dict[str, np.ndarray | None] = {}
+        remembered = kept_by_worker(remembered_scores, model_id)
         for batch in batches:
             found = [predict_text(t.as_py(), shared.value, remembered) for t in batch.column("row").field(place)]
             yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,6 @@ as they are, whatever their names.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -25,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlake.llm.common import as_row, read_table
+from costlake.llm.common import as_row, kept_by_worker, read_table
 
 CHUNK = 65_536
 #: Transitions kept by one task.
@@ -85,18 +84,12 @@ class Transducer:
         return n + self.count([first] if last is None else [first, last])
 
 
-@functools.lru_cache(maxsize=1)
-def compiled(model_file: str) -> Transducer:
-    """The transducer of a worker process; its transitions serve all tasks that the worker runs."""
-    return Transducer(model_file)
-
-
 def count_tokens(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Each row of ``docs`` as struct ``row`` with ``n_tokens``."""
     packed = docs.select(as_row(docs).alias("row"), F.col(text).alias("counted"), F.lit(0).cast("bigint").alias("n_tokens"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = compiled(model_file)
+        transducer = kept_by_worker(Transducer, model_file)
         for batch in batches:
             counts = [transducer.tokens(t) for t in batch.column("counted").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64())], names=["row", "n_tokens"])

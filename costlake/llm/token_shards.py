@@ -15,7 +15,6 @@ copies of a repeated key are all written and numbered from 0, and each is found
 
 from __future__ import annotations
 
-import functools
 import os
 import struct
 import zlib
@@ -32,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from costlake.llm.common import Scratch, read_table
+from costlake.llm.common import Scratch, kept_by_worker, read_table
 
 #: A shard is closed once its ids take so many bytes; a document is never split.
 SHARD_BYTES = 8 * 2**20
@@ -143,11 +142,6 @@ class Encoder:
             return b"".join(map(self.words.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(tokenizer_file: str) -> Encoder:
-    return Encoder(tokenizer_file)
-
-
 def shard(part: int, seq: int, keys: list[int | None], payloads: list[bytes]) -> dict:
     """The row of one shard from its documents in key order."""
     values = np.array([k or 0 for k in keys], dtype=np.int64)
@@ -206,7 +200,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, part, seq = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
+        encode_text, part, seq = kept_by_worker(Encoder, tokenizer_file).encode, TaskContext.get().partitionId(), 0
         keys, payloads, size = [], [], 0
         for batch in batches:
             for doc, doc_text in zip(batch.column("key").to_pylist(), batch.column("text")):

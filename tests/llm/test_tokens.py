@@ -1,5 +1,6 @@
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -7,8 +8,10 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from costlake.llm import token_counts, token_shards
+from costlake.llm.common import kept_by_worker
+from costlake.llm.language import remembered_scores
 from costlake.llm.token_counts import Transducer, count_tokens
-from costlake.llm.token_shards import OpenShard, read_token_shards, write_token_shards
+from costlake.llm.token_shards import Encoder, OpenShard, read_token_shards, write_token_shards
 from tests.llm.rows import documents, prose
 
 TEXTS = [None, "", " ", "  two  spaces ", "a\n\n b\r\n\tc", "▁ ▁a", "Ünï çödé 漢字 🙂 <s> </s> <unk>", "don't STOP. it's 12,345.67!", "<|endoftext|> a<|STARTOFTEXT|>b <|startoftext|>x",
@@ -69,3 +72,10 @@ def test_index_is_minimal_and_tells_unknown_keys():
 def test_empty_table_has_no_documents(spark, tmp_path):
     write_token_shards(documents(spark, TEXTS).limit(0), str(tmp_path / "none"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
     assert read_token_shards(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_the_next_operator_in_a_worker_frees_the_words_of_the_last():
+    encoder = weakref.ref(kept_by_worker(Encoder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    assert encoder() is not None
+    kept_by_worker(remembered_scores, "a model")
+    assert encoder() is None
