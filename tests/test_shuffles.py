@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from costlake.operators.deliveries import POD_MEASURES
 from costlake.plans.cluster import labelled_pod_ledger
-from costlake.plans.ledger import cluster_daily_ledger
+from costlake.plans.ledger import cloud_cost_layer_job, cluster_daily_ledger
 
 
 def made_up_reports(spark):
@@ -41,3 +41,8 @@ def test_cluster_ledger(spark):
     ledger = cluster_daily_ledger(rows, rows, rows, rows, manifests)
     assert shuffles(ledger) <= 20
     assert ledger.where("namespace = 'Worker unallocated'").agg(F.sum("cpu_usage_core_hours")).first()[0] == 0
+
+
+def test_attributed_cost_reads_cleaned_pod_rows_that_are_stored(spark, sf_small):
+    plan = cloud_cost_layer_job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [source" not in plan
