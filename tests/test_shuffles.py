@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from costlake.operators.deliveries import POD_MEASURES
-from costlake.plans.cluster import labelled_pod_ledger
+from costlake.plans.cluster import enabled_label_ledger_job, labelled_pod_ledger
 from costlake.plans.ledger import cloud_cost_layer_job, cluster_daily_ledger
 
 
@@ -43,6 +43,19 @@ def test_cluster_ledger(spark):
     assert ledger.where("namespace = 'Worker unallocated'").agg(F.sum("cpu_usage_core_hours")).first()[0] == 0
 
 
+def test_labels_that_are_not_enabled_leave_before_rows_are_shuffled(spark, tmp_path):
+    rows, manifests = made_up_reports(spark)
+    rows = rows.withColumn("pod_labels", F.concat("pod_labels", F.lit("|label_pod:"), "pod", F.lit("|label_app:b|app:c:d")))
+    tables = {"pod_usage": rows, "node_labels": rows, "namespace_labels": rows, "manifests": manifests}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    ledger = enabled_label_ledger_job(spark, str(tmp_path))
+    plan = ledger._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression [source") < plan.rindex("regexp_extract_all(coalesce(pod_labels")
+    assert {(r.source, r.usage_date.day, tuple(sorted(r.labels.items())), r.cpu_usage_core_hours) for r in ledger.collect()} == {
+        (f"s{n}", 1, (("app", "b"), ("team", f"t{n}")), 2.0) for n in range(4)}
+
+
 def test_attributed_cost_reads_cleaned_pod_rows_that_are_stored(spark, sf_small):
     plan = cloud_cost_layer_job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "RepartitionByExpression [source" not in plan
