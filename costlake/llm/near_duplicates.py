@@ -130,6 +130,21 @@ def branching_token(level: int) -> Column:
     return F.concat(*[in_plane(plane).cast("string") for plane in range(PLANES)])
 
 
+def apart(a: str, b: str) -> Column:
+    """Whether two documents aren't known to be connected with the same pivot."""
+    return ~F.coalesce(F.col(f"{a}joined") == F.col(f"{b}joined"), F.lit(False))
+
+
+def compared_with_pivots(rows: DataFrame) -> DataFrame:
+    """The documents that aren't alone in their node, with its size ``n``, and how ``far`` they are from its pivot.
+
+    Size and pivot come from one pass over the nodes, so that a crowd is joined once at each level."""
+    pivot = F.min_by(F.struct("vertex", "sketch", "joined"), F.xxhash64("node", "vertex"))
+    nodes = rows.groupBy("node").agg(F.count("*").alias("n"), pivot.alias("p")).where("n > 1")
+    return rows.join(nodes, "node").select(
+        "node", "tree", "vertex", "sketch", "joined", "n", F.col("p.vertex").alias("pivot"), apart("", "p.").alias("apart"), differing("sketch", "p.sketch").alias("far"))
+
+
 def propose_links(sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Links (a, b) between documents whose sketches are alike, found in the nodes of the trees.
 
@@ -138,28 +153,26 @@ def propose_links(sets: DataFrame, similarity: float, scratch: Scratch) -> DataF
     are connected with, so that a crowd of copies isn't linked again at every level.
     """
     proposed = round(FUNCTIONS * (1 - 2**-PLANES) * (1 - similarity)) + MARGIN
-    with_crowds = lambda df: df.join(df.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node")
-    placed = with_crowds(sets.select("vertex", F.posexplode("nodes").alias("tree", "node")))
+    placed = sets.select("vertex", F.posexplode("nodes").alias("tree", "node"))
+    # Most documents are alone in their nodes. Their sketches stay where they are.
+    placed = placed.join(placed.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node")
     rows = scratch.store(placed.join(sets.select("vertex", "sketch"), "vertex").withColumn("joined", F.lit(None).cast("bigint")))
-    found = []
+    is_small = F.col("n") <= SMALL_NODE
+    small, large = rows.where(is_small), scratch.store(compared_with_pivots(rows.where(~is_small).drop("n")))
+    stored, found = [rows, large], []
     for level in range(LEVELS + 1):
-        small, large = rows.where(F.col("n") <= SMALL_NODE), rows.where(F.col("n") > SMALL_NODE)
-        apart = lambda a, b: ~F.coalesce(F.col(f"{a}joined") == F.col(f"{b}joined"), F.lit(False))
         pair = (F.col("x.node") == F.col("y.node")) & (F.col("x.vertex") < F.col("y.vertex")) & apart("x.", "y.") & (differing("x.sketch", "y.sketch") <= proposed)
         found.append(scratch.store(small.alias("x").join(small.alias("y"), pair).select(F.col("x.vertex").alias("a"), F.col("y.vertex").alias("b")).distinct()))
-        pivots = large.groupBy("node").agg(F.min_by(F.struct("vertex", "sketch", "joined"), F.xxhash64("node", "vertex")).alias("p"))
-        compared = scratch.store(large.join(pivots, "node").select(
-            "node", "tree", "vertex", "sketch", "joined", F.col("p.vertex").alias("pivot"), apart("", "p.").alias("apart"), differing("sketch", "p.sketch").alias("far")))
-        scratch.drop(rows)
         linked = (F.col("far") <= proposed) & (F.col("vertex") != F.col("pivot")) & F.col("apart")
-        found.append(scratch.store(compared.where(linked).select(F.col("vertex").alias("a"), F.col("pivot").alias("b")).distinct()))
+        found.append(scratch.store(large.where(linked).select(F.col("vertex").alias("a"), F.col("pivot").alias("b")).distinct()))
         if level < LEVELS:
             joined = F.when((F.col("far") <= proposed) | ~F.col("apart"), F.col("pivot")).otherwise(F.col("joined"))
-            onward = compared.where(F.col("far") > CLOSE).select(F.xxhash64("node", branching_token(level)).alias("node"), "tree", "vertex", "sketch", joined.alias("joined"))
-            rows = scratch.store(with_crowds(onward))
-        scratch.drop(compared)
+            onward = large.where(F.col("far") > CLOSE).select(F.xxhash64("node", branching_token(level)).alias("node"), "tree", "vertex", "sketch", joined.alias("joined"))
+            rows = scratch.store(compared_with_pivots(onward))
+        scratch.drop(*stored)
         if level == LEVELS or rows.isEmpty():
             break
+        small, large, stored = rows.where(is_small), rows.where(~is_small), [rows]
     links = found[0]
     for more in found[1:]:
         links = links.union(more)

@@ -3,7 +3,9 @@ import random
 
 import pytest
 
-from costlake.llm.near_duplicates import near_duplicate_groups, one_per_group
+from costlake.llm.common import Scratch
+from costlake.llm.components import connected_components
+from costlake.llm.near_duplicates import LEVELS, TREES, near_duplicate_groups, one_per_group, propose_links, with_signatures
 from tests.llm.rows import documents, prose
 
 
@@ -43,3 +45,24 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((str(r.doc_id), (r.text or "")[:5]) for r in kept.collect()) == sorted([("3", edited(base, 1, 0.01)[:5]), ("3", "other"), ("None", ""), ("5", "")])
     assert one_per_group(docs.limit(0)).count() == 0
+
+
+class CountingScratch(Scratch):
+    """Counts the documents placed in nodes."""
+
+    placed = 0
+
+    def store(self, df):
+        stored = super().store(df)
+        self.placed += stored.count() if "node" in stored.columns else 0
+        return stored
+
+
+def test_a_crowd_of_near_copies_is_joined_once_a_level(spark):
+    base, copies = prose(1, 300), 200
+    texts = documents(spark, [edited(base, n, 0.01) for n in range(copies)]).withColumnRenamed("doc_id", "key")
+    scratch = CountingScratch(spark)
+    sets = scratch.store(with_signatures(texts, 5).dropDuplicates(["vertex"]))
+    links = propose_links(sets, 0.8, scratch)
+    assert scratch.placed <= TREES * sets.count() * (LEVELS + 1)
+    assert connected_components(links, scratch).select("component").distinct().count() == 1
